@@ -97,14 +97,19 @@ def insert(table: DataFrame, rows: DataFrame, spec: TableSpec, *, as_of, order_b
 
 
 def first_in_batch(batch: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Rows that come first among batch rows sharing their (non-NULL) key.
+    """Rows that come first among batch rows sharing their (non-NULL) key."""
+    return first_in_batch_of(batch, batch, key, order_by)
+
+
+def first_in_batch_of(rows: DataFrame, pool: DataFrame, key: str, order_by: str) -> DataFrame:
+    """``rows`` that come first among ``pool`` rows sharing their non-NULL key.
 
     A per-key minimum (combined map-side) rather than a window, so a key
     repeated in a huge number of rows stays cheap.
     """
-    firsts = (batch.filter(F.col(key).isNotNull()).groupBy(key)
+    firsts = (pool.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min(order_by).alias("__first")))
-    return (batch.join(firsts, key, "left")
+    return (rows.join(firsts, key, "left")
             .filter(F.col("__first").isNull() | (F.col("__first") == F.col(order_by)))
             .drop("__first"))
 
@@ -149,15 +154,6 @@ def accept_without_conflicts(existing: DataFrame, batch: DataFrame, keys: list[s
     return reduce(lambda a, b: a.unionByName(b), accepted)
 
 
-def first_in_batch_of(rows: DataFrame, pool: DataFrame, key: str, order_by: str) -> DataFrame:
-    """``rows`` that come first among ``pool`` rows sharing their non-NULL key."""
-    firsts = (pool.filter(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.min(order_by).alias("__first")))
-    return (rows.join(firsts, key, "left")
-            .filter(F.col("__first").isNull() | (F.col("__first") == F.col(order_by)))
-            .drop("__first"))
-
-
 def update_where(table: DataFrame, where: Column, values: dict[str, Column]) -> DataFrame:
     """Assign ``values`` on rows where ``where`` holds; a NULL condition leaves the row."""
     hit = F.coalesce(where, F.lit(False))
