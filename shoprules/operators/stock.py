@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.shipping import ship_with_tasks
 from .sequence import DEFAULT_CHUNK_WIDTH, chunk_of, running_total
 
 ADMISSION_SCHEMA = "request_id long, product_id long, accepted boolean, stock_after int"
@@ -82,7 +83,8 @@ def _chunk_table(pdf: pd.DataFrame) -> pd.DataFrame:
     """Transition table of one (product, chunk) of tail rows over starting stock 0..R."""
     pdf = pdf.sort_values("request_id")
     start = int(pdf["tail_start"].iloc[0])
-    vals = np.arange(start + 1, dtype=np.int64)
+    # A negative stock refuses every request and never changes: an empty table.
+    vals = np.arange(max(start, -1) + 1, dtype=np.int64)
     top = start
     for q in pdf["quantity"].to_numpy(dtype=np.int64):
         if q <= top:
@@ -99,7 +101,7 @@ def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
     starts = []
     for table in pdf["table"]:
         starts.append(r)
-        r = int(table[r])
+        r = int(table[r]) if r >= 0 else r
     return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
                          "chunk_start": np.asarray(starts, dtype=np.int64)})
 
@@ -195,3 +197,6 @@ def restore_stock(products: DataFrame, cancelled_orders: DataFrame) -> DataFrame
             .withColumn("stock_quantity",
                         (F.col("stock_quantity") + F.coalesce(F.col("_restored"), F.lit(0))).cast("int"))
             .drop("_restored"))
+
+
+ship_with_tasks(__name__)
