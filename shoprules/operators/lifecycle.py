@@ -21,7 +21,7 @@ from ..specs import MONEY, STATUSES
 from .access import acting_roles, is_admin, owns
 from ..functions.shipping import ship_with_tasks
 from .sequence import DEFAULT_CHUNK_WIDTH, last_known, rank_in_order
-from .stock import admit
+from .stock import admit, in_sorted_groups
 
 PLACEMENT_COLUMNS = ["request_id", "order_id", "accepted", "reason", "user_id", "total_amount", "stock_after"]
 
@@ -77,43 +77,56 @@ UPDATE_OUTCOMES_SCHEMA = ("update_id long, order_id long, outcome string, status
                           "user_id string, restored int")
 
 
-def _replay_updates(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one order's updates in update_id order against its stored row."""
-    pdf = pdf.sort_values("update_id").rename(columns={"_admin": "actor_is_admin"})
-    first = pdf.iloc[0]
-    found = bool(first["_found"])
-    owner, qty, status = first["_owner"], first["_quantity"], first["_status"]
-    owner = None if pd.isna(owner) else owner
-    qty = None if pd.isna(qty) else int(qty)
-    status = None if pd.isna(status) else status
-    rows = []
+def _replay_updates(batches):
+    """Apply each order's updates in update_id order against its stored row.
+
+    Rows arrive sorted by order and update; one order's state is carried at
+    a time, across batch boundaries.
+    """
     valid = set(STATUSES)
-    for u in pdf.itertuples(index=False):
-        actor = None if pd.isna(u.acting_user_id) else u.acting_user_id
-        admin = bool(u.actor_is_admin)
-        if not found:
-            rows.append((u.update_id, u.order_id, "no_order", None, None, None, None))
-            continue
-        if not admin and (actor is None or owner != actor):
-            rows.append((u.update_id, u.order_id, "skipped", None, None, None, None))
-            continue
-        new_q = qty if pd.isna(u.quantity) else int(u.quantity)
-        new_s = status if u.status is None or pd.isna(u.status) else u.status
-        new_o = owner if u.user_id is None or pd.isna(u.user_id) else u.user_id
-        bad = (new_q is None or new_q < 1 or (new_s is not None and new_s not in valid)
-               or (not admin and new_o != actor))
-        if bad:
-            rows.append((u.update_id, u.order_id, "refused", None, None, None, None))
-            continue
-        restored = None
-        if new_s == "cancelled" and status != "cancelled" and qty is not None:
-            restored = qty
-        qty, status, owner = new_q, new_s, (new_o if new_o is not None else actor)
-        rows.append((u.update_id, u.order_id, "applied", status, qty, owner, restored))
-    out = pd.DataFrame(rows, columns=["update_id", "order_id", "outcome", "status", "quantity", "user_id", "restored"])
-    out["quantity"] = out["quantity"].astype("Int32")
-    out["restored"] = out["restored"].astype("Int32")
-    return out
+    current = object()
+    found = owner = qty = status = None
+    for pdf in batches:
+        rows = []
+        cols = [pdf[c].tolist() for c in ("update_id", "order_id", "acting_user_id", "_admin", "quantity",
+                                           "status", "user_id", "_owner", "_quantity", "_status", "_found")]
+        for (update_id, order_id, actor, admin, u_qty, u_status, u_owner,
+             s_owner, s_qty, s_status, s_found) in zip(*cols):
+            if order_id != current:
+                current = order_id
+                found, owner, qty, status = bool(s_found), _value(s_owner), _value(s_qty), _value(s_status)
+            actor, u_qty, u_status, u_owner = _value(actor), _value(u_qty), _value(u_status), _value(u_owner)
+            if not found:
+                rows.append((update_id, order_id, "no_order", None, None, None, None))
+                continue
+            if not admin and (actor is None or owner != actor):
+                rows.append((update_id, order_id, "skipped", None, None, None, None))
+                continue
+            new_q = qty if u_qty is None else int(u_qty)
+            new_s = status if u_status is None else u_status
+            new_o = owner if u_owner is None else u_owner
+            if (new_q is None or new_q < 1 or (new_s is not None and new_s not in valid)
+                    or (not admin and new_o != actor)):
+                rows.append((update_id, order_id, "refused", None, None, None, None))
+                continue
+            restored = qty if (new_s == "cancelled" and status != "cancelled" and qty is not None) else None
+            qty, status, owner = int(new_q), new_s, (new_o if new_o is not None else actor)
+            rows.append((update_id, order_id, "applied", status, qty, owner, restored))
+        out = pd.DataFrame(rows, columns=["update_id", "order_id", "outcome", "status", "quantity", "user_id",
+                                          "restored"])
+        out["quantity"] = out["quantity"].astype("Int32")
+        out["restored"] = out["restored"].astype("Int32")
+        yield out
+
+
+def _value(v):
+    """A Python value, with pandas' missing markers turned into None."""
+    if v is None:
+        return None
+    try:
+        return None if pd.isna(v) else v
+    except (TypeError, ValueError):
+        return v
 
 
 def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -122,16 +135,17 @@ def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame) -> Da
     Outcomes: 'no_order', 'skipped' (actor neither admin nor current owner),
     'refused' (the new row breaks a rule) or 'applied'.  ``restored`` is the
     quantity returned to stock when an update moves the order into
-    'cancelled'.  Updates are grouped per order, the smallest unit whose
-    updates depend on each other.
+    'cancelled'.  Updates depend on earlier updates of the same order only,
+    so rows are partitioned by order and replayed in update order, one order
+    at a time, in a single pass per partition.
     """
     u = acting_roles(updates, users).withColumn("_admin", is_admin())
     stored = orders.select("order_id", F.col("user_id").alias("_owner"), F.col("quantity").alias("_quantity"),
                            F.col("status").alias("_status"), F.lit(True).alias("_found"))
     u = u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
-    return (u.select("update_id", "order_id", "acting_user_id", "_admin", "quantity", "status", "user_id",
-                     "_owner", "_quantity", "_status", "_found")
-            .groupBy("order_id").applyInPandas(_replay_updates, UPDATE_OUTCOMES_SCHEMA))
+    u = u.select("update_id", "order_id", "acting_user_id", "_admin", "quantity", "status", "user_id",
+                 "_owner", "_quantity", "_status", "_found")
+    return in_sorted_groups(u, ["order_id"], "update_id", _replay_updates, UPDATE_OUTCOMES_SCHEMA)
 
 
 ship_with_tasks(__name__)

@@ -79,46 +79,78 @@ def deduct_stock(products: DataFrame, batch: DataFrame) -> DataFrame:
                          .cast("int").alias("stock_quantity"))
 
 
-def _chunk_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Transition table of one (product, chunk) of tail rows over starting stock 0..R."""
-    pdf = pdf.sort_values("request_id")
-    start = int(pdf["tail_start"].iloc[0])
-    # A negative stock refuses every request and never changes: an empty table.
-    vals = np.arange(max(start, -1) + 1, dtype=np.int64)
-    top = start
-    for q in pdf["quantity"].to_numpy(dtype=np.int64):
-        if q <= top:
-            vals = np.where(vals >= q, vals - q, vals)
-            top = int(vals.max())
-    return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                         "tail_start": [start], "table": [vals]})
-
-
-def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one product's chunk tables in chunk order into each chunk's starting stock."""
-    pdf = pdf.sort_values("chunk")
-    r = int(pdf["tail_start"].iloc[0])
-    starts = []
-    for table in pdf["table"]:
-        starts.append(r)
-        r = int(table[r]) if r >= 0 else r
-    return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
-                         "chunk_start": np.asarray(starts, dtype=np.int64)})
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit one chunk's tail rows in order from its starting stock."""
-    pdf = pdf.sort_values("request_id")
-    r = int(pdf["chunk_start"].iloc[0])
-    accepted, after = [], []
-    for q in pdf["quantity"].to_numpy(dtype=np.int64):
-        ok = q <= r
-        if ok:
-            r -= q
-        accepted.append(ok)
-        after.append(r)
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "product_id": pdf["product_id"].to_numpy(),
-                         "accepted": accepted, "stock_after": np.asarray(after, dtype=np.int32)})
+def in_sorted_groups(df: DataFrame, keys: list[str], order: str, fn, schema: str) -> DataFrame:
+    """Run ``fn`` over each partition's rows, sorted so that every group's rows are contiguous.
+
+    Rows are hash-partitioned on ``keys`` and sorted within partitions by
+    ``keys`` and ``order``; ``fn`` walks the sorted Arrow batches carrying
+    one group's state at a time, so a group never has to fit in memory and
+    Python is entered once per partition rather than once per group.
+    """
+    return df.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(fn, schema)
+
+
+def _chunk_tables(batches):
+    """Transition table of each (product, chunk) of tail rows over starting stock 0..R."""
+    key, vals, top, start = None, None, 0, 0
+    out = []
+    for pdf in batches:
+        for pid, chunk, q, tail_start in zip(pdf["product_id"].tolist(), pdf["chunk"].tolist(),
+                                             pdf["quantity"].tolist(), pdf["tail_start"].tolist()):
+            if (pid, chunk) != key:
+                if key is not None:
+                    out.append((key[0], key[1], start, vals))
+                key, start = (pid, chunk), int(tail_start)
+                # A negative stock refuses every request and never changes: an empty table.
+                vals = np.arange(max(start, -1) + 1, dtype=np.int64)
+                top = start
+            if q <= top:
+                vals = np.where(vals >= q, vals - q, vals)
+                top = int(vals.max())
+        if len(out) >= 1024:
+            yield _tables_frame(out)
+            out = []
+    if key is not None:
+        out.append((key[0], key[1], start, vals))
+    if out:
+        yield _tables_frame(out)
+
+
+def _tables_frame(rows) -> pd.DataFrame:
+    return pd.DataFrame({"product_id": [r[0] for r in rows], "chunk": [r[1] for r in rows],
+                         "tail_start": [r[2] for r in rows], "table": [r[3] for r in rows]})
+
+
+def _chunk_starts(batches):
+    """Fold each product's chunk tables in chunk order into each chunk's starting stock."""
+    product, r = None, 0
+    for pdf in batches:
+        starts = []
+        for pid, tail_start, table in zip(pdf["product_id"].tolist(), pdf["tail_start"].tolist(), pdf["table"]):
+            if pid != product:
+                product, r = pid, int(tail_start)
+            starts.append(r)
+            r = int(table[r]) if r >= 0 else r
+        yield pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
+                            "chunk_start": np.asarray(starts, dtype=np.int64)})
+
+
+def _replay(batches):
+    """Admit each chunk's tail rows in order from the chunk's starting stock."""
+    key, r = None, 0
+    for pdf in batches:
+        accepted, after = [], []
+        for pid, chunk, q, start in zip(pdf["product_id"].tolist(), pdf["chunk"].tolist(),
+                                        pdf["quantity"].tolist(), pdf["chunk_start"].tolist()):
+            if (pid, chunk) != key:
+                key, r = (pid, chunk), int(start)
+            ok = q <= r
+            if ok:
+                r -= q
+            accepted.append(ok)
+            after.append(r)
+        yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "product_id": pdf["product_id"].to_numpy(),
+                            "accepted": accepted, "stock_after": np.asarray(after, dtype=np.int32)})
 
 
 def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
@@ -134,15 +166,21 @@ def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame
     tail = run.filter(~fits).withColumn("chunk", chunk_of("request_id", chunk_width))
     start = (tail.groupBy("product_id")
              .agg(F.min_by(F.col("stock") - F.col("demand") + F.col("quantity"), F.col("request_id"))
-                  .cast("long").alias("tail_start")))
+                  .cast("long").alias("tail_start"),
+                  (F.min("chunk") < F.max("chunk")).alias("spread")))
     tail = tail.select("request_id", "product_id", "quantity", "chunk").join(start, "product_id")
-    tables = tail.groupBy("product_id", "chunk").applyInPandas(
-        _chunk_table, "product_id long, chunk long, tail_start long, table array<long>")
-    starts = tables.groupBy("product_id").applyInPandas(
-        _chunk_starts, "product_id long, chunk long, chunk_start long")
-    decided = (tail.select("request_id", "product_id", "quantity", "chunk")
-               .join(starts, ["product_id", "chunk"])
-               .groupBy("product_id", "chunk").applyInPandas(_replay, ADMISSION_SCHEMA))
+    # A tail within one chunk starts at the tail's starting stock; a tail over
+    # several chunks needs the chunk tables folded to find each chunk's start.
+    single = tail.filter(~F.col("spread")).select("request_id", "product_id", "quantity", "chunk",
+                                                  F.col("tail_start").alias("chunk_start"))
+    spread = tail.filter("spread")
+    tables = in_sorted_groups(spread, ["product_id", "chunk"], "request_id", _chunk_tables,
+                              "product_id long, chunk long, tail_start long, table array<long>")
+    starts = in_sorted_groups(tables, ["product_id"], "chunk", _chunk_starts,
+                              "product_id long, chunk long, chunk_start long")
+    spread = spread.select("request_id", "product_id", "quantity", "chunk").join(starts, ["product_id", "chunk"])
+    decided = in_sorted_groups(single.unionByName(spread), ["product_id", "chunk"], "request_id",
+                               _replay, ADMISSION_SCHEMA)
     return head.unionByName(decided)
 
 

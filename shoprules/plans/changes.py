@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.access import acting_roles, is_admin, owns
-from ..operators.changes import cascade, removed_rows, update_where, without_removed
+from ..operators.changes import cascade, removed_rows, update_where
 from ..operators.identity import default_owner
 from ..operators.pricing import price_orders
 from ..sources.tables import fresh_output_dir, read_db, read_named, write_table
@@ -76,9 +76,24 @@ def requested_keys(requests: DataFrame, table: str) -> DataFrame:
             .filter(F.col("key_text").isNotNull()))
 
 
-def _write_without(spark, db, removed, out_dir) -> None:
-    for name, df in without_removed(db, removed).items():
-        write_table(df, f"{out_dir}/{SPECS[name].file_name}.parquet", SPECS[name], "error")
+def apply_cascade(spark: SparkSession, db: dict[str, DataFrame], removed: dict[str, DataFrame],
+                  out_dir: str) -> DataFrame:
+    """Store the removed rows once, then write every table without them.
+
+    The removed rows are computed a single time and read back, so each table
+    write is a plain anti join against a stored list rather than a rerun of
+    the cascade.  Returns the stored ``table_name, row_key, tag`` rows.
+    """
+    path = f"{out_dir}/removed_rows.parquet"
+    removed_rows(removed).write.parquet(path)
+    rows = spark.read.parquet(path)
+    for name, df in db.items():
+        key = SPECS[name].key
+        keys = (rows.filter(F.col("table_name") == name)
+                .select(F.col("row_key").cast(df.schema[key].dataType).alias(key)))
+        write_table(df.join(keys, key, "left_anti"), f"{out_dir}/{SPECS[name].file_name}.parquet", SPECS[name],
+                    "error")
+    return rows
 
 
 def delete_requested(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
@@ -90,9 +105,7 @@ def delete_requested(spark: SparkSession, tables_dir: str, table: str, out_dir:
     out_dir = out_dir or fresh_output_dir(spark, f"cascade_delete_{table}")
     db = read_db(spark, tables_dir)
     seeds = {table: requested_keys(read_named(spark, tables_dir, "delete_requests"), table)}
-    removed = cascade(db, seeds)
-    _write_without(spark, db, removed, out_dir)
-    return removed_rows(removed).drop("tag")
+    return apply_cascade(spark, db, cascade(db, seeds), out_dir).drop("tag")
 
 
 def delete_requested_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,9 +226,7 @@ def carry_out_delete_requests(spark: SparkSession, tables_dir: str, out_dir: str
     seeds = {t: ok.filter(F.col("target_table") == t)
              .select(F.trim("target_key").alias("key_text"), F.col("request_id").alias("tag"))
              for t in DELETABLE}
-    removed = cascade(db, seeds)
-    _write_without(spark, db, removed, out_dir)
-    return removed_rows(removed).withColumnRenamed("tag", "request_id")
+    return apply_cascade(spark, db, cascade(db, seeds), out_dir).withColumnRenamed("tag", "request_id")
 
 
 def _allowed_seed_sql(table: str) -> str:
@@ -251,10 +262,13 @@ def admin_order_deletions(spark: SparkSession, tables_dir: str, out_dir: str | N
         "_found", F.lit(True))
     judged = requests.join(keys, "key_text", "left").withColumn(
         "outcome", F.when(~is_admin(), "refused").when(F.col("_found"), "deleted").otherwise("not_found"))
-    deleted = judged.filter(F.col("outcome") == "deleted").select("key_text", F.col("request_id").alias("tag"))
-    removed = cascade({k: db[k] for k in db}, {"orders": deleted})
-    _write_without(spark, db, removed, out_dir)
-    return judged.select("request_id", "outcome")
+    judged.select("request_id", "outcome").write.parquet(f"{out_dir}/delete_request_outcomes.parquet")
+    outcomes = spark.read.parquet(f"{out_dir}/delete_request_outcomes.parquet")
+    deleted = (outcomes.filter(F.col("outcome") == "deleted")
+               .join(requests.select("request_id", "key_text"), "request_id")
+               .select("key_text", F.col("request_id").alias("tag")))
+    apply_cascade(spark, db, cascade(db, {"orders": deleted}), out_dir)
+    return outcomes
 
 
 ADMIN_DELETE_ORDERS_SQL = f"""
