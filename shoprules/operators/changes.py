@@ -202,13 +202,14 @@ def cascade(db: dict[str, DataFrame], seeds: dict[str, DataFrame]) -> dict[str,
     by_owner = db["customers"].join(users.withColumnRenamed("id", "user_id"), "user_id").select("customer_id", "tag")
     customers = _min_tag(seeded("customers") + [by_owner], "customer_id")
     products = _min_tag(seeded("products") or [empty["products"]], "product_id")
-    orders = db["orders"]
-    via = [
-        orders.join(customers, "customer_id").select("order_id", "tag"),
-        orders.join(products, "product_id").select("order_id", "tag"),
-        orders.join(users.withColumnRenamed("id", "user_id"), "user_id").select("order_id", "tag"),
-    ]
-    removed_orders = _min_tag(seeded("orders") + via, "order_id")
+    # One pass over orders: each path is a left join against a removed-key list.
+    reached = (db["orders"].select("order_id", "customer_id", "product_id", "user_id")
+               .join(customers.withColumnRenamed("tag", "_by_customer"), "customer_id", "left")
+               .join(products.withColumnRenamed("tag", "_by_product"), "product_id", "left")
+               .join(users.select(F.col("id").alias("user_id"), F.col("tag").alias("_by_owner")), "user_id", "left")
+               .select("order_id", F.least("_by_customer", "_by_product", "_by_owner").alias("tag"))
+               .filter(F.col("tag").isNotNull()))
+    removed_orders = _min_tag(seeded("orders") + [reached], "order_id")
     payments = (db["payments"].join(removed_orders, "order_id").groupBy("payment_id")
                 .agg(F.min("tag").alias("tag")))
     return {"app_users": users, "customers": customers, "products": products,

@@ -20,7 +20,7 @@ from ..functions.columns import fits_money
 from ..specs import MONEY, STATUSES
 from .access import acting_roles, is_admin, owns
 from ..functions.shipping import ship_with_tasks
-from .sequence import DEFAULT_CHUNK_WIDTH, last_known, rank_in_order
+from .sequence import DEFAULT_CHUNK_WIDTH, rank_in_order
 from .stock import admit, in_sorted_groups
 
 PLACEMENT_COLUMNS = ["request_id", "order_id", "accepted", "reason", "user_id", "total_amount", "stock_after"]
@@ -58,19 +58,17 @@ def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, pr
         F.when(~policy_ok, "policy").when(~constraint_ok, "constraint").alias("_early_reason"),
         F.coalesce(F.col("_product"), F.lit(False)).alias("_known_product"),
     )
-    eligible = judged.filter(F.col("_early_reason").isNull()).select("request_id", "product_id", "quantity", "stock")
-    admitted = admit(eligible, chunk_width).select(
-        "request_id", F.col("accepted").alias("_admitted"), F.col("stock_after").alias("_after_admit"))
-    merged = judged.join(admitted, "request_id", "left")
-    known = merged.filter("_known_product")
-    known = last_known(known, "request_id", ["product_id"], "_after_admit", "_before", chunk_width)
-    unknown = merged.filter(~F.col("_known_product")).withColumn("_before", F.lit(None).cast("int"))
-    out = known.unionByName(unknown)
+    # Every request of a known product goes through admission; those already
+    # refused by policy or constraint only read the stock at their place.
+    known = (judged.filter("_known_product")
+             .withColumn("_takes_part", F.col("_early_reason").isNull())
+             .select("request_id", "product_id", "quantity", "stock", "_takes_part"))
+    admitted = admit(known, chunk_width, "_takes_part").select(
+        "request_id", F.col("accepted").alias("_admitted"), F.col("stock_after"))
+    out = judged.join(admitted, "request_id", "left")
     reason = F.coalesce(F.col("_early_reason"), F.when(~F.col("_admitted"), F.lit("stock")))
-    stock_after = F.when(F.col("_after_admit").isNotNull(), F.col("_after_admit")).otherwise(
-        F.coalesce(F.col("_before"), F.col("stock")))
     return out.select("request_id", "order_id", reason.isNull().alias("accepted"), reason.alias("reason"),
-                      "user_id", "total_amount", stock_after.cast("int").alias("stock_after"))
+                      "user_id", "total_amount", F.col("stock_after").cast("int").alias("stock_after"))
 
 
 UPDATE_OUTCOMES_SCHEMA = ("update_id long, order_id long, outcome string, status string, quantity int, "

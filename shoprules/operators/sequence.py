@@ -57,27 +57,3 @@ def rank_in_order(df: DataFrame, order_col: str, out: str = "rank",
                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """1-based rank of each row in ascending ``order_col`` over the whole table."""
     return running_total(df, order_col, (), None, out, chunk_width)
-
-
-def last_known(df: DataFrame, order_col: str, by: list[str] | tuple, value: str, out: str,
-               chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Add ``out``: the latest non-NULL ``value`` strictly before each row within ``by``.
-
-    Used to read a running state (such as remaining stock) as of a row that did
-    not change it.  Chunked like ``running_total``: inside a chunk a bounded
-    window finds it; otherwise it is carried from the last earlier chunk that
-    has a value, by a window over the table of chunk summaries.
-    """
-    by = list(by)
-    base = df.withColumn("__chunk", chunk_of(order_col, chunk_width))
-    inside = Window.partitionBy(*by, "__chunk").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    within = base.withColumn("__in", F.last(value, ignorenulls=True).over(inside))
-    ordering = F.when(F.col(value).isNotNull(), F.col(order_col))
-    chunks = base.groupBy(*by, "__chunk").agg(F.max_by(value, ordering).alias("__last"))
-    before = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.select(*by, "__chunk",
-                            F.last("__last", ignorenulls=True).over(before).alias("__carry"))
-    return (_join_on(within, carried, by + ["__chunk"])
-            .withColumn(out, F.coalesce(F.col("__in"), F.col("__carry")))
-            .drop("__chunk", "__in", "__carry"))

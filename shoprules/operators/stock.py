@@ -104,7 +104,7 @@ def _chunk_tables(batches):
                 # A negative stock refuses every request and never changes: an empty table.
                 vals = np.arange(max(start, -1) + 1, dtype=np.int64)
                 top = start
-            if q <= top:
+            if 0 < q <= top:
                 vals = np.where(vals >= q, vals - q, vals)
                 top = int(vals.max())
         if len(out) >= 1024:
@@ -136,15 +136,20 @@ def _chunk_starts(batches):
 
 
 def _replay(batches):
-    """Admit each chunk's tail rows in order from the chunk's starting stock."""
+    """Admit each chunk's tail rows in order from the chunk's starting stock.
+
+    Rows that do not take part (probes) are never accepted and take nothing;
+    they report the stock as it stands when they come.
+    """
     key, r = None, 0
     for pdf in batches:
         accepted, after = [], []
-        for pid, chunk, q, start in zip(pdf["product_id"].tolist(), pdf["chunk"].tolist(),
-                                        pdf["quantity"].tolist(), pdf["chunk_start"].tolist()):
+        for pid, chunk, q, start, part in zip(pdf["product_id"].tolist(), pdf["chunk"].tolist(),
+                                              pdf["quantity"].tolist(), pdf["chunk_start"].tolist(),
+                                              pdf["takes_part"].tolist()):
             if (pid, chunk) != key:
                 key, r = (pid, chunk), int(start)
-            ok = q <= r
+            ok = bool(part) and q <= r
             if ok:
                 r -= q
             accepted.append(ok)
@@ -153,32 +158,41 @@ def _replay(batches):
                             "accepted": accepted, "stock_after": np.asarray(after, dtype=np.int32)})
 
 
-def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH, takes_part: str | None = None) -> DataFrame:
     """Sequential admission of ``request_id, product_id, quantity, stock`` rows.
 
     Returns ``request_id, product_id, accepted, stock_after`` for every row.
+    With ``takes_part`` (a boolean column), rows where it is false are probes:
+    never accepted and taking no stock, they report the product's stock as it
+    stands at their place in the order.
     """
+    part = F.lit(True) if takes_part is None else F.coalesce(F.col(takes_part), F.lit(False))
+    batch = (batch.withColumn("takes_part", part)
+             .withColumn("quantity", F.when(F.col("takes_part"), F.col("quantity")).otherwise(F.lit(0))))
     run = running_total(batch, "request_id", ["product_id"], "quantity", "demand", chunk_width)
     fits = F.col("stock").isNull() | (F.col("demand") <= F.col("stock"))
     head = run.filter(fits).select(
-        "request_id", "product_id", F.lit(True).alias("accepted"),
+        "request_id", "product_id", F.col("takes_part").alias("accepted"),
         (F.col("stock") - F.col("demand")).cast("int").alias("stock_after"))
     tail = run.filter(~fits).withColumn("chunk", chunk_of("request_id", chunk_width))
+    # The earliest tail row takes part (a probe adds no demand), so its stock
+    # before it is where the tail starts.
     start = (tail.groupBy("product_id")
              .agg(F.min_by(F.col("stock") - F.col("demand") + F.col("quantity"), F.col("request_id"))
                   .cast("long").alias("tail_start"),
                   (F.min("chunk") < F.max("chunk")).alias("spread")))
-    tail = tail.select("request_id", "product_id", "quantity", "chunk").join(start, "product_id")
+    tail = tail.select("request_id", "product_id", "quantity", "takes_part", "chunk").join(start, "product_id")
     # A tail within one chunk starts at the tail's starting stock; a tail over
     # several chunks needs the chunk tables folded to find each chunk's start.
-    single = tail.filter(~F.col("spread")).select("request_id", "product_id", "quantity", "chunk",
+    single = tail.filter(~F.col("spread")).select("request_id", "product_id", "quantity", "takes_part", "chunk",
                                                   F.col("tail_start").alias("chunk_start"))
     spread = tail.filter("spread")
     tables = in_sorted_groups(spread, ["product_id", "chunk"], "request_id", _chunk_tables,
                               "product_id long, chunk long, tail_start long, table array<long>")
     starts = in_sorted_groups(tables, ["product_id"], "chunk", _chunk_starts,
                               "product_id long, chunk long, chunk_start long")
-    spread = spread.select("request_id", "product_id", "quantity", "chunk").join(starts, ["product_id", "chunk"])
+    spread = (spread.select("request_id", "product_id", "quantity", "takes_part", "chunk")
+              .join(starts, ["product_id", "chunk"]))
     decided = in_sorted_groups(single.unionByName(spread), ["product_id", "chunk"], "request_id",
                                _replay, ADMISSION_SCHEMA)
     return head.unionByName(decided)

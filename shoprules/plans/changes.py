@@ -8,6 +8,8 @@ the removed rows as ``table_name, row_key`` (the key as text).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,19 +190,17 @@ def judge_delete_requests(requests: DataFrame, db: dict[str, DataFrame]) -> Data
     customer or order deletion by an admin or by the row's owner; never a
     product deletion.
     """
-    judged = acting_roles(requests.withColumn("key_text", F.trim("target_key")), db["app_users"])
-    targets = []
+    requests = requests.withColumn("key_text", F.trim("target_key"))
+    parts = []
     for t in DELETABLE:
         key = SPECS[t].key
-        rows = db[t].select(F.col(key).cast("string").alias("key_text"),
-                            (F.col("user_id") if "user_id" in db[t].columns and t != "app_users"
-                             else F.lit(None).cast("string")).alias("target_owner"))
-        targets.append(rows.distinct().withColumn("target_table", F.lit(t)))
-    found = targets[0]
-    for t in targets[1:]:
-        found = found.unionByName(t)
-    found = found.withColumn("_found", F.lit(True))
-    judged = judged.join(found, ["target_table", "key_text"], "left")
+        owner = F.col("user_id") if t in ("customers", "orders") else F.lit(None).cast("string")
+        rows = db[t].select(F.col(key).cast("string").alias("key_text"), owner.alias("target_owner"),
+                            F.lit(True).alias("_found"))
+        parts.append(requests.filter(F.col("target_table") == t).join(rows, "key_text", "left"))
+    other = (requests.filter(~F.col("target_table").isin(*DELETABLE) | F.col("target_table").isNull())
+             .withColumn("target_owner", F.lit(None).cast("string")).withColumn("_found", F.lit(False)))
+    judged = acting_roles(reduce(lambda a, b: a.unionByName(b), parts + [other]), db["app_users"])
     allowed = (F.when(F.col("target_table") == "app_users", F.lit(True))
                .when(F.col("target_table").isin("customers", "orders"),
                      is_admin() | owns(F.col("target_owner"), F.col("acting_user_id")))
@@ -258,8 +258,7 @@ def admin_order_deletions(spark: SparkSession, tables_dir: str, out_dir: str | N
     requests = acting_roles(read_named(spark, tables_dir, "delete_requests")
                             .filter(F.col("target_table") == "orders")
                             .withColumn("key_text", F.trim("target_key")), db["app_users"])
-    keys = db["orders"].select(F.col("order_id").cast("string").alias("key_text")).distinct().withColumn(
-        "_found", F.lit(True))
+    keys = db["orders"].select(F.col("order_id").cast("string").alias("key_text"), F.lit(True).alias("_found"))
     judged = requests.join(keys, "key_text", "left").withColumn(
         "outcome", F.when(~is_admin(), "refused").when(F.col("_found"), "deleted").otherwise("not_found"))
     judged.select("request_id", "outcome").write.parquet(f"{out_dir}/delete_request_outcomes.parquet")
