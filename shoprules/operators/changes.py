@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import derived_uuid
 from ..specs import NEW_UUID, NOW, SERIAL, SPECS, TableSpec
+from ..sources.tables import ensure_checkpoint_dir
 from .constraints import row_local_violations
 from .sequence import DEFAULT_CHUNK_WIDTH, rank_in_order
 
@@ -133,6 +134,7 @@ def accept_without_conflicts(existing: DataFrame, batch: DataFrame, keys: list[s
     skipped.  Every round settles at least the earliest candidate; lineage
     is cut each round with a reliable checkpoint.
     """
+    ensure_checkpoint_dir(batch.sparkSession)
     candidates = without_existing(batch.select(order_by, *keys), existing, keys)
     accepted = []
     while True:

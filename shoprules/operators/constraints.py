@@ -112,8 +112,3 @@ def integrity_audit(db: dict[str, DataFrame], specs: list[TableSpec] | None = No
     frames += [check_unique(db[s.name], s) for s in specs]
     frames.append(check_foreign_keys(db, specs))
     return union_all(frames).distinct()
-
-
-def first_violation(violations: DataFrame) -> list:
-    """Run the check now (an unused check column would be pruned) and return one row, if any."""
-    return violations.limit(1).collect()

@@ -204,16 +204,6 @@ def admit_orders(requests: DataFrame, products: DataFrame,
     return admit(admission_batch(requests, products), chunk_width)
 
 
-def stock_after_admission(products: DataFrame, admitted: DataFrame, quantities: DataFrame) -> DataFrame:
-    """Products with their stock reduced by the accepted quantities."""
-    taken = (admitted.filter("accepted").join(quantities.select("request_id", "quantity"), "request_id")
-             .groupBy("product_id").agg(F.sum("quantity").alias("_taken")))
-    return (products.join(taken, "product_id", "left")
-            .withColumn("stock_quantity",
-                        (F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int"))
-            .drop("_taken"))
-
-
 def mark_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order with at least one payment gets status 'paid'; only status changes."""
     paid = (payments.filter(F.col("order_id").isNotNull()).select("order_id").distinct()

@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..specs import SPECS, TableSpec
 
@@ -168,12 +167,3 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
         written = spark.read.parquet(targets[n])
         report.append((n, raw[n].count(), written.count()))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint")
-
-
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of constant rows (policy tables and the like)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def key_text(column: str):
-    return F.col(column).cast("string")
