@@ -28,6 +28,10 @@ COMMANDS = ("select", "insert", "update", "delete")
 ALL, OWN, NONE = "all", "own", "none"
 
 
+class PolicyViolation(PermissionError):
+    """A change the acting account is not allowed to make, in raise mode."""
+
+
 @dataclass(frozen=True)
 class Principal:
     """The account acting; ``role`` is its stored role, None when it has no account."""
@@ -106,6 +110,28 @@ def owns(owner: Column, actor: Column) -> Column:
     return F.coalesce(owner == actor, F.lit(False))
 
 
+def insert_allowed(requests: DataFrame, users: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Whether each requested order may be inserted by its acting account.
+
+    The owner defaults to the actor before the check (``user_id`` or else
+    ``acting_user_id``); admins may insert any order, other accounts only
+    orders they own, and a missing or unknown actor is denied.  With
+    ``on_error="raise"`` one denied request fails the whole batch; with
+    ``"reject"`` every request gets its ``allowed`` flag.
+    """
+    judged = acting_roles(requests, users)
+    owner = F.coalesce(F.col("user_id"), F.col("acting_user_id"))
+    allowed = F.col("actor_role").isNotNull() & (is_admin() | owns(owner, F.col("acting_user_id")))
+    out = judged.select("request_id", allowed.alias("allowed"))
+    if on_error == "raise":
+        denied = out.filter(~F.col("allowed")).select("request_id").limit(1).collect()
+        if denied:
+            raise PolicyViolation(f"request {denied[0]['request_id']} is not allowed for its acting account")
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'raise' or 'reject'")
+    return out
+
+
 def access_audit(users: DataFrame, customers: DataFrame, orders: DataFrame,
                  products: DataFrame) -> DataFrame:
     """For every account, policy set, protected table and command: rows allowed.

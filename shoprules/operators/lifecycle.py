@@ -20,9 +20,11 @@ from ..functions.columns import fits_money
 from ..specs import MONEY, STATUSES
 from .access import acting_roles, is_admin, owns
 from ..functions.shipping import ship_with_tasks
-from .sequence import DEFAULT_CHUNK_WIDTH, rank_in_order
+from . import replay
+from .sequence import DEFAULT_CHUNK_WIDTH, chunk_of, rank_in_order
 from .stock import admit, in_sorted_groups
 
+DEFAULT_UPDATE_CHUNK = 1 << 16  # update ids per chunk of one order's change feed
 PLACEMENT_COLUMNS = ["request_id", "order_id", "accepted", "reason", "user_id", "total_amount", "stock_after"]
 
 
@@ -76,22 +78,22 @@ UPDATE_OUTCOMES_SCHEMA = ("update_id long, order_id long, outcome string, status
 
 
 def _replay_updates(batches):
-    """Apply each order's updates in update_id order against its stored row.
+    """Apply each chunk of an order's updates in update_id order from the chunk's starting row.
 
-    Rows arrive sorted by order and update; one order's state is carried at
-    a time, across batch boundaries.
+    Rows arrive sorted by order, chunk and update; one chunk's state is
+    carried at a time, across batch boundaries.
     """
     valid = set(STATUSES)
     current = object()
     found = owner = qty = status = None
     for pdf in batches:
         rows = []
-        cols = [pdf[c].tolist() for c in ("update_id", "order_id", "acting_user_id", "_admin", "quantity",
+        cols = [pdf[c].tolist() for c in ("update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity",
                                            "status", "user_id", "_owner", "_quantity", "_status", "_found")]
-        for (update_id, order_id, actor, admin, u_qty, u_status, u_owner,
+        for (update_id, order_id, chunk, actor, admin, u_qty, u_status, u_owner,
              s_owner, s_qty, s_status, s_found) in zip(*cols):
-            if order_id != current:
-                current = order_id
+            if (order_id, chunk) != current:
+                current = (order_id, chunk)
                 found, owner, qty, status = bool(s_found), _value(s_owner), _value(s_qty), _value(s_status)
             actor, u_qty, u_status, u_owner = _value(actor), _value(u_qty), _value(u_status), _value(u_owner)
             if not found:
@@ -127,23 +129,46 @@ def _value(v):
         return v
 
 
-def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
+                  chunk_width: int = DEFAULT_UPDATE_CHUNK) -> DataFrame:
     """Replay an order change feed; one row per update with its outcome and the order after it.
 
     Outcomes: 'no_order', 'skipped' (actor neither admin nor current owner),
     'refused' (the new row breaks a rule) or 'applied'.  ``restored`` is the
     quantity returned to stock when an update moves the order into
-    'cancelled'.  Updates depend on earlier updates of the same order only,
-    so rows are partitioned by order and replayed in update order, one order
-    at a time, in a single pass per partition.
+    'cancelled'.
+
+    Updates depend on earlier updates of the same order.  Orders whose
+    updates fall in one chunk of ``chunk_width`` update ids replay from their
+    stored row.  For an order spread over several chunks, every chunk is
+    summarised in parallel, the summaries are folded per order to give each
+    chunk its starting row, and the chunks then replay in parallel (see
+    ``replay``), so no order's updates are gathered in one task.
     """
     u = acting_roles(updates, users).withColumn("_admin", is_admin())
     stored = orders.select("order_id", F.col("user_id").alias("_owner"), F.col("quantity").alias("_quantity"),
                            F.col("status").alias("_status"), F.lit(True).alias("_found"))
-    u = u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
-    u = u.select("update_id", "order_id", "acting_user_id", "_admin", "quantity", "status", "user_id",
-                 "_owner", "_quantity", "_status", "_found")
-    return in_sorted_groups(u, ["order_id"], "update_id", _replay_updates, UPDATE_OUTCOMES_SCHEMA)
+    u = (u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
+         .withColumn("chunk", chunk_of("update_id", chunk_width)))
+    spans = (u.groupBy("order_id").agg((F.min("chunk") < F.max("chunk")).alias("_spread")))
+    u = u.join(spans, "order_id").withColumn("_fold", F.col("_spread") & F.col("_found"))
+    columns = ["update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity", "status", "user_id",
+               "_owner", "_quantity", "_status", "_found"]
+    direct = u.filter(~F.col("_fold")).select(*columns)
+    spread = u.filter("_fold")
+    summarised = in_sorted_groups(
+        spread.select("order_id", "chunk", "update_id", "acting_user_id", "_admin", "quantity", "status", "user_id"),
+        ["order_id", "chunk"], "update_id", replay.summaries, "order_id long, chunk long, summary string")
+    starts = in_sorted_groups(
+        summarised.join(stored.drop("_found"), "order_id"), ["order_id"], "chunk", replay.chunk_starts,
+        "order_id long, chunk long, start_owner string, start_quantity int, start_status string")
+    folded = (spread.drop("_owner", "_quantity", "_status")
+              .join(starts, ["order_id", "chunk"])
+              .select("update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity", "status", "user_id",
+                      F.col("start_owner").alias("_owner"), F.col("start_quantity").alias("_quantity"),
+                      F.col("start_status").alias("_status"), "_found"))
+    return in_sorted_groups(direct.unionByName(folded), ["order_id", "chunk"], "update_id", _replay_updates,
+                            UPDATE_OUTCOMES_SCHEMA)
 
 
 ship_with_tasks(__name__)

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.access import (DOCUMENTED, Principal, access_audit, acting_roles, is_admin, owns,
-                                resolve, visible)
+from ..operators.access import (DOCUMENTED, Principal, access_audit, acting_roles, insert_allowed, is_admin,
+                                owns, resolve, visible)
 from ..sources.tables import read_db, read_named, read_orders
 from .params import first_account_sql, first_account_with_role
 
@@ -107,17 +107,15 @@ UNION ALL SELECT 'payments', (SELECT count(*) FROM (SELECT DISTINCT * FROM payme
 """
 
 
-def screen_order_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def screen_order_inserts(spark: SparkSession, tables_dir: str, on_error: str = "reject") -> DataFrame:
     """Whether each requested order may be inserted by its acting account.
 
     The owner defaults to the actor before the check; admins insert any
     order, others only orders they own; a missing or unknown actor is denied.
+    ``on_error="raise"`` fails the whole batch on the first denied request.
     """
-    requests = acting_roles(read_named(spark, tables_dir, "order_requests"), read_named(spark, tables_dir, "app_users"))
-    owner = F.coalesce(F.col("user_id"), F.col("acting_user_id"))
-    known = F.col("actor_role").isNotNull()
-    return requests.select("request_id", (known & (is_admin() | owns(owner, F.col("acting_user_id"))))
-                           .alias("allowed"))
+    return insert_allowed(read_named(spark, tables_dir, "order_requests"), read_named(spark, tables_dir, "app_users"),
+                          on_error)
 
 
 RLS_INSERT_SQL = """

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from rows import T0, frame, sample_shop, uid
 
-from shoprules.operators.access import DOCUMENTED, SCRIPTED, Principal, access_audit, resolve, scope, visible
-from shoprules.specs import ORDERS
+from shoprules.operators.access import (DOCUMENTED, SCRIPTED, PolicyViolation, Principal, access_audit,
+                                        insert_allowed, resolve, scope, visible)
+from shoprules.specs import ORDER_REQUESTS, ORDERS
 
 
 def _orders(spark):
@@ -64,3 +65,19 @@ def test_audit_counts_every_account_table_and_command(spark):
     assert got[(uid(2), "scripted", "orders", "select")] == 3
     assert got[(uid(2), "scripted", "products", "select")] == 0
     assert got[(uid(3), "documented", "products", "select")] == 5
+
+
+def test_insert_check_reports_or_raises(spark):
+    users = sample_shop(spark)["app_users"]
+    requests = frame(spark, ORDER_REQUESTS, [
+        (1, uid(1), 1, 1, None, 1, None, T0),     # own order: allowed
+        (2, uid(1), 1, 1, uid(3), 1, None, T0),   # for someone else: denied
+        (3, uid(2), 1, 1, uid(3), 1, None, T0),   # admin: allowed
+        (4, None, 1, 1, uid(1), 1, None, T0),     # nobody acting: denied
+        (5, uid(9), 1, 1, None, 1, None, T0),     # not an account: denied
+    ])
+    got = {r["request_id"]: r["allowed"] for r in insert_allowed(requests, users).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: False, 5: False}
+    with pytest.raises(PolicyViolation):
+        insert_allowed(requests, users, on_error="raise")
+    assert insert_allowed(requests.filter("request_id IN (1, 3)"), users, on_error="raise").count() == 2

@@ -103,3 +103,31 @@ def test_order_paid_twice_is_one_paid_row(spark):
                                        (3, None, None, Decimal("5.00"), T0), (4, 9, None, Decimal("5.00"), T0)])
     got = {r["order_id"]: r["status"] for r in mark_paid(orders, payments).collect()}
     assert got == {1: "paid", 2: None}
+
+
+def test_chunked_replay_of_a_hot_order_matches_one_pass(spark):
+    import random
+    users, _, _ = _shop(spark)
+    extra = frame(spark, APP_USERS, [(uid(3), "u3@example.test", "user", T0), (uid(4), "u4@example.test", "readonly", T0)])
+    users = users.unionByName(extra)
+    orders = frame(spark, ORDERS, [
+        (1, 1, 1, uid(1), 3, None, T0, "pending"),
+        (2, 1, 1, None, 2, None, T0, "PAID"),
+        (3, 1, 1, uid(3), 1, None, T0, None),
+    ])
+    rng = random.Random(11)
+    actors = [uid(1), uid(2), uid(3), uid(4), uid(9), None]
+    rows = []
+    for i in range(1, 400):
+        order = 1 if rng.random() < 0.6 else rng.choice([2, 3, 4])  # order 1 is hot; order 4 does not exist
+        rows.append((i * 2, order, rng.choice(actors), rng.choice([None, None, 0, 1, 4]),
+                     rng.choice([None, None, "paid", "cancelled", "shipped", "on hold"]),
+                     rng.choice([None, None, None, uid(1), uid(3)])))
+    ups = _updates(spark, rows)
+
+    def outcomes(width):
+        return sorted(tuple(r) for r in apply_updates(ups, orders, users, chunk_width=width).collect())
+
+    one_pass = outcomes(1 << 30)
+    assert outcomes(5) == one_pass
+    assert outcomes(64) == one_pass
