@@ -1,9 +1,12 @@
 """Structured Streaming versions of the rules that react to arriving rows.
 
 Each job reads a feed of Parquet files as a stream under the feed's declared
-schema, keeps its progress (and any state) in a checkpoint folder, and
-appends its results to an output table through the file sink, whose commit
-log makes the output exactly-once across stops and restarts.  Reference
+schema and keeps its progress in a checkpoint folder.  Stateless and
+de-duplicating jobs append to an output table through the file sink, whose
+commit log makes the output exactly-once across stops and restarts.  Jobs
+that carry stock from one micro-batch to the next run each micro-batch as an
+ordinary batch job through ``foreachBatch`` and keep the stock in small
+tables versioned by batch id.  Reference
 tables (products, accounts, orders) are static.  Run with the
 ``availableNow`` trigger each job processes what has arrived and stops;
 ``max_files_per_trigger`` bounds how much one micro-batch takes.
@@ -13,17 +16,13 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import line_total
-from ..functions.shipping import ship_with_tasks
 from ..operators.identity import link_new_customers
 from ..operators.lifecycle import PLACEMENT_COLUMNS, place_orders
+from ..operators.stock import admit_orders
 from ..sources.tables import fresh_output_dir, path_exists
 from ..specs import SPECS, TableSpec
 
@@ -117,98 +116,110 @@ def stream_restore_stock_on_cancel(spark: SparkSession, feed: str, orders: DataF
 
 
 # ---------------------------------------------------------------------------
-# Stock carried in the state store
+# Stock carried across micro-batches in versioned state tables
 # ---------------------------------------------------------------------------
 
-ADMISSION_OUTPUT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.IntegerType()),
-])
-ADMISSION_STATE = T.StructType([T.StructField("tracked", T.BooleanType()), T.StructField("remaining", T.LongType())])
-
-
-def _admit_with_state(key, pdfs, state):
-    """Admit one product's requests of a micro-batch against its carried stock."""
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("request_id")
-    if state.exists:
-        tracked, remaining = state.get
-    else:
-        first = pdf["stock"].iloc[0]
-        tracked = not pd.isna(first)
-        remaining = int(first) if tracked else 0
-    accepted, after = [], []
-    for q in pdf["quantity"].to_numpy(dtype=np.int64):
-        ok = (not tracked) or q <= remaining
-        if ok and tracked:
-            remaining -= int(q)
-        accepted.append(ok)
-        after.append(remaining if tracked else None)
-    state.update((tracked, int(remaining)))
-    yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "product_id": pdf["product_id"].to_numpy(),
-                        "accepted": accepted, "stock_after": pd.array(after, dtype="Int32")})
+class StockBatches:
+    """Base of ``foreachBatch`` handlers that carry remaining stock between batches.
+
+    State lives in small tables versioned by batch id under the job's folder:
+    the remaining stock of every product touched so far, and the number of
+    feed rows seen so far.  A batch reads the newest versions before its own
+    id and writes its outputs and its versions with overwrite, so a batch
+    replayed after a failure writes the same files again; outputs are
+    exactly-once once the batch is committed.  Within a batch the work is an
+    ordinary distributed job, so a hot product is split like in batch mode.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, products: DataFrame):
+        self.spark, self.work, self.products = spark, work, products
+
+    def _version(self, kind: str, batch_id: int) -> str:
+        return f"{self.work}/state/{kind}/batch={batch_id:012d}"
+
+    def _previous_batch(self, batch_id: int) -> int | None:
+        for b in range(batch_id - 1, -1, -1):
+            if path_exists(self.spark, f"{self._version('seen', b)}/_SUCCESS"):
+                return b
+        return None
+
+    def carried_state(self, batch_id: int):
+        """(rows seen before, remaining stock table or None, products with current stock)."""
+        spark = self.spark
+        prev = self._previous_batch(batch_id)
+        if prev is None:
+            return 0, None, self.products
+        seen = int(spark.read.parquet(self._version("seen", prev)).first()["seen"])
+        carried = spark.read.parquet(self._version("stock", prev))
+        stock = (self.products.join(carried.withColumnRenamed("remaining", "_rem"), "product_id", "left")
+                 .withColumn("stock_quantity",
+                             F.when(F.col("_rem").isNotNull(), F.col("_rem").cast("int"))
+                             .otherwise(F.col("stock_quantity")))
+                 .drop("_rem"))
+        return seen, carried, stock
+
+    def save_state(self, batch_id: int, stock: DataFrame, carried, taken: DataFrame, seen: int) -> None:
+        """Write the remaining stock after ``taken`` (product_id, _taken) and the rows seen."""
+        touched = (stock.join(taken, "product_id")
+                   .select("product_id", (F.col("stock_quantity") - F.col("_taken")).cast("long").alias("remaining")))
+        if carried is not None:
+            touched = touched.unionByName(carried.join(touched.select("product_id"), "product_id", "left_anti"))
+        touched.write.mode("overwrite").parquet(self._version("stock", batch_id))
+        self.spark.createDataFrame([(seen,)], "seen long").write.mode("overwrite").parquet(
+            self._version("seen", batch_id))
+
+
+class AdmissionBatches(StockBatches):
+    """``foreachBatch`` handler admitting each micro-batch against the carried stock."""
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seen, carried, stock = self.carried_state(batch_id)
+        requests = batch.select("request_id", "product_id", "quantity")
+        out_path = f"{self.work}/output/batch={batch_id:012d}"
+        admit_orders(requests, stock).write.mode("overwrite").parquet(out_path)
+        decided = self.spark.read.parquet(out_path)
+        taken = (decided.filter("accepted").join(requests.select("request_id", "quantity"), "request_id")
+                 .groupBy("product_id").agg(F.sum("quantity").alias("_taken")))
+        self.save_state(batch_id, stock, carried, taken, seen + requests.count())
+
+
+def run_batches(stream: DataFrame, handler, base: str) -> None:
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def stream_admit_orders(spark: SparkSession, feed: str, products: DataFrame, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Accept or refuse arriving orders against stock carried across micro-batches.
 
-    A product's stock is read when the product is first seen and then kept in
-    the state store, reduced only by accepted requests; requests must arrive
-    in ascending request_id.  Returns the output table.
+    A product's stock is read when the product is first seen and then
+    carried, reduced only by accepted requests; requests must arrive in
+    ascending request_id.  Returns the decisions for every counted request.
     """
-    output, checkpoint = _dirs(spark, work, "stream_admit_orders")
+    base = work or fresh_output_dir(spark, "stream_admit_orders")
     stream = feed_stream(spark, feed, SPECS["order_requests"], max_files_per_trigger)
-    batch = (stream.filter(F.col("quantity") >= 1).select("request_id", "product_id", "quantity")
-             .join(products.select("product_id", F.col("stock_quantity").alias("stock")), "product_id"))
-    decided = batch.groupBy("product_id").applyInPandasWithState(
-        _admit_with_state, ADMISSION_OUTPUT, ADMISSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    return run_to_table(decided, output, checkpoint)
-
+    run_batches(stream, AdmissionBatches(spark, base, products), base)
+    return spark.read.parquet(f"{base}/output").select("request_id", "product_id", "accepted", "stock_after")
 
-# ---------------------------------------------------------------------------
-# The full insert path per micro-batch, with a versioned state table
-# ---------------------------------------------------------------------------
 
-class PlacementBatches:
+class PlacementBatches(StockBatches):
     """``foreachBatch`` handler running ``place_orders`` on each micro-batch.
 
-    State between batches lives in two small tables versioned by batch id
-    under the job's folder: the number of requests seen so far, and the
-    remaining stock of every product touched so far.  A batch reads the
-    newest versions before its own id and writes its outputs and its
-    versions with overwrite, so a batch replayed after a failure writes the
-    same files again: outputs are exactly-once once the batch is committed.
+    Order ids continue from the number of requests seen in earlier batches;
+    accepted orders are appended under ``orders/`` in the job's folder.
     """
 
     def __init__(self, spark: SparkSession, work: str, users: DataFrame, customers: DataFrame,
                  products: DataFrame, after: int, as_of):
-        self.spark, self.work = spark, work
-        self.users, self.customers, self.products = users, customers, products
-        self.after, self.as_of = after, as_of
-
-    def _version(self, kind: str, batch_id: int) -> str:
-        return f"{self.work}/state/{kind}/batch={batch_id:012d}"
-
-    def _previous_batch(self, batch_id: int) -> int | None:
-        for b in range(batch_id - 1, -1, -1):
-            if path_exists(self.spark, f"{self._version('seen', b)}/_SUCCESS"):
-                return b
-        return None
+        super().__init__(spark, work, products)
+        self.users, self.customers, self.after, self.as_of = users, customers, after, as_of
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = self._previous_batch(batch_id)
-        if prev is None:
-            seen, carried = 0, None
-            stock = self.products
-        else:
-            seen = int(spark.read.parquet(self._version("seen", prev)).first()["seen"])
-            carried = spark.read.parquet(self._version("stock", prev))
-            stock = (self.products.join(carried.withColumnRenamed("remaining", "_rem"), "product_id", "left")
-                     .withColumn("stock_quantity",
-                                 F.when(F.col("_rem").isNotNull(), F.col("_rem").cast("int"))
-                                 .otherwise(F.col("stock_quantity")))
-                     .drop("_rem"))
+        spark = self.spark
+        seen, carried, stock = self.carried_state(batch_id)
         requests = batch.select(*SPECS["order_requests"].columns)
         out_path = f"{self.work}/output/batch={batch_id:012d}"
         place_orders(requests, self.users, self.customers, stock, self.after + seen).write.mode(
@@ -221,13 +232,7 @@ class PlacementBatches:
                         F.lit("pending").alias("status")).write.mode("overwrite").parquet(
             f"{self.work}/orders/batch={batch_id:012d}")
         taken = accepted.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-        touched = (stock.join(taken, "product_id")
-                   .select("product_id", (F.col("stock_quantity") - F.col("_taken")).cast("long").alias("remaining")))
-        if carried is not None:
-            touched = touched.unionByName(carried.join(touched.select("product_id"), "product_id", "left_anti"))
-        touched.write.mode("overwrite").parquet(self._version("stock", batch_id))
-        spark.createDataFrame([(seen + requests.count(),)], "seen long").write.mode("overwrite").parquet(
-            self._version("seen", batch_id))
+        self.save_state(batch_id, stock, carried, taken, seen + requests.count())
 
 
 def stream_place_orders(spark: SparkSession, feed: str, users: DataFrame, customers: DataFrame,
@@ -240,13 +245,6 @@ def stream_place_orders(spark: SparkSession, feed: str, users: DataFrame, custom
     """
     base = work or fresh_output_dir(spark, "stream_place_orders")
     stream = feed_stream(spark, feed, SPECS["order_requests"], max_files_per_trigger)
-    handler = PlacementBatches(spark, base, users, customers, products, after, as_of)
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_batches(stream, PlacementBatches(spark, base, users, customers, products, after, as_of), base)
     return spark.read.parquet(f"{base}/output").select(*PLACEMENT_COLUMNS)
 
-
-ship_with_tasks(__name__)
