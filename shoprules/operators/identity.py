@@ -59,6 +59,11 @@ def default_owner(orders: DataFrame, acting_user: str | None) -> DataFrame:
     return orders.withColumn("user_id", F.coalesce(F.col("user_id"), F.lit(acting_user).cast("string")))
 
 
+def owned_by(user_id: str | None):
+    """Rows whose owner equals ``user_id``; NULL never matches."""
+    return F.col("user_id") == F.lit(user_id).cast("string")
+
+
 def orders_of_user(orders: DataFrame, user_id: str | None) -> DataFrame:
     """Orders whose owner equals ``user_id``; NULL never matches."""
-    return orders.filter(F.col("user_id") == F.lit(user_id).cast("string"))
+    return orders.filter(owned_by(user_id))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.access import (DOCUMENTED, Principal, access_audit, acting_roles, insert_allowed, is_admin,
-                                owns, resolve, visible)
-from ..sources.tables import read_db, read_named, read_orders
+                                owns, policy_filter, resolve, visible)
+from ..sources.tables import read_db, read_named, read_orders, read_payments
 from .params import first_account_sql, first_account_with_role
 
 ORDERS_SQL = "(SELECT DISTINCT * FROM store_orders)"
@@ -32,7 +32,7 @@ def owned_rows(spark: SparkSession, tables_dir: str, user_id: str | None = None)
     p = _principal(spark, tables_dir, user_id, "user")
     mine = F.col("user_id") == F.lit(p.user_id) if p.role is not None else F.lit(False)
     return _keys([("customers", read_named(spark, tables_dir, "customers").filter(mine), "customer_id"),
-                  ("orders", read_orders(spark, tables_dir).filter(mine), "order_id")])
+                  ("orders", read_orders(spark, tables_dir, where=mine), "order_id")])
 
 
 def _owned_sql(role: str, condition: str) -> str:
@@ -52,7 +52,7 @@ def admin_or_owned_rows(spark: SparkSession, tables_dir: str, user_id: str | Non
     """Customers and orders visible under the scripted admin-or-owner policies (default: first admin)."""
     p = _principal(spark, tables_dir, user_id, "admin")
     return _keys([("customers", visible(read_named(spark, tables_dir, "customers"), "customers", p), "customer_id"),
-                  ("orders", visible(read_orders(spark, tables_dir), "orders", p), "order_id")])
+                  ("orders", read_orders(spark, tables_dir, where=policy_filter(p, "orders")), "order_id")])
 
 
 RLS_SELECT_ADMIN_SQL = _owned_sql("admin", "(u.role = 'admin' OR (u.role IS NOT NULL AND user_id = u.uid))")
@@ -63,7 +63,7 @@ def documented_visible_rows(spark: SparkSession, tables_dir: str, user_id: str |
     p = _principal(spark, tables_dir, user_id, "readonly")
     return _keys([
         ("customers", visible(read_named(spark, tables_dir, "customers"), "customers", p, DOCUMENTED), "customer_id"),
-        ("orders", visible(read_orders(spark, tables_dir), "orders", p, DOCUMENTED), "order_id"),
+        ("orders", read_orders(spark, tables_dir, where=policy_filter(p, "orders", "select", DOCUMENTED)), "order_id"),
         ("products", visible(read_named(spark, tables_dir, "products"), "products", p, DOCUMENTED), "product_id"),
     ])
 
@@ -87,10 +87,15 @@ def visible_row_counts(spark: SparkSession, tables_dir: str, user_id: str | None
     Products are protected without a policy, so they show 0 for everyone.
     """
     p = _principal(spark, tables_dir, user_id, "user")
-    db = read_db(spark, tables_dir)
-    parts = [visible(db[t], t, p).agg(F.count(F.lit(1)).alias("visible_rows"))
-             .select(F.lit(t).alias("table_name"), "visible_rows")
-             for t in ("app_users", "customers", "products", "orders", "payments")]
+    tables = {
+        "app_users": visible(read_named(spark, tables_dir, "app_users"), "app_users", p),
+        "customers": visible(read_named(spark, tables_dir, "customers"), "customers", p),
+        "products": visible(read_named(spark, tables_dir, "products"), "products", p),
+        "orders": read_orders(spark, tables_dir, where=policy_filter(p, "orders")),
+        "payments": visible(read_payments(spark, tables_dir), "payments", p),
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("visible_rows")).select(F.lit(t).alias("table_name"), "visible_rows")
+             for t, df in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

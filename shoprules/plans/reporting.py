@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from ..operators import reports
-from ..operators.access import SCRIPTED, resolve, visible
-from ..operators.identity import orders_of_user
+from ..operators.access import SCRIPTED, policy_filter, resolve
+from ..operators.identity import owned_by
 from ..operators.pricing import backfill_totals
 from ..sources.tables import fresh_output_dir, read_named, read_orders, write_table
 from ..specs import ORDERS
@@ -161,7 +161,7 @@ def user_order_summary(spark: SparkSession, tables_dir: str, user_id: str | None
     users = read_named(spark, tables_dir, "app_users")
     user_id = user_id if user_id is not None else first_account_with_role(users, "user")
     principal = resolve(users, user_id)
-    orders = visible(read_orders(spark, tables_dir), "orders", principal, SCRIPTED)
+    orders = read_orders(spark, tables_dir, where=policy_filter(principal, "orders", "select", SCRIPTED))
     return reports.order_summary(orders, read_named(spark, tables_dir, "customers"),
                                  read_named(spark, tables_dir, "products"))
 
@@ -181,7 +181,7 @@ def orders_with_owner(spark: SparkSession, tables_dir: str, user_id: str | None
     """All columns of the orders owned by one account (default: first 'user' account)."""
     users = read_named(spark, tables_dir, "app_users")
     user_id = user_id if user_id is not None else first_account_with_role(users, "user")
-    return orders_of_user(read_orders(spark, tables_dir), user_id)
+    return read_orders(spark, tables_dir, where=owned_by(user_id))
 
 
 ORDERS_OF_USER_SQL = f"""

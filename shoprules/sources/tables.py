@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..specs import SPECS, TableSpec
 
@@ -126,9 +126,15 @@ def reduce_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.dropDuplicates([key]) if key else df.dropDuplicates()
 
 
-def read_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders reduced to one row per order_id (re-delivered rows are exact copies)."""
-    return reduce_copies(read_named(spark, tables_dir, "orders"), "order_id")
+def read_orders(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """Orders reduced to one row per order_id (re-delivered rows are exact copies).
+
+    A row filter given as ``where`` is applied before the reduction: copies
+    are exact, so filtering first keeps the same orders, and the filter reaches
+    the Parquet scan instead of waiting behind a shuffle of every order.
+    """
+    orders = read_named(spark, tables_dir, "orders")
+    return reduce_copies(orders if where is None else orders.filter(where), "order_id")
 
 
 def read_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from shoprules.operators.access import Principal, visible
 from shoprules.plans import access, changes, inventory, reporting
+from shoprules.plans.params import first_account_with_role
 from shoprules.sources.tables import read_named
 
 
@@ -30,3 +31,12 @@ def test_report_reads_only_the_columns_it_needs(spark, small_dir):
 def test_no_cartesian_products(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [reporting.orders_with_owner, access.owned_rows, access.admin_or_owned_rows,
+                                 reporting.user_order_summary])
+def test_account_extracts_filter_orders_at_the_scan(spark, small_dir, job):
+    account = first_account_with_role(read_named(spark, small_dir, "app_users"), "user")
+    plan = _plan(job(spark, small_dir, account))
+    scan = [line for line in plan.splitlines() if "store_orders.parquet" in line]
+    assert scan and all(f"EqualTo(user_id,{account})" in line for line in scan)
