@@ -84,6 +84,23 @@ def orders_sorted(orders: DataFrame) -> DataFrame:
             .orderBy("order_id"))
 
 
+def top_distinct(rows: DataFrame, key: str, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` among rows distinct by ``key``, from rows with exact copies.
+
+    Copies of a row are identical, so they sort next to each other.  The top
+    ``take`` raw rows are found with per-partition heaps and one small merge
+    (no shuffle of the table); if copies leave fewer than ``n`` distinct keys
+    among them, ``take`` grows and the search repeats.  The answer is exact.
+    """
+    take = max(2 * n, n + 16)
+    while True:
+        head = rows.orderBy(*order).limit(take)
+        stats = head.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).first()
+        if stats["keys"] >= n or stats["rows"] < take:
+            return head.dropDuplicates([key]).orderBy(*order).limit(n)
+        take *= 4
+
+
 def latest_orders(orders: DataFrame, n: int = 1) -> DataFrame:
     """The ``n`` orders with the highest id (a top-k, not a full sort)."""
     return (orders.select("order_id", "product_id", "quantity", "total_amount")

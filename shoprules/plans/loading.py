@@ -282,7 +282,7 @@ def insert_products(products: DataFrame, batch: DataFrame, as_of=AS_OF, after: i
     return change
 
 
-def insert_accounts_skipping_ids(users: DataFrame, start: DataFrame, batch: DataFrame) -> DataFrame:
+def insert_accounts_skipping_ids(start: DataFrame, batch: DataFrame) -> DataFrame:
     """Accounts from ``batch`` whose id is new, in ``arrival`` order; an email clash fails.
 
     A batch row is dropped when its id exists in ``start`` or in an earlier
@@ -292,8 +292,8 @@ def insert_accounts_skipping_ids(users: DataFrame, start: DataFrame, batch: Data
     fresh = first_in_batch(without_existing(batch, start, ["id"]), "id", "arrival")
     kept = fresh.select(*APP_USERS.columns)
     present = start.select("id", "email").unionByName(kept.select("id", "email"))
-    clash = (present.filter(F.col("email").isNotNull()).groupBy("email")
-             .agg(F.countDistinct("id").alias("n")).filter(F.col("n") > 1).limit(1).collect())
+    clash = (kept.filter(F.col("email").isNotNull()).select(F.col("id").alias("_kept_id"), "email")
+             .join(present, "email").filter(F.col("id") != F.col("_kept_id")).limit(1).collect())
     if clash:
         raise BatchRejected(f"app_users email {clash[0]['email']!r} already belongs to another account")
     return kept

@@ -8,6 +8,7 @@ raw tables, kept as a reference for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from ..operators import reports
 from ..operators.access import SCRIPTED, policy_filter, resolve
 from ..operators.identity import owned_by
@@ -107,8 +108,13 @@ SELECT order_id, customer_id, product_id, quantity, total_amount FROM {ORDERS_SQ
 
 
 def latest_order_report(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    """The ``n`` orders with the highest order id."""
-    return reports.latest_orders(read_orders(spark, tables_dir), n)
+    """The ``n`` orders with the highest order id.
+
+    Read as stored (re-delivered copies included) and reduced only among the
+    top rows, so the whole order table is never shuffled.
+    """
+    orders = read_named(spark, tables_dir, "orders").select("order_id", "product_id", "quantity", "total_amount")
+    return reports.top_distinct(orders, "order_id", [F.col("order_id").desc()], n)
 
 
 LATEST_ORDER_SQL = f"""
@@ -118,8 +124,13 @@ ORDER BY order_id DESC LIMIT 1
 
 
 def highest_order_report(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    """The ``n`` orders with the largest totals, NULL totals last, ties to the lower id."""
-    return reports.highest_orders(read_orders(spark, tables_dir), n)
+    """The ``n`` orders with the largest totals, NULL totals last, ties to the lower id.
+
+    Like ``latest_order_report``, copies are removed only among the top rows.
+    """
+    orders = read_named(spark, tables_dir, "orders").select("order_id", "product_id", "quantity", "total_amount")
+    return reports.top_distinct(orders, "order_id",
+                                [F.col("total_amount").desc_nulls_last(), F.col("order_id").asc()], n)
 
 
 HIGHEST_ORDER_SQL = f"""

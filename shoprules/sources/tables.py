@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 

@@ -14,8 +14,6 @@ tables (products, accounts, orders) are static.  Run with the
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from ..functions.columns import line_total
 from ..operators.identity import link_new_customers
 from ..operators.lifecycle import PLACEMENT_COLUMNS, place_orders
 from ..operators.stock import admit_orders
-from ..sources.tables import fresh_output_dir, path_exists
+from ..sources.tables import fresh_output_dir, is_file, path_exists
 from ..specs import SPECS, TableSpec
 
 
@@ -33,9 +31,9 @@ def feed_stream(spark: SparkSession, feed: str, spec: TableSpec, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = feed.rstrip("/")
-    if path.endswith(".parquet") and not os.path.isdir(path) and "://" not in path:
+    if is_file(spark, path):
         # A single file: the file source lists folders, so name the file as a one-file pattern.
-        head, name = os.path.split(path)
+        head, name = path.rsplit("/", 1)
         path = f"{head}/{{{name}}}"
     return reader.parquet(path)
 

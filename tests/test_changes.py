@@ -11,7 +11,7 @@ from rows import T0, frame, sample_shop, uid
 
 from shoprules.operators.changes import (BatchRejected, accept_without_conflicts, apply_defaults, assign_serial,
                                          delete_cascade, insert, update_where)
-from shoprules.specs import CUSTOMERS, ORDERS, PRODUCTS
+from shoprules.specs import APP_USERS, CUSTOMERS, ORDERS, PRODUCTS
 
 AS_OF = dt.datetime(2024, 1, 1)
 
@@ -114,3 +114,19 @@ def test_keys_are_matched_as_text(spark):
     keys = spark.createDataFrame([(" 3",), ("03",), ("3",), ("999",)], "key_text string")
     change = delete_cascade(db, "products", keys)
     assert _removed(change) == {("products", "3"), ("orders", "3"), ("payments", "12")}
+
+
+def test_new_accounts_skip_known_ids_and_fail_on_a_taken_email(spark):
+    from shoprules.plans.loading import insert_accounts_skipping_ids
+
+    start = frame(spark, APP_USERS, [(uid(1), "a@example.test", "user", T0),
+                                     (uid(2), "a@example.test", "user", T0)])  # an old clash, not ours to judge
+    schema = "id string, email string, role string, created_at timestamp_ntz, arrival long"
+    batch = spark.createDataFrame([(uid(1), "x@example.test", "user", T0, 1), (uid(3), "B@example.test", "user", T0, 2),
+                                   (uid(3), "c@example.test", "user", T0, 3), (uid(4), "b@example.test", "admin", T0, 4)],
+                                  schema)
+    kept = {r["id"]: r["email"] for r in insert_accounts_skipping_ids(start, batch).collect()}
+    assert kept == {uid(3): "B@example.test", uid(4): "b@example.test"}
+    taken = spark.createDataFrame([(uid(5), "a@example.test", "user", T0, 1)], schema)
+    with pytest.raises(BatchRejected):
+        insert_accounts_skipping_ids(start, taken)

@@ -131,3 +131,36 @@ def test_chunked_replay_of_a_hot_order_matches_one_pass(spark):
     one_pass = outcomes(1 << 30)
     assert outcomes(5) == one_pass
     assert outcomes(64) == one_pass
+
+
+def test_payment_balance_states(spark, tmp_path):
+    from shoprules.plans.finance import payment_balance
+    from shoprules.sources.tables import table_path, write_table
+
+    orders = frame(spark, ORDERS, [
+        (1, 1, 1, None, 1, Decimal("10.00"), T0, None),
+        (1, 1, 1, None, 1, Decimal("10.00"), T0, None),   # a re-delivered copy
+        (2, 1, 1, None, 1, Decimal("10.00"), T0, None),
+        (3, 1, 1, None, 1, Decimal("10.00"), T0, None),
+        (4, 1, 1, None, 1, None, T0, None),
+        (5, 1, 1, None, 1, Decimal("10.00"), T0, None),
+    ])
+    payments = frame(spark, PAYMENTS, [
+        (1, 1, None, Decimal("5.00"), T0), (2, 1, None, Decimal("5.00"), T0), (2, 1, None, Decimal("5.00"), T0),
+        (3, 2, None, Decimal("5.00"), T0),
+        (4, 3, None, Decimal("15.00"), T0), (5, 3, None, Decimal("-2.00"), T0),
+        (6, 4, None, Decimal("1.00"), T0), (7, None, None, Decimal("9.00"), T0),
+    ])
+    folder = str(tmp_path)
+    write_table(orders, table_path(folder, "orders"), ORDERS)
+    write_table(payments, table_path(folder, "payments"), PAYMENTS)
+    write_table(frame(spark, PRODUCTS, []), table_path(folder, "products"), PRODUCTS)
+    got = {r["order_id"]: (r["paid_amount"], r["payment_count"], r["balance"], r["state"])
+           for r in payment_balance(spark, folder).collect()}
+    assert got == {
+        1: (Decimal("10.00"), 2, Decimal("0.00"), "paid"),
+        2: (Decimal("5.00"), 1, Decimal("5.00"), "part_paid"),
+        3: (Decimal("13.00"), 2, Decimal("-3.00"), "over_paid"),
+        4: (Decimal("1.00"), 1, None, "no_total"),
+        5: (Decimal("0.00"), 0, Decimal("10.00"), "unpaid"),
+    }

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 from rows import T0, frame, sample_shop
 
 from shoprules.operators import reports
 from shoprules.operators.pricing import backfill_totals, price_orders
-from shoprules.specs import CUSTOMERS, ORDERS
+from shoprules.specs import CUSTOMERS, ORDERS, PRODUCTS
 
 
 def _filled(spark):
@@ -82,9 +84,16 @@ def test_price_overwrites_and_backfill_keeps_stale_totals(spark):
 
 
 def test_total_beyond_decimal_12_2_fails(spark):
-    import pytest
-    from shoprules.specs import PRODUCTS
     products = frame(spark, PRODUCTS, [(1, "Big", None, Decimal("9999999999.99"), 1, T0)])
     orders = frame(spark, ORDERS, [(1, 1, 1, None, 2, None, T0, "pending")])
     with pytest.raises(Exception):
         price_orders(orders, products).collect()
+
+
+def test_top_k_skips_copies_among_the_top_rows(spark):
+    rows = spark.createDataFrame([(9, 1), (9, 1), (9, 1), (8, 2), (8, 2), (7, 3), (6, 4), (5, 5)] * 3,
+                                 "order_id long, v int")
+    top = reports.top_distinct(rows, "order_id", [F.col("order_id").desc()], 3)
+    assert [r["order_id"] for r in top.collect()] == [9, 8, 7]
+    everything = reports.top_distinct(rows, "order_id", [F.col("order_id").desc()], 50)
+    assert [r["order_id"] for r in everything.collect()] == [9, 8, 7, 6, 5]
