@@ -129,14 +129,22 @@ FROM products p LEFT JOIN taken t ON t.product_id = p.product_id LEFT JOIN back
 """
 
 
+class OrdersRefused(ValueError):
+    """In raise mode, at least one requested order was refused; nothing was written."""
+
+
 def place_requested_orders(spark: SparkSession, tables_dir: str, after: int | None = None, as_of=AS_OF,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, on_error: str = "reject") -> DataFrame:
     """Run every order request through the insert path and record each outcome.
 
     Writes the orders table with the accepted orders appended (status
     'pending', dated ``as_of``), the products with reduced stock, and the
-    refused requests with their reasons.
+    refused requests with their reasons.  With ``on_error="reject"`` each
+    request stands alone; with ``"raise"`` one refused request fails the
+    batch before any table is written.
     """
+    if on_error not in ("reject", "raise"):
+        raise ValueError("on_error must be 'reject' or 'raise'")
     out_dir = out_dir or fresh_output_dir(spark, "place_orders")
     db = read_db(spark, tables_dir)
     requests = read_named(spark, tables_dir, "order_requests")
@@ -145,6 +153,10 @@ def place_requested_orders(spark: SparkSession, tables_dir: str, after: int | No
     outcomes_path = f"{out_dir}/order_request_outcomes.parquet"
     place_orders(requests, db["app_users"], db["customers"], db["products"], after).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
+    if on_error == "raise":
+        refused = outcomes.filter(~F.col("accepted")).select("request_id", "reason").limit(1).collect()
+        if refused:
+            raise OrdersRefused(f"request {refused[0]['request_id']} refused: {refused[0]['reason']}")
     accepted = outcomes.filter("accepted").join(
         requests.select("request_id", "customer_id", "product_id", "quantity"), "request_id")
     new_orders = accepted.select("order_id", "customer_id", "product_id", "user_id", "quantity", "total_amount",

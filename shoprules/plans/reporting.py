@@ -98,8 +98,15 @@ GROUP BY p.category
 
 
 def orders_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders with keys, quantity and total by ascending order id."""
-    return reports.orders_sorted(read_orders(spark, tables_dir))
+    """Orders with keys, quantity and total by ascending order id.
+
+    The stored rows are range-partitioned on order_id once: copies land in
+    the same partition, so removing them needs no second shuffle, and the
+    final order is a sort within each range.
+    """
+    stored = read_named(spark, tables_dir, "orders").select(
+        "order_id", "customer_id", "product_id", "quantity", "total_amount")
+    return reports.orders_sorted(stored.repartitionByRange("order_id").dropDuplicates(["order_id"]))
 
 
 ORDERS_SORTED_SQL = f"""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
+import pytest
 from rows import T0, frame, uid
 
 from shoprules.operators.lifecycle import apply_updates, place_orders
 from shoprules.operators.stock import mark_paid
+from shoprules.plans.finance import payment_balance
+from shoprules.plans.inventory import OrdersRefused, place_requested_orders
+from shoprules.sources.tables import table_path, write_table
 from shoprules.specs import APP_USERS, CUSTOMERS, ORDER_REQUESTS, ORDER_UPDATES, ORDERS, PAYMENTS, PRODUCTS
 
 
@@ -106,7 +111,6 @@ def test_order_paid_twice_is_one_paid_row(spark):
 
 
 def test_chunked_replay_of_a_hot_order_matches_one_pass(spark):
-    import random
     users, _, _ = _shop(spark)
     extra = frame(spark, APP_USERS, [(uid(3), "u3@example.test", "user", T0), (uid(4), "u4@example.test", "readonly", T0)])
     users = users.unionByName(extra)
@@ -134,9 +138,6 @@ def test_chunked_replay_of_a_hot_order_matches_one_pass(spark):
 
 
 def test_payment_balance_states(spark, tmp_path):
-    from shoprules.plans.finance import payment_balance
-    from shoprules.sources.tables import table_path, write_table
-
     orders = frame(spark, ORDERS, [
         (1, 1, 1, None, 1, Decimal("10.00"), T0, None),
         (1, 1, 1, None, 1, Decimal("10.00"), T0, None),   # a re-delivered copy
@@ -164,3 +165,8 @@ def test_payment_balance_states(spark, tmp_path):
         4: (Decimal("1.00"), 1, None, "no_total"),
         5: (Decimal("0.00"), 0, Decimal("10.00"), "unpaid"),
     }
+
+
+def test_raise_mode_refuses_the_whole_batch(spark, small_dir):
+    with pytest.raises(OrdersRefused):
+        place_requested_orders(spark, small_dir, on_error="raise")
