@@ -17,7 +17,7 @@ from ..functions.columns import derived_uuid
 from ..specs import NEW_UUID, NOW, SERIAL, SPECS, TableSpec
 from ..sources.tables import ensure_checkpoint_dir
 from .constraints import row_local_violations
-from .sequence import DEFAULT_CHUNK_WIDTH, rank_in_order
+from .sequence import Chunks, rank_in_order
 
 
 class BatchRejected(ValueError):
@@ -54,7 +54,7 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, as_of) -> DataFrame:
 
 
 def assign_serial(rows: DataFrame, key: str, after: int, order_by: str,
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH, only_missing: bool = False) -> DataFrame:
+                  chunk_width: Chunks | int | None = None, only_missing: bool = False) -> DataFrame:
     """Increasing integer keys in arrival order, continuing after ``after``.
 
     With ``only_missing`` only rows whose key is NULL draw a number (the k-th

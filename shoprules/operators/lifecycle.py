@@ -21,15 +21,15 @@ from ..specs import MONEY, STATUSES
 from .access import acting_roles, is_admin, owns
 from ..functions.shipping import ship_with_tasks
 from . import replay
-from .sequence import DEFAULT_CHUNK_WIDTH, chunk_of, rank_in_order
+from .sequence import Chunks, chunk_of, chunks_for, resolve_chunks, rank_in_order
 from .stock import admit, in_sorted_groups
 
-DEFAULT_UPDATE_CHUNK = 1 << 16  # update ids per chunk of one order's change feed
+UPDATES_PER_CHUNK = 1 << 16  # average updates per chunk when an order's change feed is split
 PLACEMENT_COLUMNS = ["request_id", "order_id", "accepted", "reason", "user_id", "total_amount", "stock_after"]
 
 
 def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, products: DataFrame,
-                 after: int, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                 after: int, chunk_width: Chunks | int | None = None) -> DataFrame:
     """Every request through the insert path; one row per request with its outcome.
 
     ``reason`` is the first failing rule: 'policy' (actor neither admin nor
@@ -38,6 +38,7 @@ def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, pr
     ``order_id`` is ``after`` plus the request's rank; ``stock_after`` is the
     product's stock after the request (NULL if untracked or unknown).
     """
+    chunk_width = resolve_chunks(requests, "request_id", chunk_width)
     r = rank_in_order(requests, "request_id", "_rank", chunk_width)
     r = acting_roles(r, users)
     r = r.join(customers.select("customer_id", F.lit(True).alias("_customer")).distinct(), "customer_id", "left")
@@ -130,7 +131,7 @@ def _value(v):
 
 
 def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
-                  chunk_width: int = DEFAULT_UPDATE_CHUNK) -> DataFrame:
+                  chunk_width: Chunks | int | None = None) -> DataFrame:
     """Replay an order change feed; one row per update with its outcome and the order after it.
 
     Outcomes: 'no_order', 'skipped' (actor neither admin nor current owner),
@@ -139,17 +140,19 @@ def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
     'cancelled'.
 
     Updates depend on earlier updates of the same order.  Orders whose
-    updates fall in one chunk of ``chunk_width`` update ids replay from their
-    stored row.  For an order spread over several chunks, every chunk is
+    updates fall in one chunk of update ids (sized from the data, about
+    ``UPDATES_PER_CHUNK`` updates each) replay from their stored row.  For an order spread over several chunks, every chunk is
     summarised in parallel, the summaries are folded per order to give each
     chunk its starting row, and the chunks then replay in parallel (see
     ``replay``), so no order's updates are gathered in one task.
     """
+    chunks = (chunks_for(updates, "update_id", UPDATES_PER_CHUNK) if chunk_width is None
+              else resolve_chunks(updates, "update_id", chunk_width))
     u = acting_roles(updates, users).withColumn("_admin", is_admin())
     stored = orders.select("order_id", F.col("user_id").alias("_owner"), F.col("quantity").alias("_quantity"),
                            F.col("status").alias("_status"), F.lit(True).alias("_found"))
     u = (u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
-         .withColumn("chunk", chunk_of("update_id", chunk_width)))
+         .withColumn("chunk", chunk_of("update_id", chunks)))
     spans = (u.groupBy("order_id").agg((F.min("chunk") < F.max("chunk")).alias("_spread")))
     u = u.join(spans, "order_id").withColumn("_fold", F.col("_spread") & F.col("_found"))
     columns = ["update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity", "status", "user_id",

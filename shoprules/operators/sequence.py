@@ -6,18 +6,53 @@ of all rows.  Here rows are cut into chunks by ranges of the ordering column:
 a window runs inside each ``(group, chunk)``, whose size is bounded by the
 chunk width, and per-chunk sums are turned into offsets by a window over the
 much smaller table of chunk totals.
+
+Chunk ranges are sized from the data (one aggregate of count, minimum and
+maximum) so that a chunk holds about ``ROWS_PER_CHUNK`` rows on average and
+the number of chunks stays near ``rows / ROWS_PER_CHUNK``, however sparse or
+large the ids are.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_WIDTH = 1 << 20  # ordering-key values per chunk
+ROWS_PER_CHUNK = 1 << 20  # average rows per chunk when chunks are sized from the data
+
+
+@dataclass(frozen=True)
+class Chunks:
+    """Chunk ``k`` holds ordering values in ``[origin + k * width, origin + (k + 1) * width)``."""
+    origin: int
+    width: int
+
+
+def chunks_for(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Chunks:
+    """Chunk ranges giving about ``rows_per_chunk`` rows per chunk over ``order_col``."""
+    row = df.agg(F.count(F.col(order_col)).alias("n"), F.min(order_col).alias("lo"),
+                 F.max(order_col).alias("hi")).first()
+    if not row["n"]:
+        return Chunks(0, 1)
+    pieces = max(1, -(-int(row["n"]) // rows_per_chunk))
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    return Chunks(int(row["lo"]), max(1, -(-span // pieces)))
+
+
+def resolve_chunks(df: DataFrame, order_col: str, chunking: "Chunks | int | None") -> Chunks:
+    """``None`` sizes chunks from the data; an int is a fixed width from 0."""
+    if chunking is None:
+        return chunks_for(df, order_col)
+    if isinstance(chunking, Chunks):
+        return chunking
+    return Chunks(0, int(chunking))
 
 
-def chunk_of(order_col: str, chunk_width: int):
-    return F.floor(F.col(order_col) / F.lit(chunk_width)).cast("long")
+def chunk_of(order_col: str, chunking: "Chunks | int"):
+    c = chunking if isinstance(chunking, Chunks) else Chunks(0, int(chunking))
+    return F.floor((F.col(order_col) - F.lit(c.origin)) / F.lit(c.width)).cast("long")
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -31,7 +66,7 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 def running_total(df: DataFrame, order_col: str, by: list[str] | tuple = (),
                   value: str | None = None, out: str = "running",
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                  chunk_width: "Chunks | int | None" = None) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` (1 when None) within ``by``.
 
     Rows are taken in ascending ``order_col``, whose values must be unique
@@ -39,8 +74,9 @@ def running_total(df: DataFrame, order_col: str, by: list[str] | tuple = (),
     rank (1 for the first).
     """
     by = list(by)
+    chunks = resolve_chunks(df, order_col, chunk_width)
     v = F.lit(1).cast("long") if value is None else F.coalesce(F.col(value).cast("long"), F.lit(0))
-    base = df.withColumn("__chunk", chunk_of(order_col, chunk_width)).withColumn("__v", v)
+    base = df.withColumn("__chunk", chunk_of(order_col, chunks)).withColumn("__v", v)
     inside = Window.partitionBy(*by, "__chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = base.withColumn("__in_chunk", F.sum("__v").over(inside))
@@ -54,6 +90,6 @@ def running_total(df: DataFrame, order_col: str, by: list[str] | tuple = (),
 
 
 def rank_in_order(df: DataFrame, order_col: str, out: str = "rank",
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                  chunk_width: "Chunks | int | None" = None) -> DataFrame:
     """1-based rank of each row in ascending ``order_col`` over the whole table."""
     return running_total(df, order_col, (), None, out, chunk_width)

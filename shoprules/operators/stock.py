@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
-from .sequence import DEFAULT_CHUNK_WIDTH, chunk_of, running_total
+from .sequence import Chunks, chunk_of, resolve_chunks, running_total
 
 ADMISSION_SCHEMA = "request_id long, product_id long, accepted boolean, stock_after int"
 
@@ -50,7 +50,7 @@ def admission_batch(requests: DataFrame, products: DataFrame, order_col: str = "
 
 
 def stock_shortfalls(requests: DataFrame, products: DataFrame,
-                     chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                     chunk_width: Chunks | int | None = None) -> DataFrame:
     """Requests at which running demand for their product exceeds its stock.
 
     Demand equal to stock is allowed; untracked (NULL) stock is never short.
@@ -158,7 +158,7 @@ def _replay(batches):
                             "accepted": accepted, "stock_after": np.asarray(after, dtype=np.int32)})
 
 
-def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH, takes_part: str | None = None) -> DataFrame:
+def admit(batch: DataFrame, chunk_width: Chunks | int | None = None, takes_part: str | None = None) -> DataFrame:
     """Sequential admission of ``request_id, product_id, quantity, stock`` rows.
 
     Returns ``request_id, product_id, accepted, stock_after`` for every row.
@@ -166,15 +166,16 @@ def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH, takes_part:
     never accepted and taking no stock, they report the product's stock as it
     stands at their place in the order.
     """
+    chunks = resolve_chunks(batch, "request_id", chunk_width)
     part = F.lit(True) if takes_part is None else F.coalesce(F.col(takes_part), F.lit(False))
     batch = (batch.withColumn("takes_part", part)
              .withColumn("quantity", F.when(F.col("takes_part"), F.col("quantity")).otherwise(F.lit(0))))
-    run = running_total(batch, "request_id", ["product_id"], "quantity", "demand", chunk_width)
+    run = running_total(batch, "request_id", ["product_id"], "quantity", "demand", chunks)
     fits = F.col("stock").isNull() | (F.col("demand") <= F.col("stock"))
     head = run.filter(fits).select(
         "request_id", "product_id", F.col("takes_part").alias("accepted"),
         (F.col("stock") - F.col("demand")).cast("int").alias("stock_after"))
-    tail = run.filter(~fits).withColumn("chunk", chunk_of("request_id", chunk_width))
+    tail = run.filter(~fits).withColumn("chunk", chunk_of("request_id", chunks))
     # The earliest tail row takes part (a probe adds no demand), so its stock
     # before it is where the tail starts.
     start = (tail.groupBy("product_id")
@@ -199,7 +200,7 @@ def admit(batch: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH, takes_part:
 
 
 def admit_orders(requests: DataFrame, products: DataFrame,
-                 chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                 chunk_width: Chunks | int | None = None) -> DataFrame:
     """Which requests get stock, as if submitted one at a time, and stock after each."""
     return admit(admission_batch(requests, products), chunk_width)
 
