@@ -84,8 +84,9 @@ def insert(table: DataFrame, rows: DataFrame, spec: TableSpec, *, as_of, order_b
     """Append a batch that names only some columns, all or nothing.
 
     Omitted columns get their defaults, a serial key continues after ``after``,
-    and every declared row rule is checked before anything is returned: one
-    bad row raises ``BatchRejected``.
+    and every declared row rule and unique column is checked before anything
+    is returned: one bad row, or one value already taken (in the table or
+    earlier in the batch), raises ``BatchRejected``.
     """
     batch = apply_defaults(rows, spec, as_of)
     if spec.defaults.get(spec.key) == SERIAL and spec.key not in rows.columns:
@@ -94,6 +95,12 @@ def insert(table: DataFrame, rows: DataFrame, spec: TableSpec, *, as_of, order_b
     bad = row_local_violations(batch, spec).limit(1).collect()
     if bad:
         raise BatchRejected(f"{spec.name} row {bad[0]['row_key']} breaks {bad[0]['rule']}")
+    for c in spec.unique:
+        values = batch.select(c).filter(F.col(c).isNotNull())
+        clash = (values.groupBy(c).count().filter(F.col("count") > 1).select(c)
+                 .unionByName(values.join(table.select(c), c, "left_semi")).limit(1).collect())
+        if clash:
+            raise BatchRejected(f"{spec.name} value {clash[0][c]!r} of unique column {c} is already taken")
     return Change(table=table.select(*spec.columns).unionByName(batch), changed=batch)
 
 

@@ -50,6 +50,8 @@ def test_insert_fails_whole_batch_on_one_bad_row(spark):
     negative = good.withColumn("price", F.lit(Decimal("-0.01")).cast("decimal(12,2)"))
     with pytest.raises(BatchRejected):
         insert(products, negative, PRODUCTS, as_of=AS_OF, order_by="arrival", after=5)
+    with pytest.raises(BatchRejected):  # serial keys continuing from too low an id clash with stored ones
+        insert(products, good, PRODUCTS, as_of=AS_OF, order_by="arrival", after=3)
 
 
 def test_conflicts_on_two_keys_keep_first_and_third(spark):
