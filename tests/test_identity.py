@@ -42,3 +42,18 @@ def test_orders_take_their_customers_owner_only_when_unowned(spark):
     assert got == {1: uid(1), 2: uid(2), 3: None, 4: None}
     defaulted = {r["order_id"]: r["user_id"] for r in default_owner(orders, uid(8)).collect()}
     assert defaulted == {1: uid(8), 2: uid(2), 3: uid(8), 4: uid(8)}
+
+
+def test_owner_backfill_is_idempotent(spark):
+    customers = frame(spark, CUSTOMERS, [
+        (1, None, "A", " SAME@example.test", None, None, T0),
+        (2, None, "B", "nobody@example.test", None, None, T0),
+    ])
+    orders = frame(spark, ORDERS, [(1, 1, 1, None, 1, None, T0, None), (2, 2, 1, None, 1, None, T0, None)])
+    linked = link_customers(customers, _users(spark))
+    owned = propagate_owner(orders, linked)
+    again_linked = link_customers(linked, _users(spark))
+    again_owned = propagate_owner(owned, again_linked)
+    assert sorted(linked.collect()) == sorted(again_linked.collect())
+    assert sorted(owned.collect()) == sorted(again_owned.collect())
+    assert {r["order_id"]: r["user_id"] for r in owned.collect()} == {1: uid(3), 2: None}

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from rows import sample_shop
 
-from shoprules.sources.tables import SchemaMismatch, TargetExists, read_table, write_table
+from shoprules.sources.tables import SchemaMismatch, TargetExists, load_tables, read_table, write_table
 from shoprules.specs import ORDERS, PRODUCTS
 
 
@@ -46,3 +46,17 @@ def test_write_refuses_wrong_types(spark):
     with pytest.raises(SchemaMismatch):
         write_table(products.withColumn("price", products["price"].cast("double")),
                     os.path.join(_folder(), "p.parquet"), PRODUCTS)
+
+
+def test_loading_refuses_existing_targets_unless_overwriting(spark, small_dir):
+    target = _folder()
+    names = ("products", "orders")
+    first = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in
+             load_tables(spark, small_dir, target, names).collect()}
+    assert first["products"][0] == first["products"][1]
+    assert first["orders"][0] >= first["orders"][1]  # re-delivered order rows are kept once
+    with pytest.raises(TargetExists):
+        load_tables(spark, small_dir, target, names)
+    again = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in
+             load_tables(spark, small_dir, target, names, overwrite=True).collect()}
+    assert again == first
