@@ -1,0 +1 @@
+"""Column expressions and task-code shipping shared by the operators."""

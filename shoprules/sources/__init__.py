@@ -1,0 +1 @@
+"""Typed reads and writes of shop tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs for rules that react to arriving rows."""
