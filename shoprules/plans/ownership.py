@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import normalised_email
 from ..operators.identity import default_owner, link_customers, link_new_customers, propagate_owner
 from ..operators.pricing import backfill_totals, price_orders
 from ..sources.tables import fresh_output_dir, read_named, read_orders, write_table
@@ -124,3 +125,59 @@ SELECT 'orders', o.order_id, l.user_id
 FROM {ORDERS_SQL} o JOIN linked l ON o.customer_id = l.customer_id
 WHERE o.user_id IS NULL AND l.user_id IS NOT NULL
 """
+
+
+def owner_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders owned by another account than their customer's owner.
+
+    Both owners must be set.  Such orders are reached by a cascading delete
+    of either account, which is why deletes follow both owner paths.
+    """
+    owners = read_named(spark, tables_dir, "customers").select("customer_id", F.col("user_id").alias("customer_owner"))
+    orders = read_orders(spark, tables_dir, where=F.col("user_id").isNotNull() & F.col("customer_id").isNotNull())
+    return (orders.join(owners, "customer_id")
+            .filter(F.col("customer_owner").isNotNull() & (F.col("customer_owner") != F.col("user_id")))
+            .select("order_id", "customer_id", F.col("user_id").alias("order_owner"), "customer_owner"))
+
+
+OWNER_MISMATCHES_SQL = f"""
+SELECT o.order_id, o.customer_id, o.user_id AS order_owner, c.user_id AS customer_owner
+FROM {ORDERS_SQL} o JOIN customers c ON c.customer_id = o.customer_id
+WHERE o.user_id IS NOT NULL AND c.user_id IS NOT NULL AND o.user_id <> c.user_id
+"""
+
+
+def _collisions(rows: DataFrame, table: str, key: str) -> DataFrame:
+    rows = (rows.filter(F.col("email").isNotNull())
+            .select(F.col(key).cast("string").alias("row_key"), "email",
+                    normalised_email("email").alias("normalised_email")))
+    groups = (rows.groupBy("normalised_email")
+              .agg(F.count(F.lit(1)).alias("rows_sharing"), F.countDistinct("email").alias("_spellings"))
+              .filter(F.col("_spellings") > 1).drop("_spellings"))
+    return rows.join(groups, "normalised_email").select(
+        F.lit(table).alias("table_name"), "row_key", "email", "normalised_email",
+        F.col("rows_sharing").cast("long"))
+
+
+def email_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and customers whose emails differ as typed but match once trimmed and lower-cased.
+
+    One row per account or customer in such a group, with the normalised
+    email and how many rows of its table share it.  Colliding accounts are the
+    ones linking by email chooses between (the smallest id wins); colliding
+    customers would be linked to the same account.
+    """
+    return (_collisions(read_named(spark, tables_dir, "app_users"), "app_users", "id")
+            .unionByName(_collisions(read_named(spark, tables_dir, "customers"), "customers", "customer_id")))
+
+
+EMAIL_COLLISIONS_SQL = """
+WITH r AS (
+  SELECT 'app_users' AS table_name, id AS row_key, email FROM app_users WHERE email IS NOT NULL
+  UNION ALL
+  SELECT 'customers', CAST(customer_id AS VARCHAR), email FROM customers WHERE email IS NOT NULL),
+n AS (SELECT *, lower(trim(email, ' ')) AS normalised_email FROM r),
+g AS (SELECT table_name, normalised_email, count(*) AS k FROM n GROUP BY 1, 2 HAVING count(DISTINCT email) > 1)
+SELECT n.table_name, n.row_key, n.email, n.normalised_email, CAST(g.k AS BIGINT) AS rows_sharing
+FROM n JOIN g ON g.table_name = n.table_name AND g.normalised_email = n.normalised_email
+"""
