@@ -93,3 +93,23 @@ def rank_in_order(df: DataFrame, order_col: str, out: str = "rank",
                   chunk_width: "Chunks | int | None" = None) -> DataFrame:
     """1-based rank of each row in ascending ``order_col`` over the whole table."""
     return running_total(df, order_col, (), None, out, chunk_width)
+
+
+def latest_before(df: DataFrame, order_col: str, value: str, out: str,
+                  chunk_width: "Chunks | int | None" = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows strictly earlier in ``order_col``.
+
+    NULL for the first row and when every earlier value is NULL.  Chunked
+    like ``running_total``: a bounded window inside each chunk, and the
+    maximum of all earlier chunks from a window over the chunk maxima.
+    """
+    chunks = resolve_chunks(df, order_col, chunk_width)
+    base = df.withColumn("__chunk", chunk_of(order_col, chunks))
+    inside = Window.partitionBy("__chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = base.withColumn("__in", F.max(value).over(inside))
+    maxima = base.groupBy("__chunk").agg(F.max(value).alias("__chunk_max"))
+    before = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("__chunk", F.max("__chunk_max").over(before).alias("__carry"))
+    return (within.join(carried, "__chunk")
+            .withColumn(out, F.greatest(F.col("__in"), F.col("__carry")))
+            .drop("__chunk", "__in", "__carry"))

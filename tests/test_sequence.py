@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from shoprules.operators.sequence import Chunks, chunks_for, rank_in_order, running_total
+from shoprules.operators.sequence import Chunks, chunks_for, latest_before, rank_in_order, running_total
 
 
 def test_chunks_follow_row_count_not_id_range(spark):
@@ -30,3 +30,17 @@ def test_running_totals_over_sparse_ids_match_a_plain_loop(spark):
         assert got == expected
     ranks = {r["id"]: r["rank"] for r in rank_in_order(df, "id", "rank", chunks_for(df, "id", 16)).collect()}
     assert ranks == {i: n for n, i in enumerate(sorted(ids), start=1)}
+
+
+def test_latest_earlier_value_over_many_chunks(spark):
+    rng = random.Random(9)
+    ids = rng.sample(range(10 ** 9), 200)
+    rows = [(i, rng.choice([None, rng.randint(0, 1000)])) for i in ids]
+    df = spark.createDataFrame(rows, "id long, t int")
+    expected, best = {}, None
+    for i, t in sorted(rows):
+        expected[i] = best
+        if t is not None:
+            best = t if best is None else max(best, t)
+    got = {r["id"]: r["before"] for r in latest_before(df, "id", "t", "before", chunks_for(df, "id", 9)).collect()}
+    assert got == expected
