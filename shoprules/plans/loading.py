@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import derived_uuid, fits_length, is_uuid
+from ..functions.columns import derived_uuid, fits_length
 from ..operators.changes import (BatchRejected, Change, accept_without_conflicts, apply_defaults, assign_serial,
                                  first_in_batch, insert, without_existing)
 from ..operators.identity import link_new_customers
