@@ -149,7 +149,7 @@ def place_requested_orders(spark: SparkSession, tables_dir: str, after: int | No
     db = read_db(spark, tables_dir)
     requests = read_named(spark, tables_dir, "order_requests")
     if after is None:
-        after = largest(db["orders"], "order_id")
+        after = largest(read_named(spark, tables_dir, "orders"), "order_id")  # copies do not change the maximum
     outcomes_path = f"{out_dir}/order_request_outcomes.parquet"
     place_orders(requests, db["app_users"], db["customers"], db["products"], after).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
