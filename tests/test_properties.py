@@ -1,4 +1,4 @@
-"""Property tests: admission follows the row-at-a-time model; cascades leave no orphans."""
+"""Property tests: admission and conflict skipping follow row-at-a-time models; cascades leave no orphans."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rows import T0, frame, uid
 from test_stock import _admitted, model
 
-from shoprules.operators.changes import delete_cascade
+from shoprules.operators.changes import accept_without_conflicts, delete_cascade
 from shoprules.specs import APP_USERS, CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 
 SLOW = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -64,3 +64,31 @@ def test_cascades_leave_no_orphans(spark, order_links, table, picked):
     removed = change.changed.count()
     before = sum(df.count() for df in db.values())
     assert before - sum(df.count() for df in after.values()) == removed
+
+
+def _greedy(existing, batch):
+    """Row-at-a-time model: accept a row unless a key clashes with an existing or accepted row."""
+    taken = [set(v for v in col if v is not None) for col in zip(*existing)] if existing else [set(), set()]
+    accepted = set()
+    for arrival, a, b in sorted(batch):
+        if (a is not None and a in taken[0]) or (b is not None and b in taken[1]):
+            continue
+        accepted.add(arrival)
+        if a is not None:
+            taken[0].add(a)
+        if b is not None:
+            taken[1].add(b)
+    return accepted
+
+
+keys = st.one_of(st.none(), st.integers(0, 6))
+
+
+@SLOW
+@given(st.lists(st.tuples(keys, keys), max_size=4), st.lists(st.tuples(keys, keys), min_size=1, max_size=18))
+def test_conflict_skipping_matches_model(spark, existing, rows):
+    batch = [(i + 1, a, b) for i, (a, b) in enumerate(rows)]
+    ex = spark.createDataFrame(existing, "id long, email long")
+    df = spark.createDataFrame(batch, "arrival long, id long, email long")
+    got = {r["arrival"] for r in accept_without_conflicts(ex, df, ["id", "email"], "arrival").collect()}
+    assert got == _greedy(existing, batch)
