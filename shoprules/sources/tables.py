@@ -90,6 +90,7 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
     The file's own schema (from the Parquet footers) must name exactly the
     declared columns with the declared types; anything else fails the read.
+    The checked read is the one returned, so the files are listed once.
     """
     stored = spark.read.parquet(path)
     actual = {f.name: f.dataType for f in stored.schema.fields}
@@ -100,7 +101,7 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
                  f"{actual[n].simpleString() if n in actual else 'missing'}"
                  for n, t in declared.items() if actual.get(n) != t]
         raise SchemaMismatch(f"{spec.name} at {path}: " + "; ".join(diffs + [f"unexpected {e}" for e in extra]))
-    return spark.read.schema(spec.schema).parquet(path)
+    return stored.select(*spec.columns)
 
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
