@@ -153,10 +153,14 @@ def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
                            F.col("status").alias("_status"), F.lit(True).alias("_found"))
     u = (u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
          .withColumn("chunk", chunk_of("update_id", chunks)))
-    spans = (u.groupBy("order_id").agg((F.min("chunk") < F.max("chunk")).alias("_spread")))
-    u = u.join(spans, "order_id").withColumn("_fold", F.col("_spread") & F.col("_found"))
     columns = ["update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity", "status", "user_id",
                "_owner", "_quantity", "_status", "_found"]
+    if chunks.single:
+        # The whole feed is one chunk: every order replays from its stored row.
+        return in_sorted_groups(u.select(*columns), ["order_id", "chunk"], "update_id", _replay_updates,
+                                UPDATE_OUTCOMES_SCHEMA)
+    spans = (u.groupBy("order_id").agg((F.min("chunk") < F.max("chunk")).alias("_spread")))
+    u = u.join(spans, "order_id").withColumn("_fold", F.col("_spread") & F.col("_found"))
     direct = u.filter(~F.col("_fold")).select(*columns)
     spread = u.filter("_fold")
     summarised = in_sorted_groups(

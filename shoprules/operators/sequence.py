@@ -25,9 +25,15 @@ ROWS_PER_CHUNK = 1 << 20  # average rows per chunk when chunks are sized from th
 
 @dataclass(frozen=True)
 class Chunks:
-    """Chunk ``k`` holds ordering values in ``[origin + k * width, origin + (k + 1) * width)``."""
+    """Chunk ``k`` holds ordering values in ``[origin + k * width, origin + (k + 1) * width)``.
+
+    ``single`` is set when the whole input falls in one chunk; it is then
+    small by construction (at most the rows of one chunk), and the chunk
+    machinery can be skipped.
+    """
     origin: int
     width: int
+    single: bool = False
 
 
 def chunks_for(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Chunks:
@@ -35,10 +41,10 @@ def chunks_for(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHU
     row = df.agg(F.count(F.col(order_col)).alias("n"), F.min(order_col).alias("lo"),
                  F.max(order_col).alias("hi")).first()
     if not row["n"]:
-        return Chunks(0, 1)
+        return Chunks(0, 1, single=True)
     pieces = max(1, -(-int(row["n"]) // rows_per_chunk))
     span = int(row["hi"]) - int(row["lo"]) + 1
-    return Chunks(int(row["lo"]), max(1, -(-span // pieces)))
+    return Chunks(int(row["lo"]), max(1, -(-span // pieces)), single=pieces == 1)
 
 
 def resolve_chunks(df: DataFrame, order_col: str, chunking: "Chunks | int | None") -> Chunks:
@@ -76,6 +82,9 @@ def running_total(df: DataFrame, order_col: str, by: list[str] | tuple = (),
     by = list(by)
     chunks = resolve_chunks(df, order_col, chunk_width)
     v = F.lit(1).cast("long") if value is None else F.coalesce(F.col(value).cast("long"), F.lit(0))
+    if chunks.single:
+        whole = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.sum(v).over(whole).cast("long"))
     base = df.withColumn("__chunk", chunk_of(order_col, chunks)).withColumn("__v", v)
     inside = Window.partitionBy(*by, "__chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -187,6 +187,10 @@ def admit(batch: DataFrame, chunk_width: Chunks | int | None = None, takes_part:
     # several chunks needs the chunk tables folded to find each chunk's start.
     single = tail.filter(~F.col("spread")).select("request_id", "product_id", "quantity", "takes_part", "chunk",
                                                   F.col("tail_start").alias("chunk_start"))
+    if chunks.single:
+        # Everything is in one chunk: no tail spreads over several.
+        return head.unionByName(in_sorted_groups(single, ["product_id", "chunk"], "request_id", _replay,
+                                                 ADMISSION_SCHEMA))
     spread = tail.filter("spread")
     tables = in_sorted_groups(spread, ["product_id", "chunk"], "request_id", _chunk_tables,
                               "product_id long, chunk long, tail_start long, table array<long>")

@@ -13,7 +13,8 @@ def test_chunks_follow_row_count_not_id_range(spark):
     assert chunks.origin == 10 ** 15
     count = ids.selectExpr(f"floor((id - {chunks.origin}) / {chunks.width}) AS c").distinct().count()
     assert count == 3
-    assert chunks_for(ids.limit(0), "id") == Chunks(0, 1)
+    assert chunks_for(ids.limit(0), "id") == Chunks(0, 1, single=True)
+    assert not chunks.single and chunks_for(ids, "id").single
 
 
 def test_running_totals_over_sparse_ids_match_a_plain_loop(spark):
