@@ -114,66 +114,71 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class SuffixFamily:
     """Suffix arrays of geometrically growing size over many short texts.
 
-    A suffix is ordered by its first eight bytes and then by a hash of its first
-    ``LENGTH``, so suffixes with a long common prefix are neighbours.
+    Only common prefixes of ``LENGTH`` bytes matter, so suffixes are ordered by a
+    64-bit hash of that prefix instead of letter by letter: equal long prefixes
+    are neighbours, and sorting and merging compare single numbers.
     """
 
     def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []  # columns: lead, hash, owner; one suffix per distinct prefix
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []  # distinct prefixes in order, and one owner of each
         self.repeated: list[np.ndarray] = []
 
-    @staticmethod
-    def _sorted(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The array in order, and where a suffix equals the one before it."""
-        suffixes = suffixes[:, np.lexsort((suffixes[1], suffixes[0]))]
-        same = (suffixes[0, 1:] == suffixes[0, :-1]) & (suffixes[1, 1:] == suffixes[1, :-1])
-        return suffixes, np.r_[False, same] if suffixes.shape[1] else np.zeros(0, bool)
-
-    def add(self, suffixes: np.ndarray) -> None:
+    def add(self, prefixes: np.ndarray, owners: np.ndarray) -> None:
         """Sort a batch, note its matches within itself and with every level, and keep it as a new level."""
-        batch, same = self._sorted(suffixes)
-        self.repeated.append(batch[2, same | np.r_[same[1:], False]] if len(same) else batch[2])
-        batch = batch[:, ~same]
-        if len(same):
-            runs = np.cumsum(~same) - 1
-            for level in self.levels:
-                merged, match = self._sorted(np.concatenate([level, batch], axis=1))
-                both = match | np.r_[match[1:], False]
-                self.repeated.append(merged[2, both])
-                # A batch's equal suffixes were folded into one; they match whatever it matches.
-                hit = np.isin(batch[2], merged[2, both])
-                self.repeated.append(self._sorted(suffixes)[0][2][hit[runs]])
-        self.levels.append(batch)
-        while len(self.levels) > 1 and self.levels[-2].shape[1] <= 2 * self.levels[-1].shape[1]:
-            merged, match = self._sorted(np.concatenate([self.levels.pop(), self.levels.pop()], axis=1))
-            self.levels.append(merged[:, ~match])
+        order = np.argsort(prefixes, kind="stable")
+        prefixes, owners = prefixes[order], owners[order]
+        first = np.r_[True, prefixes[1:] != prefixes[:-1]]
+        run = np.cumsum(first) - 1
+        distinct, matched = prefixes[first], np.bincount(run) > 1
+        for known, known_owners in self.levels:
+            at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+            met = known[at] == distinct
+            self.repeated.append(known_owners[at[met]])
+            matched |= met
+        self.repeated.append(owners[matched[run]])
+        self.levels.append((distinct, owners[first]))
+        while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
+            (a, a_owners), (b, b_owners) = self.levels.pop(), self.levels.pop()
+            both, both_owners = np.r_[a, b], np.r_[a_owners, b_owners]
+            order = np.argsort(both, kind="stable")
+            both, both_owners = both[order], both_owners[order]
+            fresh = np.r_[True, both[1:] != both[:-1]]
+            self.levels.append((both[fresh], both_owners[fresh]))
+
+
+def _long_prefixes(hashes: ByteHash, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every suffix of at least ``LENGTH`` bytes: the hash of its prefix, its row and its start in the row."""
+    sizes = rows.context.map(len).to_numpy()
+    data = np.frombuffer(b"".join(rows.context), np.uint8)
+    n = sizes - LENGTH + 1
+    row = np.repeat(np.arange(len(rows)), n)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    at = start + (np.cumsum(sizes) - sizes)[row]
+    # The anchor and the distance to it are part of the hash: one place in a text, seen from two anchors,
+    # is no repetition.
+    apart = (start - rows.left.to_numpy()[row] + LENGTH).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes.between(hashes.prefixes(data), at, at + LENGTH) ^ rows.gram.to_numpy().view(np.uint64)[row]) + apart, row, start
 
 
 def _edge_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Surroundings ``(gram, around, left, context)`` -> for each, the repeated ranges relative to the anchor."""
     hashes, family, seen = ByteHash(), SuffixFamily(), []
     for batch in batches:
-        suffixes = []
-        for gram, around, left, context in zip(batch.gram, batch.around, batch.left, batch.context):
-            data = np.frombuffer(context, np.uint8)
-            start = np.arange(len(data) - LENGTH + 1)
-            lead = np.lib.stride_tricks.sliding_window_view(data, 8)[start].copy().view(">u8")[:, 0]
-            owner = np.uint64(len(seen) << 10) + start.astype(np.uint64)
-            # The anchor and the distance to it are part of the hash: one place in a text, seen from two
-            # anchors, is no repetition.
-            long = hashes.between(hashes.prefixes(data), start, start + LENGTH) ^ np.int64(gram).view(np.uint64)
-            long += (start - left + LENGTH).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            suffixes.append(np.stack([lead.astype(np.uint64), long, owner]))
-            seen.append((gram, around, left))
-        if suffixes:
-            family.add(np.concatenate(suffixes, axis=1))
-    owners = np.unique(np.concatenate(family.repeated)).astype(np.int64) if family.repeated else np.zeros(0, np.int64)
-    if len(owners):
-        fresh = np.r_[True, np.diff(owners) != 1]
-        first, last = owners[fresh], owners[np.r_[fresh[1:], True]]
-        rows = [(*seen[a >> 10][:2], (a & 1023) - seen[a >> 10][2], (b & 1023) - seen[a >> 10][2] + LENGTH)
-                for a, b in zip(first.tolist(), last.tolist())]
-        yield pd.DataFrame(rows, columns=["gram", "around", "low", "high"])
+        found = []
+        for i in range(0, len(batch), 1000):  # as much text as the hash's tables reach
+            prefixes, row, start = _long_prefixes(hashes, batch.iloc[i:i + 1000])
+            found.append((prefixes, (sum(map(len, seen)) + i + row << 10) + start))
+        if found:
+            family.add(*map(np.concatenate, zip(*found)))
+            seen.append(batch[["gram", "around", "left"]])
+    if seen:
+        owners, anchors_seen = np.unique(np.concatenate(family.repeated)), pd.concat(seen, ignore_index=True)
+        gap = np.diff(owners) != 1
+        edge = np.ones(min(1, len(owners)), bool)
+        first, last = owners[np.r_[edge, gap]], owners[np.r_[gap, edge]]
+        own = anchors_seen.iloc[first >> 10]
+        yield pd.DataFrame({"gram": own.gram.to_numpy(), "around": own.around.to_numpy(),
+                            "low": (first & 1023) - own.left.to_numpy(), "high": (last & 1023) - own.left.to_numpy() + LENGTH})
 
 
 def _surroundings(texts: pd.Series, wanted: pd.Series) -> pd.Series:
