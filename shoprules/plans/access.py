@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from ..operators.access import (DOCUMENTED, Principal, access_audit, acting_roles, insert_allowed, is_admin,
                                 owns, policy_filter, resolve, visible)
 from ..sources.tables import read_db, read_named, read_orders, read_payments
-from .params import first_account_sql, first_account_with_role
+from .params import NotGiven, account_or_first, first_account_sql
 
 ORDERS_SQL = "(SELECT DISTINCT * FROM store_orders)"
 
 
 def _principal(spark, tables_dir, user_id, default_role) -> Principal:
     users = read_named(spark, tables_dir, "app_users")
-    if user_id is None:
-        user_id = first_account_with_role(users, default_role)
-    return resolve(users, user_id)
+    return resolve(users, account_or_first(users, user_id, default_role))
 
 
 def _keys(frames: list[tuple[str, DataFrame, str]]) -> DataFrame:
@@ -27,7 +25,7 @@ def _keys(frames: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def owned_rows(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+def owned_rows(spark: SparkSession, tables_dir: str, user_id: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """Customers and orders an account owns (owner rule only; default: first 'user' account)."""
     p = _principal(spark, tables_dir, user_id, "user")
     mine = F.col("user_id") == F.lit(p.user_id) if p.role is not None else F.lit(False)
@@ -48,7 +46,8 @@ SELECT 'orders', order_id FROM {ORDERS_SQL} o, u WHERE {condition}
 RLS_SELECT_OWN_SQL = _owned_sql("user", "u.role IS NOT NULL AND user_id = u.uid")
 
 
-def admin_or_owned_rows(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+def admin_or_owned_rows(spark: SparkSession, tables_dir: str,
+                        user_id: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """Customers and orders visible under the scripted admin-or-owner policies (default: first admin)."""
     p = _principal(spark, tables_dir, user_id, "admin")
     return _keys([("customers", visible(read_named(spark, tables_dir, "customers"), "customers", p), "customer_id"),
@@ -58,7 +57,8 @@ def admin_or_owned_rows(spark: SparkSession, tables_dir: str, user_id: str | Non
 RLS_SELECT_ADMIN_SQL = _owned_sql("admin", "(u.role = 'admin' OR (u.role IS NOT NULL AND user_id = u.uid))")
 
 
-def documented_visible_rows(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+def documented_visible_rows(spark: SparkSession, tables_dir: str,
+                            user_id: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """Rows readable under the documented role matrix (default: first readonly account)."""
     p = _principal(spark, tables_dir, user_id, "readonly")
     return _keys([
@@ -81,7 +81,8 @@ SELECT 'products', product_id FROM products, u WHERE u.role IN ('admin', 'readon
 """
 
 
-def visible_row_counts(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+def visible_row_counts(spark: SparkSession, tables_dir: str,
+                       user_id: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """Rows of each table an account can read under the scripted policies (default: first 'user').
 
     Products are protected without a policy, so they show 0 for everyone.

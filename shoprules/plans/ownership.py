@@ -10,7 +10,7 @@ from ..operators.identity import default_owner, link_customers, link_new_custome
 from ..operators.pricing import backfill_totals, price_orders
 from ..sources.tables import fresh_output_dir, read_named, read_orders, write_table
 from ..specs import CUSTOMERS, ORDERS
-from .params import first_account_sql, first_account_with_role
+from .params import NotGiven, account_or_first, first_account_sql
 
 ORDERS_SQL = "(SELECT DISTINCT * FROM store_orders)"
 # Accounts reduced to one per normalised email (spaces trimmed, lower-cased), smallest id winning.
@@ -41,10 +41,9 @@ FROM {ORDERS_SQL} o LEFT JOIN products p ON o.product_id = p.product_id
 """
 
 
-def default_order_owners(spark: SparkSession, tables_dir: str, acting_user: str | None = None) -> DataFrame:
+def default_order_owners(spark: SparkSession, tables_dir: str, acting_user: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """Orders without an owner take the acting account (default: first 'user' account)."""
-    if acting_user is None:
-        acting_user = first_account_with_role(read_named(spark, tables_dir, "app_users"), "user")
+    acting_user = account_or_first(read_named(spark, tables_dir, "app_users"), acting_user, "user")
     return default_owner(read_orders(spark, tables_dir), acting_user).select("order_id", "user_id")
 
 

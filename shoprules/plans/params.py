@@ -24,6 +24,15 @@ def first_account_with_role(users: DataFrame, role: str) -> str | None:
     return row[0]["id"] if row else None
 
 
+class NotGiven:
+    """Marks an account argument that was left out; ``None`` means that nobody is signed in."""
+
+
+def account_or_first(users: DataFrame, user_id: str | None | type[NotGiven], role: str) -> str | None:
+    """The given account, or the first one holding ``role`` when none was given."""
+    return first_account_with_role(users, role) if user_id is NotGiven else user_id
+
+
 def first_account_sql(role: str) -> str:
     return f"(SELECT min(id) FROM app_users WHERE role = '{role}')"
 

@@ -15,7 +15,7 @@ from ..operators.identity import owned_by
 from ..operators.pricing import backfill_totals
 from ..sources.tables import fresh_output_dir, read_named, read_orders, write_table
 from ..specs import ORDERS
-from .params import first_account_sql, first_account_with_role
+from .params import NotGiven, account_or_first, first_account_sql
 
 ORDERS_SQL = "(SELECT DISTINCT * FROM store_orders)"
 
@@ -170,15 +170,14 @@ JOIN products p ON o.product_id = p.product_id
 """
 
 
-def user_order_summary(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+def user_order_summary(spark: SparkSession, tables_dir: str, user_id: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """The order summary rows an account may read under the scripted policies.
 
     Only the orders are filtered; customer and product lookups are not.
     Without ``user_id`` the first account with role 'user' is used.
     """
     users = read_named(spark, tables_dir, "app_users")
-    user_id = user_id if user_id is not None else first_account_with_role(users, "user")
-    principal = resolve(users, user_id)
+    principal = resolve(users, account_or_first(users, user_id, "user"))
     orders = read_orders(spark, tables_dir, where=policy_filter(principal, "orders", "select", SCRIPTED))
     return reports.order_summary(orders, read_named(spark, tables_dir, "customers"),
                                  read_named(spark, tables_dir, "products"))
@@ -195,11 +194,10 @@ WHERE (SELECT role FROM r) = 'admin' OR o.user_id = (SELECT uid FROM u)
 """
 
 
-def orders_with_owner(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+def orders_with_owner(spark: SparkSession, tables_dir: str, user_id: str | None | type[NotGiven] = NotGiven) -> DataFrame:
     """All columns of the orders owned by one account (default: first 'user' account)."""
     users = read_named(spark, tables_dir, "app_users")
-    user_id = user_id if user_id is not None else first_account_with_role(users, "user")
-    return read_orders(spark, tables_dir, where=owned_by(user_id))
+    return read_orders(spark, tables_dir, where=owned_by(account_or_first(users, user_id, "user")))
 
 
 ORDERS_OF_USER_SQL = f"""

@@ -120,7 +120,17 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "error")
     spark = df.sparkSession
     if WRITE_MODES[mode] == "errorifexists" and path_exists(spark, path):
         raise TargetExists(path)
-    out.write.mode(WRITE_MODES[mode]).parquet(path)
+    if WRITE_MODES[mode] != "overwrite":
+        out.write.mode(WRITE_MODES[mode]).parquet(path)
+        return
+    # Spark deletes the old table before it writes.  All work is therefore done beforehand, into a folder beside
+    # the target; what is left to do after the deletion is a plain copy.
+    made, fs = _fs_path(spark, f"{path.rstrip('/')}.new-{uuid.uuid4().hex}")
+    try:
+        out.write.parquet(made.toString())
+        spark.read.schema(out.schema).parquet(made.toString()).write.mode("overwrite").parquet(path)
+    finally:
+        fs.delete(made, True)
 
 
 def reduce_copies(df: DataFrame, key: str | None = None) -> DataFrame:

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import line_total
 from ..operators.identity import link_new_customers
-from ..operators.lifecycle import PLACEMENT_COLUMNS, place_orders
-from ..operators.stock import admit_orders
+from ..operators.lifecycle import place_orders
+from ..operators.stock import ADMISSION_SCHEMA, admit_orders
 from ..sources.tables import fresh_output_dir, is_file, path_exists
 from ..specs import SPECS, TableSpec
 
+PLACEMENT_SCHEMA = ("request_id long, order_id long, accepted boolean, reason string, user_id string, "
+                    "total_amount decimal(12,2), stock_after int")
+
 
 def feed_stream(spark: SparkSession, feed: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over a folder of feed files, or over a single feed file."""
@@ -117,12 +120,18 @@ def stream_restore_stock_on_cancel(spark: SparkSession, feed: str, orders: DataF
 # Stock carried across micro-batches in versioned state tables
 # ---------------------------------------------------------------------------
 
+class OutOfOrder(ValueError):
+    """A batch holds requests that should have been decided before earlier batches."""
+
+
 class StockBatches:
     """Base of ``foreachBatch`` handlers that carry remaining stock between batches.
 
     State lives in small tables versioned by batch id under the job's folder:
-    the remaining stock of every product touched so far, and the number of
-    feed rows seen so far.  A batch reads the newest versions before its own
+    the remaining stock of every product asked for so far (NULL if untracked),
+    and a record of each finished batch with the number of feed rows seen and
+    the highest request id.  A batch that reaches back below that id is refused
+    before anything is written.  A batch reads the newest versions before its own
     id and writes its outputs and its versions with overwrite, so a batch
     replayed after a failure writes the same files again; outputs are
     exactly-once once the batch is committed.  Within a batch the work is an
@@ -135,50 +144,58 @@ class StockBatches:
     def _version(self, kind: str, batch_id: int) -> str:
         return f"{self.work}/state/{kind}/batch={batch_id:012d}"
 
-    def _previous_batch(self, batch_id: int) -> int | None:
-        for b in range(batch_id - 1, -1, -1):
-            if path_exists(self.spark, f"{self._version('seen', b)}/_SUCCESS"):
-                return b
-        return None
+    def _last_finished(self, batch_id: int):
+        """The record of the newest batch finished before this one, or None."""
+        records = f"{self.work}/state/finished"
+        if not path_exists(self.spark, records):
+            return None
+        return (self.spark.read.schema("finished long, seen long, highest long").parquet(f"{records}/*")
+                .filter(F.col("finished") < batch_id).orderBy(F.desc("finished")).first())
 
-    def carried_state(self, batch_id: int):
+    def carried_state(self, batch: DataFrame, batch_id: int):
         """(rows seen before, remaining stock table or None, products with current stock)."""
         spark = self.spark
-        prev = self._previous_batch(batch_id)
-        if prev is None:
+        last = self._last_finished(batch_id)
+        if last is None:
             return 0, None, self.products
-        seen = int(spark.read.parquet(self._version("seen", prev)).first()["seen"])
-        carried = spark.read.parquet(self._version("stock", prev))
-        stock = (self.products.join(carried.withColumnRenamed("remaining", "_rem"), "product_id", "left")
-                 .withColumn("stock_quantity",
-                             F.when(F.col("_rem").isNotNull(), F.col("_rem").cast("int"))
+        lowest = batch.agg(F.min("request_id")).first()[0]
+        if lowest is not None and last["highest"] is not None and lowest <= last["highest"]:
+            raise OutOfOrder(f"request {lowest} arrived after request {last['highest']} was decided")
+        carried = spark.read.parquet(self._version("stock", last["finished"]))
+        stock = (self.products.join(carried.withColumn("_seen", F.lit(True)), "product_id", "left")
+                 .withColumn("stock_quantity", F.when(F.col("_seen"), F.col("remaining").cast("int"))
                              .otherwise(F.col("stock_quantity")))
-                 .drop("_rem"))
-        return seen, carried, stock
-
-    def save_state(self, batch_id: int, stock: DataFrame, carried, taken: DataFrame, seen: int) -> None:
-        """Write the remaining stock after ``taken`` (product_id, _taken) and the rows seen."""
-        touched = (stock.join(taken, "product_id")
-                   .select("product_id", (F.col("stock_quantity") - F.col("_taken")).cast("long").alias("remaining")))
+                 .drop("_seen", "remaining"))
+        return last["seen"], carried, stock
+
+    def save_state(self, batch_id: int, stock: DataFrame, carried, requests: DataFrame, taken: DataFrame,
+                   seen: int) -> None:
+        """Write the stock left of every product asked for, less ``taken`` (product_id, _taken); then the record."""
+        touched = (stock.join(requests.select("product_id").distinct(), "product_id").join(taken, "product_id", "left")
+                   .select("product_id", (F.col("stock_quantity") - F.coalesce("_taken", F.lit(0))).cast("long")
+                           .alias("remaining")))
         if carried is not None:
             touched = touched.unionByName(carried.join(touched.select("product_id"), "product_id", "left_anti"))
         touched.write.mode("overwrite").parquet(self._version("stock", batch_id))
-        self.spark.createDataFrame([(seen,)], "seen long").write.mode("overwrite").parquet(
-            self._version("seen", batch_id))
+        n, highest = requests.agg(F.count("*"), F.max("request_id")).first()
+        if highest is None and carried is not None:
+            highest = self._last_finished(batch_id)["highest"]
+        self.spark.createDataFrame([(batch_id, seen + n, highest)], "finished long, seen long, highest long").coalesce(
+            1).write.mode("overwrite").parquet(self._version("finished", batch_id))
 
 
 class AdmissionBatches(StockBatches):
     """``foreachBatch`` handler admitting each micro-batch against the carried stock."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen, carried, stock = self.carried_state(batch_id)
+        seen, carried, stock = self.carried_state(batch, batch_id)
         requests = batch.select("request_id", "product_id", "quantity")
         out_path = f"{self.work}/output/batch={batch_id:012d}"
         admit_orders(requests, stock).write.mode("overwrite").parquet(out_path)
         decided = self.spark.read.parquet(out_path)
         taken = (decided.filter("accepted").join(requests.select("request_id", "quantity"), "request_id")
                  .groupBy("product_id").agg(F.sum("quantity").alias("_taken")))
-        self.save_state(batch_id, stock, carried, taken, seen + requests.count())
+        self.save_state(batch_id, stock, carried, requests, taken, seen)
 
 
 def run_batches(stream: DataFrame, handler, base: str) -> None:
@@ -189,6 +206,14 @@ def run_batches(stream: DataFrame, handler, base: str) -> None:
         raise query.exception()
 
 
+def decisions(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """Everything decided so far; empty while the feed holds no file."""
+    output = f"{base}/output"
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{output}/*")
+
+
 def stream_admit_orders(spark: SparkSession, feed: str, products: DataFrame, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Accept or refuse arriving orders against stock carried across micro-batches.
@@ -200,7 +225,7 @@ def stream_admit_orders(spark: SparkSession, feed: str, products: DataFrame, wor
     base = work or fresh_output_dir(spark, "stream_admit_orders")
     stream = feed_stream(spark, feed, SPECS["order_requests"], max_files_per_trigger)
     run_batches(stream, AdmissionBatches(spark, base, products), base)
-    return spark.read.parquet(f"{base}/output").select("request_id", "product_id", "accepted", "stock_after")
+    return decisions(spark, base, ADMISSION_SCHEMA)
 
 
 class PlacementBatches(StockBatches):
@@ -217,7 +242,7 @@ class PlacementBatches(StockBatches):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        seen, carried, stock = self.carried_state(batch_id)
+        seen, carried, stock = self.carried_state(batch, batch_id)
         requests = batch.select(*SPECS["order_requests"].columns)
         out_path = f"{self.work}/output/batch={batch_id:012d}"
         place_orders(requests, self.users, self.customers, stock, self.after + seen).write.mode(
@@ -230,7 +255,7 @@ class PlacementBatches(StockBatches):
                         F.lit("pending").alias("status")).write.mode("overwrite").parquet(
             f"{self.work}/orders/batch={batch_id:012d}")
         taken = accepted.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-        self.save_state(batch_id, stock, carried, taken, seen + requests.count())
+        self.save_state(batch_id, stock, carried, requests, taken, seen)
 
 
 def stream_place_orders(spark: SparkSession, feed: str, users: DataFrame, customers: DataFrame,
@@ -244,5 +269,5 @@ def stream_place_orders(spark: SparkSession, feed: str, users: DataFrame, custom
     base = work or fresh_output_dir(spark, "stream_place_orders")
     stream = feed_stream(spark, feed, SPECS["order_requests"], max_files_per_trigger)
     run_batches(stream, PlacementBatches(spark, base, users, customers, products, after, as_of), base)
-    return spark.read.parquet(f"{base}/output").select(*PLACEMENT_COLUMNS)
+    return decisions(spark, base, PLACEMENT_SCHEMA)
 

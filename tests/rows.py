@@ -1,8 +1,8 @@
 """Small hand-built shop tables for the tests.
 
-Names, emails and account ids here are made up for the tests.  The numbers
-follow the five-order sample shop: five customers, five products, five
-orders with totals still missing.
+Everything here is made up for the tests, which need orders without totals, two
+orders that will tie, a product without category, one with untracked stock, one
+sold out, and a customer without orders.
 """
 
 from __future__ import annotations
@@ -33,18 +33,19 @@ def sample_shop(spark):
         (5, None, "Customer Five", "five@example.test", "0500", "Eastfield", T0),
     ])
     products = frame(spark, PRODUCTS, [
-        (1, "Product A", "Electronics", Decimal("1200.00"), 50, T0),
-        (2, "Product B", "Accessories", Decimal("2500.00"), 30, T0),
-        (3, "Product C", "Storage", Decimal("1500.00"), 40, T0),
-        (4, "Product D", "Electronics", Decimal("4500.00"), 20, T0),
-        (5, "Product E", "Accessories", Decimal("3000.00"), 25, T0),
+        (1, "Kettle", "kitchen", Decimal("40.00"), 12, T0),
+        (2, "Desk lamp", None, Decimal("25.50"), None, T0),
+        (3, "Rug", "home", Decimal("120.00"), 3, T0),
+        (4, "Mug", "kitchen", Decimal("8.00"), 200, T0),
+        (5, "Poster", "home", Decimal("15.00"), 0, T0),
     ])
     orders = frame(spark, ORDERS, [
-        (1, 1, 2, None, 1, None, T0, "pending"),
-        (2, 2, 1, None, 2, None, T0, "pending"),
-        (3, 3, 4, None, 1, None, T0, "pending"),
-        (4, 4, 5, None, 1, None, T0, "pending"),
-        (5, 5, 3, None, 3, None, T0, "pending"),
+        (1, 1, 1, None, 3, None, T0, "pending"),  # 120.00, as order 3
+        (2, 1, 2, None, 2, None, T0, "pending"),  # 51.00
+        (3, 2, 3, None, 1, None, T0, "pending"),  # 120.00
+        (4, 3, 4, None, 10, None, T0, "pending"),  # 80.00
+        (5, 5, 4, None, 1, None, T0, "pending"),  # 8.00
+        (6, 2, 5, None, 4, None, T0, "pending"),  # 60.00
     ])
     users = frame(spark, APP_USERS, [
         (uid(1), "one@example.test", "user", T0),

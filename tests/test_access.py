@@ -7,6 +7,8 @@ from rows import T0, frame, sample_shop, uid
 
 from shoprules.operators.access import (DOCUMENTED, SCRIPTED, PolicyViolation, Principal, access_audit,
                                         insert_allowed, resolve, scope, visible)
+from shoprules.plans import access, ownership, reporting
+from shoprules.sources.tables import read_orders
 from shoprules.specs import ORDER_REQUESTS, ORDERS
 
 
@@ -81,3 +83,14 @@ def test_insert_check_reports_or_raises(spark):
     with pytest.raises(PolicyViolation):
         insert_allowed(requests, users, on_error="raise")
     assert insert_allowed(requests.filter("request_id IN (1, 3)"), users, on_error="raise").count() == 2
+
+
+def test_without_a_user_nothing_protected_is_read(spark, small_dir):
+    """``None`` is nobody, not a request to pick an account."""
+    for job in (access.owned_rows, access.admin_or_owned_rows, access.documented_visible_rows,
+                reporting.user_order_summary, reporting.orders_with_owner):
+        assert job(spark, small_dir, None).count() == 0
+    counts = {r["table_name"]: r["visible_rows"] for r in access.visible_row_counts(spark, small_dir, None).collect()}
+    assert counts["customers"] == counts["orders"] == counts["products"] == 0
+    owners = ownership.default_order_owners(spark, small_dir, None)
+    assert owners.filter("user_id IS NULL").count() == read_orders(spark, small_dir).filter("user_id IS NULL").count() > 0

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from rows import sample_shop
 
 from shoprules.sources.tables import SchemaMismatch, TargetExists, load_tables, read_table, write_table
@@ -60,3 +61,14 @@ def test_loading_refuses_existing_targets_unless_overwriting(spark, small_dir):
     again = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in
              load_tables(spark, small_dir, target, names, overwrite=True).collect()}
     assert again == first
+
+
+def test_failed_overwrite_keeps_the_old_table(spark):
+    products, folder = sample_shop(spark)["products"], _folder()
+    path = os.path.join(folder, "products.parquet")
+    write_table(products, path, PRODUCTS)
+    broken = products.withColumn("product_name", F.when(F.col("product_id") == 3, F.raise_error(F.lit("no"))).otherwise("x"))
+    with pytest.raises(Exception):
+        write_table(broken, path, PRODUCTS, "overwrite")
+    assert read_table(spark, path, PRODUCTS).count() == 5
+    assert os.listdir(folder) == ["products.parquet"]
