@@ -164,15 +164,14 @@ def _edge_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Surroundings ``(gram, around, left, context)`` -> for each, the repeated ranges relative to the anchor."""
     hashes, family, seen = ByteHash(), SuffixFamily(), []
     for batch in batches:
-        found = []
+        before = sum(map(len, seen))
         for i in range(0, len(batch), 1000):  # as much text as the hash's tables reach
             prefixes, row, start = _long_prefixes(hashes, batch.iloc[i:i + 1000])
-            found.append((prefixes, (sum(map(len, seen)) + i + row << 10) + start))
-        if found:
-            family.add(*map(np.concatenate, zip(*found)))
-            seen.append(batch[["gram", "around", "left"]])
+            family.add(prefixes, (before + i + row << 10) + start)
+        seen.append(batch[["gram", "around", "left"]])
     if seen:
-        owners, anchors_seen = np.unique(np.concatenate(family.repeated)), pd.concat(seen, ignore_index=True)
+        owners = np.unique(np.concatenate([np.zeros(0, np.int64), *family.repeated]))
+        anchors_seen = pd.concat(seen, ignore_index=True)
         gap = np.diff(owners) != 1
         edge = np.ones(min(1, len(owners)), bool)
         first, last = owners[np.r_[edge, gap]], owners[np.r_[gap, edge]]
@@ -209,7 +208,7 @@ def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``(doc_key, text)`` -> ``(doc_key, ranges)`` with the byte ranges that repeat, possibly overlapping."""
     found = stored(texts.mapInPandas(_anchor_rows, "doc_key long, place int, gram long, around long"), "anchors")
-    per_gram = (found.repartition("gram").groupBy("gram", "around")
+    per_gram = (found.groupBy("gram", "around")
                 .agg(F.count("*").alias("n"), F.min("doc_key").alias("doc_key"), F.min_by("place", "doc_key").alias("place"))
                 .selectExpr("*", "count(*) OVER (PARTITION BY gram) AS kinds", "min(n) OVER (PARTITION BY gram) AS fewest"))
     kinds = stored(per_gram.filter("n > 1 OR kinds > 1"), "anchor-kinds")
