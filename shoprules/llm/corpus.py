@@ -28,3 +28,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def sample_by_hash(rows: DataFrame, key: str, about: int) -> DataFrame:
+    """About ``about`` rows, or all if there are fewer: those whose ``key`` hashes lowest, the same in every run.
+
+    Rows are chosen where they stand, so no task sees more than its share of them.
+    """
+    share = about / max(about, rows.count())
+    return rows.filter(F.xxhash64(key) <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
-from .corpus import read_corpus
+from .corpus import read_corpus, sample_by_hash
 
 LABELLED = 6000
 UNLABELLED = 6000
@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
 
     def sample(ids: DataFrame, limit: int) -> pd.DataFrame:
-        some = ids.orderBy(order, "doc_id").limit(limit)
+        some = sample_by_hash(ids, "doc_id", 2 * limit).orderBy(order, "doc_id").limit(limit)
         view = F.pandas_udf(lambda t: pd.Series([text_view(x) for x in t], dtype=object), "array<float>")
         return (docs.select(*columns).join(F.broadcast(some), "doc_id").select("doc_id", *some.columns[1:], "lang", "source",
                                                                   "n_chars", view("text").alias("words")).toPandas())
