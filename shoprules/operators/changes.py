@@ -17,7 +17,7 @@ from ..functions.columns import derived_uuid
 from ..specs import NEW_UUID, NOW, SERIAL, SPECS, TableSpec
 from ..sources.tables import ensure_checkpoint_dir
 from .constraints import row_local_violations
-from .sequence import Chunks, rank_in_order
+from .sequence import rank_in_order
 
 
 class BatchRejected(ValueError):
@@ -54,20 +54,20 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, as_of) -> DataFrame:
 
 
 def assign_serial(rows: DataFrame, key: str, after: int, order_by: str,
-                  chunk_width: Chunks | int | None = None, only_missing: bool = False) -> DataFrame:
+                  pieces: int | None = None, only_missing: bool = False) -> DataFrame:
     """Increasing integer keys in arrival order, continuing after ``after``.
 
     With ``only_missing`` only rows whose key is NULL draw a number (the k-th
     such row gets ``after + k``); otherwise every row does.  The rank is
-    computed with chunked windows, never one global window.
+    computed piece by piece, never in one global window.
     """
     if only_missing:
         missing = rows.filter(F.col(key).isNull())
-        numbered = rank_in_order(missing.select(order_by), order_by, "__rank", chunk_width)
+        numbered = rank_in_order(missing.select(order_by), order_by, "__rank", pieces)
         return (rows.join(numbered, order_by, "left")
                 .withColumn(key, F.coalesce(F.col(key), F.lit(after) + F.col("__rank")))
                 .drop("__rank"))
-    numbered = rank_in_order(rows, order_by, "__rank", chunk_width)
+    numbered = rank_in_order(rows, order_by, "__rank", pieces)
     return numbered.withColumn(key, (F.lit(after) + F.col("__rank")).cast("long")).drop("__rank")
 
 

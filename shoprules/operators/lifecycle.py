@@ -21,15 +21,15 @@ from ..specs import MONEY, STATUSES
 from .access import acting_roles, is_admin, owns
 from ..functions.shipping import ship_with_tasks
 from . import replay
-from .sequence import Chunks, chunk_of, chunks_for, resolve_chunks, rank_in_order
+from .sequence import in_pieces, rank_in_order
 from .stock import admit, in_sorted_groups
 
-UPDATES_PER_CHUNK = 1 << 16  # average updates per chunk when an order's change feed is split
+UPDATES_PER_PIECE = 1 << 16  # about so many updates are replayed or summarised at a time
 PLACEMENT_COLUMNS = ["request_id", "order_id", "accepted", "reason", "user_id", "total_amount", "stock_after"]
 
 
 def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, products: DataFrame,
-                 after: int, chunk_width: Chunks | int | None = None) -> DataFrame:
+                 after: int, pieces: int | None = None) -> DataFrame:
     """Every request through the insert path; one row per request with its outcome.
 
     ``reason`` is the first failing rule: 'policy' (actor neither admin nor
@@ -38,8 +38,7 @@ def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, pr
     ``order_id`` is ``after`` plus the request's rank; ``stock_after`` is the
     product's stock after the request (NULL if untracked or unknown).
     """
-    chunk_width = resolve_chunks(requests, "request_id", chunk_width)
-    r = rank_in_order(requests, "request_id", "_rank", chunk_width)
+    r = rank_in_order(requests, "request_id", "_rank", pieces)
     r = acting_roles(r, users)
     r = r.join(customers.select("customer_id", F.lit(True).alias("_customer")).distinct(), "customer_id", "left")
     r = r.join(products.select("product_id", "price", F.col("stock_quantity").alias("stock"),
@@ -66,7 +65,7 @@ def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, pr
     known = (judged.filter("_known_product")
              .withColumn("_takes_part", F.col("_early_reason").isNull())
              .select("request_id", "product_id", "quantity", "stock", "_takes_part"))
-    admitted = admit(known, chunk_width, "_takes_part").select(
+    admitted = admit(known, pieces, "_takes_part").select(
         "request_id", F.col("accepted").alias("_admitted"), F.col("stock_after"))
     out = judged.join(admitted, "request_id", "left")
     reason = F.coalesce(F.col("_early_reason"), F.when(~F.col("_admitted"), F.lit("stock")))
@@ -79,9 +78,9 @@ UPDATE_OUTCOMES_SCHEMA = ("update_id long, order_id long, outcome string, status
 
 
 def _replay_updates(batches):
-    """Apply each chunk of an order's updates in update_id order from the chunk's starting row.
+    """Apply each piece of an order's updates in update_id order from the piece's starting row.
 
-    Rows arrive sorted by order, chunk and update; one chunk's state is
+    Rows arrive sorted by order, piece and update; one piece's state is
     carried at a time, across batch boundaries.
     """
     valid = set(STATUSES)
@@ -89,12 +88,12 @@ def _replay_updates(batches):
     found = owner = qty = status = None
     for pdf in batches:
         rows = []
-        cols = [pdf[c].tolist() for c in ("update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity",
+        cols = [pdf[c].tolist() for c in ("update_id", "order_id", "piece", "acting_user_id", "_admin", "quantity",
                                            "status", "user_id", "_owner", "_quantity", "_status", "_found")]
-        for (update_id, order_id, chunk, actor, admin, u_qty, u_status, u_owner,
+        for (update_id, order_id, piece, actor, admin, u_qty, u_status, u_owner,
              s_owner, s_qty, s_status, s_found) in zip(*cols):
-            if (order_id, chunk) != current:
-                current = (order_id, chunk)
+            if (order_id, piece) != current:
+                current = (order_id, piece)
                 found, owner, qty, status = bool(s_found), _value(s_owner), _value(s_qty), _value(s_status)
             actor, u_qty, u_status, u_owner = _value(actor), _value(u_qty), _value(u_status), _value(u_owner)
             if not found:
@@ -131,7 +130,7 @@ def _value(v):
 
 
 def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
-                  chunk_width: Chunks | int | None = None) -> DataFrame:
+                  pieces: int | None = None) -> DataFrame:
     """Replay an order change feed; one row per update with its outcome and the order after it.
 
     Outcomes: 'no_order', 'skipped' (actor neither admin nor current owner),
@@ -139,42 +138,38 @@ def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
     quantity returned to stock when an update moves the order into
     'cancelled'.
 
-    Updates depend on earlier updates of the same order.  Orders whose
-    updates fall in one chunk of update ids (sized from the data, about
-    ``UPDATES_PER_CHUNK`` updates each) replay from their stored row.  For an order spread over several chunks, every chunk is
-    summarised in parallel, the summaries are folded per order to give each
-    chunk its starting row, and the chunks then replay in parallel (see
-    ``replay``), so no order's updates are gathered in one task.
+    Updates depend on earlier updates of the same order.  They are sorted into
+    even pieces by order and arrival (see ``sequence.in_pieces``).  Orders whose
+    updates lie in one piece replay from their stored row.  For an order that
+    spans pieces, every piece is summarised in parallel, the summaries are folded
+    to give each piece its starting row, and the pieces then replay in parallel
+    (see ``replay``), so no order's updates are gathered in one task.
     """
-    chunks = (chunks_for(updates, "update_id", UPDATES_PER_CHUNK) if chunk_width is None
-              else resolve_chunks(updates, "update_id", chunk_width))
+    if pieces is None:
+        pieces = 1 + updates.count() // UPDATES_PER_PIECE
     u = acting_roles(updates, users).withColumn("_admin", is_admin())
     stored = orders.select("order_id", F.col("user_id").alias("_owner"), F.col("quantity").alias("_quantity"),
                            F.col("status").alias("_status"), F.lit(True).alias("_found"))
-    u = (u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False)))
-         .withColumn("chunk", chunk_of("update_id", chunks)))
-    columns = ["update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity", "status", "user_id",
+    u = in_pieces(u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False))),
+                  ["order_id"], "update_id", pieces)
+    columns = ["update_id", "order_id", "piece", "acting_user_id", "_admin", "quantity", "status", "user_id",
                "_owner", "_quantity", "_status", "_found"]
-    if chunks.single:
-        # The whole feed is one chunk: every order replays from its stored row.
-        return in_sorted_groups(u.select(*columns), ["order_id", "chunk"], "update_id", _replay_updates,
-                                UPDATE_OUTCOMES_SCHEMA)
-    spans = (u.groupBy("order_id").agg((F.min("chunk") < F.max("chunk")).alias("_spread")))
+    spans = (u.groupBy("order_id").agg((F.min("piece") < F.max("piece")).alias("_spread")))
     u = u.join(spans, "order_id").withColumn("_fold", F.col("_spread") & F.col("_found"))
     direct = u.filter(~F.col("_fold")).select(*columns)
     spread = u.filter("_fold")
     summarised = in_sorted_groups(
-        spread.select("order_id", "chunk", "update_id", "acting_user_id", "_admin", "quantity", "status", "user_id"),
-        ["order_id", "chunk"], "update_id", replay.summaries, "order_id long, chunk long, summary string")
+        spread.select("order_id", "piece", "update_id", "acting_user_id", "_admin", "quantity", "status", "user_id"),
+        ["order_id", "piece"], "update_id", replay.summaries, "order_id long, piece int, summary string")
     starts = in_sorted_groups(
-        summarised.join(stored.drop("_found"), "order_id"), ["order_id"], "chunk", replay.chunk_starts,
-        "order_id long, chunk long, start_owner string, start_quantity int, start_status string")
+        summarised.join(stored.drop("_found"), "order_id"), ["order_id"], "piece", replay.piece_starts,
+        "order_id long, piece int, start_owner string, start_quantity int, start_status string")
     folded = (spread.drop("_owner", "_quantity", "_status")
-              .join(starts, ["order_id", "chunk"])
-              .select("update_id", "order_id", "chunk", "acting_user_id", "_admin", "quantity", "status", "user_id",
+              .join(starts, ["order_id", "piece"])
+              .select("update_id", "order_id", "piece", "acting_user_id", "_admin", "quantity", "status", "user_id",
                       F.col("start_owner").alias("_owner"), F.col("start_quantity").alias("_quantity"),
                       F.col("start_status").alias("_status"), "_found"))
-    return in_sorted_groups(direct.unionByName(folded), ["order_id", "chunk"], "update_id", _replay_updates,
+    return in_sorted_groups(direct.unionByName(folded), ["order_id", "piece"], "update_id", _replay_updates,
                             UPDATE_OUTCOMES_SCHEMA)
 
 

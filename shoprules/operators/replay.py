@@ -1,10 +1,10 @@
-"""Order change replay split into chunks, for orders with very many changes.
+"""Order change replay split into pieces, for orders with very many changes.
 
 An update's outcome depends on the order as earlier updates left it: its
 owner, its quantity and its status.  Replaying one order's updates in a
 single pass keeps memory constant but puts all of that order's updates in
-one task.  Here each order's updates are cut into chunks by update id and
-each chunk is summarised in parallel as a function from the chunk's
+one task.  Here each order's updates are cut into pieces by arrival and
+each piece is summarised in parallel as a function from the piece's
 starting row to its ending row:
 
 * The starting row is unknown while summarising, so it is carried
@@ -17,8 +17,8 @@ starting row to its ending row:
 * The summary lists, for each set of starts, the ending row, with start
   values passed through where they survive.
 
-The summaries of one order are folded in chunk order (a short list), giving
-every chunk its true starting row.  Each chunk then replays its own updates
+The summaries of one order are folded in piece order (a short list), giving
+every piece its true starting row.  Each piece then replays its own updates
 from that row, in parallel.
 """
 
@@ -33,7 +33,7 @@ from ..specs import STATUSES
 
 
 class _Start:
-    """Marks a component still equal to the chunk's starting value."""
+    """Marks a component still equal to the piece's starting value."""
 
     def __repr__(self) -> str:
         return "START"
@@ -169,8 +169,8 @@ def _decode(end, row) -> tuple:
     return tuple(row[i] if is_start else v for i, (is_start, v) in enumerate(end))
 
 
-def summarise_chunk(updates) -> list:
-    """The chunk as a list of ``[starts, end_row]`` covering every possible starting row.
+def summarise_piece(updates) -> list:
+    """The piece as a list of ``[starts, end_row]`` covering every possible starting row.
 
     Rows that have become fully concrete no longer depend on the start, so
     identical ones are carried as one state with a list of start sets.
@@ -191,12 +191,12 @@ def summarise_chunk(updates) -> list:
 
 
 def apply_summary(summary, row):
-    """The row after a chunk, given its row before."""
+    """The row after a piece, given its row before."""
     owner, qty, status = row
     for starts, end in summary:
         if Starts.from_json(starts).holds(owner, qty, status):
             return _decode(end, row)
-    raise AssertionError("chunk summary does not cover its starting row")
+    raise AssertionError("piece summary does not cover its starting row")
 
 
 def _clean(v):
@@ -209,43 +209,42 @@ def _clean(v):
 
 
 def summaries(batches):
-    """One JSON summary per (order, chunk); rows arrive sorted by order, chunk and update."""
+    """One JSON summary per (order, piece); rows arrive sorted by order, piece and update."""
     key, rows = None, []
-    out = []
 
-    def flush():
-        out.append((key[0], key[1], json.dumps(summarise_chunk(rows))))
+    def summary() -> tuple:
+        return (*key, json.dumps(summarise_piece(rows)))
 
     for pdf in batches:
-        cols = [pdf[c].tolist() for c in ("order_id", "chunk", "acting_user_id", "_admin", "quantity", "status",
+        done = []
+        cols = [pdf[c].tolist() for c in ("order_id", "piece", "acting_user_id", "_admin", "quantity", "status",
                                            "user_id")]
-        for order_id, chunk, actor, admin, u_qty, u_status, u_owner in zip(*cols):
-            if (order_id, chunk) != key:
+        for order_id, piece, actor, admin, u_qty, u_status, u_owner in zip(*cols):
+            if (order_id, piece) != key:
                 if key is not None:
-                    flush()
-                key, rows = (order_id, chunk), []
+                    done.append(summary())
+                key, rows = (order_id, piece), []
             u_qty = _clean(u_qty)
             rows.append((_clean(actor), bool(admin), None if u_qty is None else int(u_qty), _clean(u_status),
                          _clean(u_owner)))
+        yield pd.DataFrame(done, columns=["order_id", "piece", "summary"])
     if key is not None:
-        flush()
-    if out:
-        yield pd.DataFrame(out, columns=["order_id", "chunk", "summary"])
+        yield pd.DataFrame([summary()], columns=["order_id", "piece", "summary"])
 
 
-def chunk_starts(batches):
-    """Fold each order's chunk summaries in chunk order into each chunk's starting row."""
+def piece_starts(batches):
+    """Fold each order's piece summaries in piece order into each piece's starting row."""
     order, row = None, None
     for pdf in batches:
         out = []
-        cols = [pdf[c].tolist() for c in ("order_id", "chunk", "summary", "_owner", "_quantity", "_status")]
-        for order_id, chunk, summary, owner, qty, status in zip(*cols):
+        cols = [pdf[c].tolist() for c in ("order_id", "piece", "summary", "_owner", "_quantity", "_status")]
+        for order_id, piece, summary, owner, qty, status in zip(*cols):
             if order_id != order:
                 qty = _clean(qty)
                 order, row = order_id, (_clean(owner), None if qty is None else int(qty), _clean(status))
-            out.append((order_id, chunk, row[0], row[1], row[2]))
+            out.append((order_id, piece, row[0], row[1], row[2]))
             row = apply_summary(json.loads(summary), row)
-        frame = pd.DataFrame(out, columns=["order_id", "chunk", "start_owner", "start_quantity", "start_status"])
+        frame = pd.DataFrame(out, columns=["order_id", "piece", "start_owner", "start_quantity", "start_status"])
         frame["start_quantity"] = frame["start_quantity"].astype("Int32")
         yield frame
 

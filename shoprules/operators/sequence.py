@@ -2,123 +2,75 @@
 
 A window partitioned only by a product (or not partitioned at all) sends every
 row of that product to one task, which fails when one product holds a third
-of all rows.  Here rows are cut into chunks by ranges of the ordering column:
-a window runs inside each ``(group, chunk)``, whose size is bounded by the
-chunk width, and per-chunk sums are turned into offsets by a window over the
-much smaller table of chunk totals.
-
-Chunk ranges are sized from the data (one aggregate of count, minimum and
-maximum) so that a chunk holds about ``ROWS_PER_CHUNK`` rows on average and
-the number of chunks stays near ``rows / ROWS_PER_CHUNK``, however sparse or
-large the ids are.
+of all rows.  Here rows are first sorted into pieces by group and arrival.
+Spark samples the data to cut them, so pieces are of about equal size however
+the ids lie, and only a group that is large itself spans several.  A window
+runs inside each piece.  Groups that span pieces also get the sums of their
+earlier pieces, from a table with at most one row for each piece.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 1 << 20  # average rows per chunk when chunks are sized from the data
-
-
-@dataclass(frozen=True)
-class Chunks:
-    """Chunk ``k`` holds ordering values in ``[origin + k * width, origin + (k + 1) * width)``.
-
-    ``single`` is set when the whole input falls in one chunk; it is then
-    small by construction (at most the rows of one chunk), and the chunk
-    machinery can be skipped.
-    """
-    origin: int
-    width: int
-    single: bool = False
+from ..sources.tables import stored_once
 
+PIECE = "piece"
 
-def chunks_for(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Chunks:
-    """Chunk ranges giving about ``rows_per_chunk`` rows per chunk over ``order_col``."""
-    row = df.agg(F.count(F.col(order_col)).alias("n"), F.min(order_col).alias("lo"),
-                 F.max(order_col).alias("hi")).first()
-    if not row["n"]:
-        return Chunks(0, 1, single=True)
-    pieces = max(1, -(-int(row["n"]) // rows_per_chunk))
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return Chunks(int(row["lo"]), max(1, -(-span // pieces)), single=pieces == 1)
 
+def in_pieces(df: DataFrame, by: list[str], order_col: str, pieces: int | None = None) -> DataFrame:
+    """The rows with the number of their ``piece``: rising with ``by`` and then ``order_col``.
 
-def resolve_chunks(df: DataFrame, order_col: str, chunking: "Chunks | int | None") -> Chunks:
-    """``None`` sizes chunks from the data; an int is a fixed width from 0."""
-    if chunking is None:
-        return chunks_for(df, order_col)
-    if isinstance(chunking, Chunks):
-        return chunking
-    return Chunks(0, int(chunking))
+    Stored, so that every later step sees the same pieces.  Without ``pieces``
+    Spark chooses their number like that of any shuffle.
+    """
+    count = [] if pieces is None else [pieces]
+    dealt = df.repartitionByRange(*count, *by, order_col).withColumn(PIECE, F.spark_partition_id())
+    return stored_once(dealt, "pieces")
 
 
-def chunk_of(order_col: str, chunking: "Chunks | int"):
-    c = chunking if isinstance(chunking, Chunks) else Chunks(0, int(chunking))
-    return F.floor((F.col(order_col) - F.lit(c.origin)) / F.lit(c.width)).cast("long")
+def _with_earlier(dealt: DataFrame, by: list[str], value, combine, out: str) -> DataFrame:
+    """Add ``out``: ``value`` combined over the earlier pieces of the row's group, NULL where there are none."""
+    keys = [*by, PIECE]
+    earlier = Window.partitionBy(*by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.groupBy(*keys).agg(combine(value).alias("__whole"))
+               .select(*[F.col(c).alias(f"__r_{c}") for c in keys], combine("__whole").over(earlier).alias(out))
+               .filter(F.col(out).isNotNull()))
+    return dealt.join(carried, [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in keys], "left").drop(
+        *[f"__r_{c}" for c in keys])
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Null-safe equi-join on same-named key columns."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in keys]
-    joined = left.join(renamed, cond)
-    return joined.drop(*[f"__r_{c}" for c in keys])
+def total_over_pieces(dealt: DataFrame, order_col: str, by: list[str], value: str | None, out: str) -> DataFrame:
+    """``running_total`` of rows that ``in_pieces`` has dealt out by the same columns."""
+    v = F.lit(1).cast("long") if value is None else F.coalesce(F.col(value).cast("long"), F.lit(0))
+    inside = Window.partitionBy(*by, PIECE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_with_earlier(dealt, by, v, F.sum, "__earlier")
+            .withColumn(out, (F.sum(v).over(inside) + F.coalesce("__earlier", F.lit(0))).cast("long")).drop("__earlier"))
 
 
 def running_total(df: DataFrame, order_col: str, by: list[str] | tuple = (),
-                  value: str | None = None, out: str = "running",
-                  chunk_width: "Chunks | int | None" = None) -> DataFrame:
+                  value: str | None = None, out: str = "running", pieces: int | None = None) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` (1 when None) within ``by``.
 
     Rows are taken in ascending ``order_col``, whose values must be unique
-    within a group and integral.  With ``value=None`` the result is the row's
-    rank (1 for the first).
+    within a group.  With ``value=None`` the result is the row's rank (1 for
+    the first).
     """
     by = list(by)
-    chunks = resolve_chunks(df, order_col, chunk_width)
-    v = F.lit(1).cast("long") if value is None else F.coalesce(F.col(value).cast("long"), F.lit(0))
-    if chunks.single:
-        whole = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(v).over(whole).cast("long"))
-    base = df.withColumn("__chunk", chunk_of(order_col, chunks)).withColumn("__v", v)
-    inside = Window.partitionBy(*by, "__chunk").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = base.withColumn("__in_chunk", F.sum("__v").over(inside))
-    totals = base.groupBy(*by, "__chunk").agg(F.sum("__v").alias("__chunk_total"))
-    before = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__chunk",
-                            F.coalesce(F.sum("__chunk_total").over(before), F.lit(0)).alias("__offset"))
-    return (_join_on(ranked, offsets, by + ["__chunk"])
-            .withColumn(out, (F.col("__offset") + F.col("__in_chunk")).cast("long"))
-            .drop("__chunk", "__v", "__in_chunk", "__offset"))
-
-
-def rank_in_order(df: DataFrame, order_col: str, out: str = "rank",
-                  chunk_width: "Chunks | int | None" = None) -> DataFrame:
+    return total_over_pieces(in_pieces(df, by, order_col, pieces), order_col, by, value, out).drop(PIECE)
+
+
+def rank_in_order(df: DataFrame, order_col: str, out: str = "rank", pieces: int | None = None) -> DataFrame:
     """1-based rank of each row in ascending ``order_col`` over the whole table."""
-    return running_total(df, order_col, (), None, out, chunk_width)
+    return running_total(df, order_col, (), None, out, pieces)
 
 
-def latest_before(df: DataFrame, order_col: str, value: str, out: str,
-                  chunk_width: "Chunks | int | None" = None) -> DataFrame:
+def latest_before(df: DataFrame, order_col: str, value: str, out: str, pieces: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows strictly earlier in ``order_col``.
 
-    NULL for the first row and when every earlier value is NULL.  Chunked
-    like ``running_total``: a bounded window inside each chunk, and the
-    maximum of all earlier chunks from a window over the chunk maxima.
+    NULL for the first row and when every earlier value is NULL.
     """
-    chunks = resolve_chunks(df, order_col, chunk_width)
-    base = df.withColumn("__chunk", chunk_of(order_col, chunks))
-    inside = Window.partitionBy("__chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = base.withColumn("__in", F.max(value).over(inside))
-    maxima = base.groupBy("__chunk").agg(F.max(value).alias("__chunk_max"))
-    before = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("__chunk", F.max("__chunk_max").over(before).alias("__carry"))
-    return (within.join(carried, "__chunk")
-            .withColumn(out, F.greatest(F.col("__in"), F.col("__carry")))
-            .drop("__chunk", "__in", "__carry"))
+    inside = Window.partitionBy(PIECE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (_with_earlier(in_pieces(df, [], order_col, pieces), [], F.col(value), F.max, "__earlier")
+            .withColumn(out, F.greatest(F.max(value).over(inside), "__earlier")).drop("__earlier", PIECE))

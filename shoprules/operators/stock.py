@@ -6,20 +6,19 @@ Orders are admitted one at a time per product: a request is accepted when the
 remaining stock is NULL (untracked) or at least its quantity, and then takes
 its quantity; a refused request takes nothing, so a later, smaller request can
 still be accepted.  This is a fold, but it is computed without gathering a
-product's requests into one task:
+product's requests into one task.  Requests are sorted into even pieces by
+product and arrival (see ``sequence.in_pieces``).
 
-1. A chunked running sum of demand (see ``sequence.running_total``) settles the
-   *head* of each product: while cumulative demand stays within stock every
-   request is accepted and ``stock_after = stock - demand``.
+1. A running sum of demand settles the *head* of each product: while cumulative
+   demand stays within stock every request is accepted and
+   ``stock_after = stock - demand``.
 2. From the first request that does not fit (the *tail*) the remaining stock
-   ``R`` is smaller than that request's quantity and never grows again, so the
-   state of the fold is a number in ``0..R``.  Each ``(product, chunk)`` of
-   tail rows is summarised in parallel as its transition table over ``0..R``
-   (``table[r]`` = stock left after the chunk when it starts with ``r``).
-3. Per product, the short list of chunk tables is folded to give each chunk
-   its starting stock, and every chunk replays its own rows from that start.
-
-Every grouped step sees at most one chunk of rows, however hot a product is.
+   ``R`` never grows again, so the state of the fold is a number in ``0..R``.
+   A product whose tail lies in one piece is replayed from ``R``.
+3. Where a tail spans pieces, each piece is summarised in parallel: which amount
+   it takes from every possible starting stock, as runs of starting stocks from
+   which it takes the same.  The summaries of a product are folded to give each
+   piece its starting stock, and every piece replays its own rows from there.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
-from .sequence import Chunks, chunk_of, resolve_chunks, running_total
+from .sequence import in_pieces, running_total, total_over_pieces
 
 ADMISSION_SCHEMA = "request_id long, product_id long, accepted boolean, stock_after int"
 
@@ -50,14 +49,14 @@ def admission_batch(requests: DataFrame, products: DataFrame, order_col: str = "
 
 
 def stock_shortfalls(requests: DataFrame, products: DataFrame,
-                     chunk_width: Chunks | int | None = None) -> DataFrame:
+                     pieces: int | None = None) -> DataFrame:
     """Requests at which running demand for their product exceeds its stock.
 
     Demand equal to stock is allowed; untracked (NULL) stock is never short.
     An empty result means the batch passes.
     """
     run = running_total(admission_batch(requests, products), "request_id", ["product_id"],
-                        "quantity", "running_demand", chunk_width)
+                        "quantity", "running_demand", pieces)
     return (run.filter(F.col("stock").isNotNull() & (F.col("stock") < F.col("running_demand")))
             .select("request_id", "product_id", "running_demand",
                     F.col("stock").alias("stock_quantity")))
@@ -90,53 +89,63 @@ def in_sorted_groups(df: DataFrame, keys: list[str], order: str, fn, schema: str
     return df.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(fn, schema)
 
 
-def _chunk_tables(batches):
-    """Transition table of each (product, chunk) of tail rows over starting stock 0..R."""
-    key, vals, top, start = None, None, 0, 0
-    out = []
+def _take(lows: np.ndarray, taken: np.ndarray, top: int, quantity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of starting stock after one more request.
+
+    Run ``i`` holds the starting stocks from ``lows[i]`` to before the next run
+    (the last one to ``top``); ``taken[i]`` is what has been taken from each.
+    """
+    needed = taken + quantity
+    whole, cut = needed <= lows, (needed > lows) & (needed < np.r_[lows[1:], top + 1])
+    lows, taken = np.r_[lows, needed[cut]], np.r_[np.where(whole, needed, taken), needed[cut]]
+    order = np.argsort(lows)
+    lows, taken = lows[order], taken[order]
+    changes = np.r_[True, taken[1:] != taken[:-1]]
+    return lows[changes], taken[changes]
+
+
+def _piece_summaries(batches):
+    """What each (product, piece) of tail rows takes from every starting stock in 0..R."""
+    key, start, most, runs = None, 0, 0, None
     for pdf in batches:
-        for pid, chunk, q, tail_start in zip(pdf["product_id"].tolist(), pdf["chunk"].tolist(),
+        done = []
+        for pid, piece, q, tail_start in zip(pdf["product_id"].tolist(), pdf["piece"].tolist(),
                                              pdf["quantity"].tolist(), pdf["tail_start"].tolist()):
-            if (pid, chunk) != key:
+            if (pid, piece) != key:
                 if key is not None:
-                    out.append((key[0], key[1], start, vals))
-                key, start = (pid, chunk), int(tail_start)
-                # A negative stock refuses every request and never changes: an empty table.
-                vals = np.arange(max(start, -1) + 1, dtype=np.int64)
-                top = start
-            if 0 < q <= top:
-                vals = np.where(vals >= q, vals - q, vals)
-                top = int(vals.max())
-        if len(out) >= 1024:
-            yield _tables_frame(out)
-            out = []
+                    done.append((*key, start, *runs))
+                key, start = (pid, piece), int(tail_start)
+                runs, most = (np.zeros(1, np.int64), np.zeros(1, np.int64)), start
+            if 0 < q <= most:
+                runs = _take(*runs, start, q)
+                most = int((np.r_[runs[0][1:] - 1, start] - runs[1]).max())
+        yield _summaries_frame(done)
     if key is not None:
-        out.append((key[0], key[1], start, vals))
-    if out:
-        yield _tables_frame(out)
+        yield _summaries_frame([(*key, start, *runs)])
 
 
-def _tables_frame(rows) -> pd.DataFrame:
-    return pd.DataFrame({"product_id": [r[0] for r in rows], "chunk": [r[1] for r in rows],
-                         "tail_start": [r[2] for r in rows], "table": [r[3] for r in rows]})
+def _summaries_frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["product_id", "piece", "tail_start", "lows", "taken"])
 
 
-def _chunk_starts(batches):
-    """Fold each product's chunk tables in chunk order into each chunk's starting stock."""
+def _piece_starts(batches):
+    """Fold each product's summaries in order into each piece's starting stock."""
     product, r = None, 0
     for pdf in batches:
         starts = []
-        for pid, tail_start, table in zip(pdf["product_id"].tolist(), pdf["tail_start"].tolist(), pdf["table"]):
+        for pid, tail_start, lows, taken in zip(pdf["product_id"].tolist(), pdf["tail_start"].tolist(), pdf["lows"],
+                                                pdf["taken"]):
             if pid != product:
                 product, r = pid, int(tail_start)
             starts.append(r)
-            r = int(table[r]) if r >= 0 else r
-        yield pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
-                            "chunk_start": np.asarray(starts, dtype=np.int64)})
+            if r > 0:
+                r -= int(taken[np.searchsorted(lows, r, side="right") - 1])
+        yield pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "piece": pdf["piece"].to_numpy(),
+                            "piece_start": np.asarray(starts, dtype=np.int64)})
 
 
 def _replay(batches):
-    """Admit each chunk's tail rows in order from the chunk's starting stock.
+    """Admit each piece's tail rows in order from the piece's starting stock.
 
     Rows that do not take part (probes) are never accepted and take nothing;
     they report the stock as it stands when they come.
@@ -144,11 +153,11 @@ def _replay(batches):
     key, r = None, 0
     for pdf in batches:
         accepted, after = [], []
-        for pid, chunk, q, start, part in zip(pdf["product_id"].tolist(), pdf["chunk"].tolist(),
-                                              pdf["quantity"].tolist(), pdf["chunk_start"].tolist(),
+        for pid, piece, q, start, part in zip(pdf["product_id"].tolist(), pdf["piece"].tolist(),
+                                              pdf["quantity"].tolist(), pdf["piece_start"].tolist(),
                                               pdf["takes_part"].tolist()):
-            if (pid, chunk) != key:
-                key, r = (pid, chunk), int(start)
+            if (pid, piece) != key:
+                key, r = (pid, piece), int(start)
             ok = bool(part) and q <= r
             if ok:
                 r -= q
@@ -158,7 +167,7 @@ def _replay(batches):
                             "accepted": accepted, "stock_after": np.asarray(after, dtype=np.int32)})
 
 
-def admit(batch: DataFrame, chunk_width: Chunks | int | None = None, takes_part: str | None = None) -> DataFrame:
+def admit(batch: DataFrame, pieces: int | None = None, takes_part: str | None = None) -> DataFrame:
     """Sequential admission of ``request_id, product_id, quantity, stock`` rows.
 
     Returns ``request_id, product_id, accepted, stock_after`` for every row.
@@ -166,47 +175,38 @@ def admit(batch: DataFrame, chunk_width: Chunks | int | None = None, takes_part:
     never accepted and taking no stock, they report the product's stock as it
     stands at their place in the order.
     """
-    chunks = resolve_chunks(batch, "request_id", chunk_width)
     part = F.lit(True) if takes_part is None else F.coalesce(F.col(takes_part), F.lit(False))
     batch = (batch.withColumn("takes_part", part)
              .withColumn("quantity", F.when(F.col("takes_part"), F.col("quantity")).otherwise(F.lit(0))))
-    run = running_total(batch, "request_id", ["product_id"], "quantity", "demand", chunks)
+    run = total_over_pieces(in_pieces(batch, ["product_id"], "request_id", pieces), "request_id", ["product_id"],
+                            "quantity", "demand")
     fits = F.col("stock").isNull() | (F.col("demand") <= F.col("stock"))
     head = run.filter(fits).select(
         "request_id", "product_id", F.col("takes_part").alias("accepted"),
         (F.col("stock") - F.col("demand")).cast("int").alias("stock_after"))
-    tail = run.filter(~fits).withColumn("chunk", chunk_of("request_id", chunks))
+    tail = run.filter(~fits)
     # The earliest tail row takes part (a probe adds no demand), so its stock
     # before it is where the tail starts.
     start = (tail.groupBy("product_id")
              .agg(F.min_by(F.col("stock") - F.col("demand") + F.col("quantity"), F.col("request_id"))
                   .cast("long").alias("tail_start"),
-                  (F.min("chunk") < F.max("chunk")).alias("spread")))
-    tail = tail.select("request_id", "product_id", "quantity", "takes_part", "chunk").join(start, "product_id")
-    # A tail within one chunk starts at the tail's starting stock; a tail over
-    # several chunks needs the chunk tables folded to find each chunk's start.
-    single = tail.filter(~F.col("spread")).select("request_id", "product_id", "quantity", "takes_part", "chunk",
-                                                  F.col("tail_start").alias("chunk_start"))
-    if chunks.single:
-        # Everything is in one chunk: no tail spreads over several.
-        return head.unionByName(in_sorted_groups(single, ["product_id", "chunk"], "request_id", _replay,
-                                                 ADMISSION_SCHEMA))
-    spread = tail.filter("spread")
-    tables = in_sorted_groups(spread, ["product_id", "chunk"], "request_id", _chunk_tables,
-                              "product_id long, chunk long, tail_start long, table array<long>")
-    starts = in_sorted_groups(tables, ["product_id"], "chunk", _chunk_starts,
-                              "product_id long, chunk long, chunk_start long")
-    spread = (spread.select("request_id", "product_id", "quantity", "takes_part", "chunk")
-              .join(starts, ["product_id", "chunk"]))
-    decided = in_sorted_groups(single.unionByName(spread), ["product_id", "chunk"], "request_id",
-                               _replay, ADMISSION_SCHEMA)
-    return head.unionByName(decided)
+                  (F.min("piece") < F.max("piece")).alias("spans")))
+    tail = tail.select("request_id", "product_id", "quantity", "takes_part", "piece").join(start, "product_id")
+    spanning = tail.filter("spans")
+    summaries = in_sorted_groups(spanning, ["product_id", "piece"], "request_id", _piece_summaries,
+                                 "product_id long, piece int, tail_start long, lows array<long>, taken array<long>")
+    starts = in_sorted_groups(summaries, ["product_id"], "piece", _piece_starts,
+                              "product_id long, piece int, piece_start long")
+    columns = ["request_id", "product_id", "quantity", "takes_part", "piece", "piece_start"]
+    ready = (tail.filter(~F.col("spans")).withColumn("piece_start", F.col("tail_start")).select(*columns)
+             .unionByName(spanning.join(starts, ["product_id", "piece"]).select(*columns)))
+    return head.unionByName(in_sorted_groups(ready, ["product_id", "piece"], "request_id", _replay, ADMISSION_SCHEMA))
 
 
 def admit_orders(requests: DataFrame, products: DataFrame,
-                 chunk_width: Chunks | int | None = None) -> DataFrame:
+                 pieces: int | None = None) -> DataFrame:
     """Which requests get stock, as if submitted one at a time, and stock after each."""
-    return admit(admission_batch(requests, products), chunk_width)
+    return admit(admission_batch(requests, products), pieces)
 
 
 def mark_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:

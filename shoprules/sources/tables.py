@@ -68,6 +68,17 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and read it back.
+
+    Later steps then neither repeat the work nor depend on executors that held
+    parts of it, and all see the same rows in the same partitions' numbering.
+    """
+    path = fresh_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder if unset."""
     if not spark.sparkContext.getCheckpointDir():

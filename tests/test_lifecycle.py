@@ -48,7 +48,7 @@ def test_reasons_in_order_and_stock_only_for_accepted(spark):
     ])
     got = {r["request_id"]: (r["order_id"], r["accepted"], r["reason"], r["user_id"], r["total_amount"],
                              r["stock_after"])
-           for r in place_orders(reqs, users, customers, products, after=100, chunk_width=4).collect()}
+           for r in place_orders(reqs, users, customers, products, after=100, pieces=4).collect()}
     assert got == {
         1: (101, True, None, uid(1), Decimal("15.00"), 4),
         2: (102, False, "policy", uid(2), Decimal("2.50"), 4),
@@ -110,7 +110,7 @@ def test_order_paid_twice_is_one_paid_row(spark):
     assert got == {1: "paid", 2: None}
 
 
-def test_chunked_replay_of_a_hot_order_matches_one_pass(spark):
+def test_replay_in_pieces_of_a_hot_order_matches_one_pass(spark):
     users, _, _ = _shop(spark)
     extra = frame(spark, APP_USERS, [(uid(3), "u3@example.test", "user", T0), (uid(4), "u4@example.test", "readonly", T0)])
     users = users.unionByName(extra)
@@ -129,12 +129,12 @@ def test_chunked_replay_of_a_hot_order_matches_one_pass(spark):
                      rng.choice([None, None, None, uid(1), uid(3)])))
     ups = _updates(spark, rows)
 
-    def outcomes(width):
-        return sorted(tuple(r) for r in apply_updates(ups, orders, users, chunk_width=width).collect())
+    def outcomes(pieces):
+        return sorted(tuple(r) for r in apply_updates(ups, orders, users, pieces=pieces).collect())
 
-    one_pass = outcomes(1 << 30)
-    assert outcomes(5) == one_pass
-    assert outcomes(64) == one_pass
+    one_pass = outcomes(1)
+    assert outcomes(60) == one_pass
+    assert outcomes(None) == one_pass
 
 
 def test_payment_balance_states(spark, tmp_path):

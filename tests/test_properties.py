@@ -20,10 +20,10 @@ stocks = st.dictionaries(st.integers(1, 3), st.one_of(st.none(), st.integers(-2,
 
 
 @SLOW
-@given(requests, stocks, st.sampled_from([1, 2, 7, 1 << 20]))
-def test_admission_matches_model(spark, reqs, stock, width):
+@given(requests, stocks, st.sampled_from([1, 2, 7, 40]))
+def test_admission_matches_model(spark, reqs, stock, pieces):
     rows = [(i + 1, p, q) for i, (p, q) in enumerate(reqs)]
-    got = _admitted(spark, rows, stock, width)
+    got = _admitted(spark, rows, stock, pieces)
     assert got == model(rows, stock)
     # Stock is conserved: what is left equals the start minus what was accepted.
     for p, s in stock.items():

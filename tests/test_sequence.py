@@ -1,20 +1,22 @@
-"""Chunked running totals and ranks, including sparse and huge ordering ids."""
+"""Running totals and ranks, including sparse and huge ordering ids."""
 
 from __future__ import annotations
 
 import random
 
-from shoprules.operators.sequence import Chunks, chunks_for, latest_before, rank_in_order, running_total
+from pyspark.sql import functions as F
 
+from shoprules.operators.sequence import in_pieces, latest_before, rank_in_order, running_total
 
-def test_chunks_follow_row_count_not_id_range(spark):
-    ids = spark.createDataFrame([(10 ** 15 + k * 10 ** 9,) for k in range(10)], "id long")
-    chunks = chunks_for(ids, "id", rows_per_chunk=4)
-    assert chunks.origin == 10 ** 15
-    count = ids.selectExpr(f"floor((id - {chunks.origin}) / {chunks.width}) AS c").distinct().count()
-    assert count == 3
-    assert chunks_for(ids.limit(0), "id") == Chunks(0, 1, single=True)
-    assert not chunks.single and chunks_for(ids, "id").single
+
+def test_pieces_are_even_with_a_far_off_id_and_a_hot_group(spark):
+    rows = spark.range(20_000).selectExpr("IF(id = 7, 1000000000000000, id) AS id", "IF(id % 3 = 0, 1, id) AS g")
+    for by in ([], ["g"]):
+        dealt = in_pieces(rows, by, "id", 10)
+        sizes = [r["count"] for r in dealt.groupBy("piece").count().collect()]
+        assert len(sizes) == 10 and max(sizes) < 3 * 20_000 / 10
+    spanning = dealt.groupBy("g").agg(F.countDistinct("piece").alias("n")).filter("n > 1").collect()
+    assert [r["g"] for r in spanning] == [1]
 
 
 def test_running_totals_over_sparse_ids_match_a_plain_loop(spark):
@@ -26,14 +28,14 @@ def test_running_totals_over_sparse_ids_match_a_plain_loop(spark):
     for i, g, v in sorted(rows):
         sums[g] = sums.get(g, 0) + v
         expected[i] = sums[g]
-    for chunking in (None, chunks_for(df, "id", rows_per_chunk=7), 10 ** 9):
-        got = {r["id"]: r["running"] for r in running_total(df, "id", ["g"], "v", "running", chunking).collect()}
+    for pieces in (None, 1, 40):
+        got = {r["id"]: r["running"] for r in running_total(df, "id", ["g"], "v", "running", pieces).collect()}
         assert got == expected
-    ranks = {r["id"]: r["rank"] for r in rank_in_order(df, "id", "rank", chunks_for(df, "id", 16)).collect()}
+    ranks = {r["id"]: r["rank"] for r in rank_in_order(df, "id", "rank", 20).collect()}
     assert ranks == {i: n for n, i in enumerate(sorted(ids), start=1)}
 
 
-def test_latest_earlier_value_over_many_chunks(spark):
+def test_latest_earlier_value_over_many_pieces(spark):
     rng = random.Random(9)
     ids = rng.sample(range(10 ** 9), 200)
     rows = [(i, rng.choice([None, rng.randint(0, 1000)])) for i in ids]
@@ -43,5 +45,5 @@ def test_latest_earlier_value_over_many_chunks(spark):
         expected[i] = best
         if t is not None:
             best = t if best is None else max(best, t)
-    got = {r["id"]: r["before"] for r in latest_before(df, "id", "t", "before", chunks_for(df, "id", 9)).collect()}
+    got = {r["id"]: r["before"] for r in latest_before(df, "id", "t", "before", 20).collect()}
     assert got == expected

@@ -37,33 +37,40 @@ def model(rows, stocks):
     return out
 
 
-def _admitted(spark, rows, stocks, width):
+def _admitted(spark, rows, stocks, pieces=None):
     batch = admission_batch(_requests(spark, rows), _products(spark, stocks))
     return {r["request_id"]: (r["product_id"], r["accepted"], r["stock_after"])
-            for r in admit(batch, width).collect()}
+            for r in admit(batch, pieces).collect()}
 
 
 def test_refused_order_uses_no_stock(spark):
     rows = [(1, 1, 6), (2, 1, 5), (3, 1, 4)]
-    got = _admitted(spark, rows, {1: 10}, 1 << 20)
+    got = _admitted(spark, rows, {1: 10})
     assert got == {1: (1, True, 4), 2: (1, False, 4), 3: (1, True, 0)}
 
 
 def test_untracked_and_negative_stock(spark):
     rows = [(1, 1, 3), (2, 2, 1), (3, 2, 1), (4, 3, 0), (5, 9, 1)]
-    got = _admitted(spark, rows, {1: None, 2: -2, 3: 5}, 1 << 20)
+    got = _admitted(spark, rows, {1: None, 2: -2, 3: 5})
     assert got == {1: (1, True, None), 2: (2, False, -2), 3: (2, False, -2)}
 
 
-@pytest.mark.parametrize("width", [1, 3, 16, 1 << 20])
-def test_matches_row_at_a_time_model_at_any_chunk_width(spark, width):
+@pytest.mark.parametrize("pieces", [None, 1, 16, 100])
+def test_matches_row_at_a_time_model_in_any_number_of_pieces(spark, pieces):
     rng = random.Random(7)
     stocks = {p: rng.choice([None, 0, 3, 10, 25, 60]) for p in range(1, 6)}
     rows = []
     for r in range(1, 240):
         p = 1 if rng.random() < 0.4 else rng.randint(1, 7)  # product 1 is hot; 6 and 7 are unknown
         rows.append((r * 3, p, rng.choice([None, -1, 0, 1, 2, 3, 5, 8, 13])))
-    assert _admitted(spark, rows, stocks, width) == model(rows, stocks)
+    assert _admitted(spark, rows, stocks, pieces) == model(rows, stocks)
+
+
+def test_stock_in_the_hundreds_of_millions_over_many_pieces(spark):
+    rng = random.Random(3)
+    rows = [(r, 1, rng.choice([1, 5000, 40_000_000, 90_000_000])) for r in range(1, 200)]
+    stocks = {1: 400_000_000}
+    assert _admitted(spark, rows, stocks, 20) == model(rows, stocks)
 
 
 def test_shortfalls_allow_exact_stock(spark):
