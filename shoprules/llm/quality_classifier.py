@@ -52,9 +52,11 @@ def metadata_view(lang: str | None, source: str | None, n_chars: float | None) -
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 200) -> np.ndarray:
     """Weights of a logistic regression in which both classes weigh the same, by accelerated gradient descent."""
-    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
-    rate = 1 / (0.25 * float((share * (x * x).sum(axis=1)).sum()) + ridge)
-    w = ahead = np.zeros(x.shape[1])
+    # In single precision throughout: a mixed product would copy all of x in every step.
+    x, y = x.astype(np.float32, copy=False), y.astype(np.float32)
+    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())).astype(np.float32)
+    rate = 1 / (0.25 * float(share @ np.einsum("ij,ij->i", x, x)) + ridge)
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         p = 1 / (1 + np.exp(-(x @ ahead)))
         new = ahead - rate * (x.T @ (share * (p - y)) + ridge * ahead)
