@@ -114,7 +114,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def sample(ids: DataFrame, limit: int) -> pd.DataFrame:
         some = sample_by_hash(ids, "doc_id", 2 * limit).orderBy(order, "doc_id").limit(limit)
-        view = F.pandas_udf(lambda t: pd.Series([text_view(x) for x in t], dtype=object), "array<float>")
+        # As bytes, a view costs the driver four bytes a number; as a list of numbers it would cost tens.
+        view = F.pandas_udf(lambda t: pd.Series([text_view(x).tobytes() for x in t], dtype=object), "binary")
         return (docs.select(*columns).join(F.broadcast(some), "doc_id").select("doc_id", *some.columns[1:], "lang", "source",
                                                                   "n_chars", view("text").alias("words")).toPandas())
 
@@ -122,7 +123,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     pool = sample(docs.select("doc_id").join(clear, "doc_id", "left_anti").distinct(), UNLABELLED)
 
     def views(rows: pd.DataFrame) -> list[np.ndarray]:
-        return [np.array(rows.words.tolist(), np.float32).reshape(-1, BUCKETS + 1),
+        return [np.frombuffer(b"".join(rows.words), np.float32).reshape(-1, BUCKETS + 1),
                 np.array(list(map(metadata_view, rows.lang, rows.source, rows.n_chars)), np.float32).reshape(-1, META + 3)]
 
     if taught.quality.nunique() < 2:
