@@ -110,6 +110,12 @@ def owns(owner: Column, actor: Column) -> Column:
     return F.coalesce(owner == actor, F.lit(False))
 
 
+def may_insert() -> Column:
+    """Whether a requested order with its ``actor_role`` may be inserted; never NULL."""
+    owner = F.coalesce(F.col("user_id"), F.col("acting_user_id"))
+    return F.col("actor_role").isNotNull() & (is_admin() | owns(owner, F.col("acting_user_id")))
+
+
 def insert_allowed(requests: DataFrame, users: DataFrame, on_error: str = "reject") -> DataFrame:
     """Whether each requested order may be inserted by its acting account.
 
@@ -119,10 +125,7 @@ def insert_allowed(requests: DataFrame, users: DataFrame, on_error: str = "rejec
     ``on_error="raise"`` one denied request fails the whole batch; with
     ``"reject"`` every request gets its ``allowed`` flag.
     """
-    judged = acting_roles(requests, users)
-    owner = F.coalesce(F.col("user_id"), F.col("acting_user_id"))
-    allowed = F.col("actor_role").isNotNull() & (is_admin() | owns(owner, F.col("acting_user_id")))
-    out = judged.select("request_id", allowed.alias("allowed"))
+    out = acting_roles(requests, users).select("request_id", may_insert().alias("allowed"))
     if on_error == "raise":
         denied = out.filter(~F.col("allowed")).select("request_id").limit(1).collect()
         if denied:

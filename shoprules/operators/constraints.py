@@ -95,14 +95,19 @@ def check_foreign_keys(db: dict[str, DataFrame], specs: list[TableSpec] | None =
     return union_all(frames).distinct()
 
 
-def row_local_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Required values, ranges, enumerations and types of one table in one scan."""
+def row_rules(spec: TableSpec) -> list[tuple[str, Column]]:
+    """Every rule that a row can break on its own: required values, ranges, enumerations and types."""
     rules = [(f"not_null:{c}", F.col(c).isNull()) for c in spec.required]
     rules += [(f"range:{c}", F.col(c) < F.lit(m)) for c, m in spec.min_values.items()]
     rules += [(f"enum:{c}", ~F.col(c).isin(*vals)) for c, vals in spec.enums.items()]
     rules += [(f"type:{c}", ~fits_length(c, n)) for c, n in spec.max_lengths.items()]
     rules += [(f"type:{c}", ~is_uuid(c)) for c in spec.uuid_columns]
-    return _row_rules(df, spec, rules)
+    return rules
+
+
+def row_local_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Required values, ranges, enumerations and types of one table in one scan."""
+    return _row_rules(df, spec, row_rules(spec))
 
 
 def integrity_audit(db: dict[str, DataFrame], specs: list[TableSpec] | None = None) -> DataFrame:

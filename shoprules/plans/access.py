@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.access import (DOCUMENTED, Principal, access_audit, acting_roles, insert_allowed, is_admin,
-                                owns, policy_filter, resolve, visible)
-from ..sources.tables import read_db, read_named, read_orders, read_payments
+                                may_insert, owns, policy_filter, resolve, visible)
+from ..sources.tables import fresh_output_dir, read_db, read_named, read_orders, read_payments, write_table
+from ..specs import TableSpec
 from .params import NotGiven, account_or_first, first_account_sql
 
 ORDERS_SQL = "(SELECT DISTINCT * FROM store_orders)"
@@ -132,13 +134,8 @@ FROM order_requests r LEFT JOIN app_users a ON a.id = r.acting_user_id
 """
 
 
-def screen_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order change judged alone against the stored order.
-
-    'skipped' when the order is missing or the actor (not an admin) does not
-    own it; 'refused' when a non-admin hands the order to someone else;
-    otherwise 'applied'.
-    """
+def judged_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order changes with ``actor_role`` and the ``outcome`` each has on its own."""
     orders = read_orders(spark, tables_dir).select("order_id", F.col("user_id").alias("owner"), F.lit(True).alias("_found"))
     updates = acting_roles(read_named(spark, tables_dir, "order_updates"), read_named(spark, tables_dir, "app_users"))
     judged = updates.join(orders, "order_id", "left")
@@ -148,7 +145,17 @@ def screen_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                .when(~admin & F.col("user_id").isNotNull()
                      & ~F.coalesce(F.col("user_id") == F.col("acting_user_id"), F.lit(False)), "refused")
                .otherwise("applied"))
-    return judged.select("update_id", outcome.alias("outcome"))
+    return judged.withColumn("outcome", outcome)
+
+
+def screen_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order change judged alone against the stored order.
+
+    'skipped' when the order is missing or the actor (not an admin) does not
+    own it; 'refused' when a non-admin hands the order to someone else;
+    otherwise 'applied'.
+    """
+    return judged_updates(spark, tables_dir).select("update_id", "outcome")
 
 
 RLS_UPDATE_SQL = f"""
@@ -163,21 +170,38 @@ LEFT JOIN app_users a ON a.id = u.acting_user_id
 """
 
 
+def judged_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletion requests on customers, orders and products with ``actor_role``, whether the row ``exists``,
+    and whether the scripted policies let the actor delete it (``allowed``).
+
+    Stored rows are first narrowed to those that some request names, so Spark
+    can send the few requested keys to the orders instead of shuffling them.
+    """
+    # A key counts only in its plain decimal form: '007' names no row.
+    requests = (read_named(spark, tables_dir, "delete_requests")
+                .filter(F.col("target_table").isin("customers", "orders", "products"))
+                .withColumn("_number", F.expr("try_cast(trim(target_key) AS bigint)"))
+                .withColumn("row_key", F.when(F.col("_number").cast("string") == F.trim("target_key"), F.col("_number")))
+                .drop("_number"))
+    found = []
+    for table, key in (("customers", "customer_id"), ("orders", "order_id"), ("products", "product_id")):
+        named = requests.filter(F.col("target_table") == table).select(F.col("row_key").alias(key))
+        owner = F.lit(None).cast("string") if table == "products" else F.col("user_id")
+        found.append(read_named(spark, tables_dir, table).join(named, key, "left_semi")
+                     .select(F.lit(table).alias("target_table"), F.col(key).alias("row_key"), owner.alias("owner"),
+                             F.lit(True).alias("_found")))
+    stored = reduce(lambda a, b: a.unionByName(b), found).distinct()
+    judged = acting_roles(requests.join(stored, ["target_table", "row_key"], "left"),
+                          read_named(spark, tables_dir, "app_users"))
+    exists = F.coalesce(F.col("_found"), F.lit(False))
+    return judged.withColumn("exists", exists).withColumn(
+        "allowed", exists & (F.col("target_table") != "products") & (is_admin() | owns(F.col("owner"), F.col("acting_user_id"))))
+
+
 def screen_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each deletion of an existing customer or order is allowed to its actor."""
-    users = read_named(spark, tables_dir, "app_users")
-    targets = (read_named(spark, tables_dir, "customers")
-               .select(F.lit("customers").alias("target_table"), F.col("customer_id").cast("string").alias("key_text"),
-                       F.col("user_id").alias("owner"))
-               .unionByName(read_orders(spark, tables_dir)
-                            .select(F.lit("orders").alias("target_table"),
-                                    F.col("order_id").cast("string").alias("key_text"),
-                                    F.col("user_id").alias("owner"))))
-    requests = (read_named(spark, tables_dir, "delete_requests")
-                .filter(F.col("target_table").isin("customers", "orders"))
-                .withColumn("key_text", F.trim("target_key")))
-    judged = acting_roles(requests.join(targets, ["target_table", "key_text"]), users)
-    return judged.select("request_id", (is_admin() | owns(F.col("owner"), F.col("acting_user_id"))).alias("allowed"))
+    return (judged_deletions(spark, tables_dir).filter(F.col("exists") & (F.col("target_table") != "products"))
+            .select("request_id", "allowed"))
 
 
 RLS_DELETE_SQL = f"""
@@ -190,6 +214,64 @@ LEFT JOIN app_users a ON a.id = r.acting_user_id
 """
 
 
+CHANGE_LOG = TableSpec(
+    name="change_log", file_name="change_log", key="change_id",
+    schema=T.StructType([
+        T.StructField("source", T.StringType()), T.StructField("change_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()), T.StructField("acting_user_id", T.StringType()),
+        T.StructField("role", T.StringType()), T.StructField("command", T.StringType()),
+        T.StructField("table_name", T.StringType()), T.StructField("scripted", T.BooleanType()),
+        T.StructField("documented", T.BooleanType())]))
+
+
+def log_attempted_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every change that accounts attempted, and whether each policy set allows it; stored as a table.
+
+    Each change is judged alone against the stored tables.  Under the documented
+    matrix only admins delete, products included, and only admins and users
+    change anything at all.
+    """
+    def entries(judged: DataFrame, source: str, key: str, time: str, command: str, table: Column, scripted: Column,
+                documented: Column) -> DataFrame:
+        return judged.select(F.lit(source).alias("source"), F.col(key).alias("change_id"), F.col(time).alias("changed_at"),
+                             "acting_user_id", F.col("actor_role").alias("role"), F.lit(command).alias("command"),
+                             table.alias("table_name"), scripted.alias("scripted"), documented.alias("documented"))
+
+    writes = F.coalesce(F.col("actor_role").isin("admin", "user"), F.lit(False))
+    requests = acting_roles(read_named(spark, tables_dir, "order_requests"), read_named(spark, tables_dir, "app_users"))
+    applied = F.col("outcome") == "applied"
+    log = entries(requests, "order_requests", "request_id", "submitted_at", "insert", F.lit("orders"),
+                  may_insert(), may_insert() & writes)
+    log = log.unionByName(entries(judged_updates(spark, tables_dir), "order_updates", "update_id", "updated_at", "update",
+                                  F.lit("orders"), applied, applied & writes))
+    log = log.unionByName(entries(judged_deletions(spark, tables_dir), "delete_requests", "request_id", "requested_at",
+                                  "delete", F.col("target_table"), F.col("allowed"), F.col("exists") & is_admin()))
+    path = f"{out_dir or fresh_output_dir(spark, 'change_log')}/change_log.parquet"
+    write_table(log, path, CHANGE_LOG, "error")
+    return spark.read.schema(CHANGE_LOG.schema).parquet(path)
+
+
+CHANGE_AUDIT_LOG_SQL = f"""
+WITH i AS ({RLS_INSERT_SQL}), u AS ({RLS_UPDATE_SQL}), d AS ({RLS_DELETE_SQL}),
+c AS (
+  SELECT 'order_requests' AS source, r.request_id AS change_id, submitted_at AS changed_at, acting_user_id,
+         'insert' AS command, 'orders' AS table_name, i.allowed AS scripted, false AS known_product
+  FROM order_requests r JOIN i USING (request_id)
+  UNION ALL
+  SELECT 'order_updates', q.update_id, updated_at, acting_user_id, 'update', 'orders', u.outcome = 'applied', false
+  FROM order_updates q JOIN u USING (update_id)
+  UNION ALL
+  SELECT 'delete_requests', q.request_id, requested_at, acting_user_id, 'delete', target_table, coalesce(d.allowed, false),
+         target_table = 'products' AND trim(target_key, ' ') IS NOT NULL
+         AND trim(target_key, ' ') IN (SELECT CAST(product_id AS VARCHAR) FROM products)
+  FROM delete_requests q LEFT JOIN d USING (request_id) WHERE target_table IN ('customers', 'orders', 'products'))
+SELECT source, change_id, changed_at, acting_user_id, a.role, command, table_name, scripted,
+       CASE WHEN a.role = 'admin' THEN scripted OR known_product
+            WHEN a.role = 'user' THEN scripted AND command <> 'delete' ELSE false END AS documented
+FROM c LEFT JOIN app_users a ON a.id = c.acting_user_id
+"""
+
+
 def audit_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each account may select, update and delete, per table and policy set."""
     db = read_db(spark, tables_dir)

@@ -104,6 +104,11 @@ def _type_parts() -> list[str]:
     return parts
 
 
+def row_rule_parts() -> list[str]:
+    """One query per rule that a row can break on its own."""
+    return _not_null_parts() + _range_parts() + _enum_parts() + _type_parts()
+
+
 def _unique_parts() -> list[str]:
     return [_rule_sql(s, f"unique:{c}",
                       f"{c} IN (SELECT {c} FROM {_raw(s)} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
@@ -124,5 +129,4 @@ CHECK_RANGES_SQL = _union(_range_parts())
 CHECK_ENUMS_SQL = _union(_enum_parts())
 CHECK_TYPES_SQL = _union(_type_parts())
 CHECK_FOREIGN_KEYS_SQL = _union(_fk_parts())
-INTEGRITY_AUDIT_SQL = _union(_not_null_parts() + _unique_parts() + _range_parts() + _enum_parts()
-                             + _type_parts() + _fk_parts())
+INTEGRITY_AUDIT_SQL = _union(row_rule_parts() + _unique_parts() + _fk_parts())

@@ -144,6 +144,13 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "error")
         fs.delete(made, True)
 
 
+def remove_made(spark: SparkSession, paths: list[str]) -> None:
+    """Remove tables that the calling job has itself created in this run."""
+    for path in paths:
+        made, fs = _fs_path(spark, path)
+        fs.delete(made, True)
+
+
 def reduce_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     """Keep one row of each group of exact copies.
 
