@@ -66,11 +66,14 @@ def rank_in_order(df: DataFrame, order_col: str, out: str = "rank", pieces: int
     return running_total(df, order_col, (), None, out, pieces)
 
 
-def latest_before(df: DataFrame, order_col: str, value: str, out: str, pieces: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows strictly earlier in ``order_col``.
+def latest_before(df: DataFrame, order_col: str, value: str, out: str, pieces: int | None = None,
+                  by: list[str] | tuple = ()) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows strictly earlier in ``order_col``, within ``by``.
 
-    NULL for the first row and when every earlier value is NULL.
+    NULL for the first row and when every earlier value is NULL.  A struct that
+    begins with ``order_col`` gives the most recent value instead of the largest.
     """
-    inside = Window.partitionBy(PIECE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (_with_earlier(in_pieces(df, [], order_col, pieces), [], F.col(value), F.max, "__earlier")
+    by = list(by)
+    inside = Window.partitionBy(*by, PIECE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (_with_earlier(in_pieces(df, by, order_col, pieces), by, F.col(value), F.max, "__earlier")
             .withColumn(out, F.greatest(F.max(value).over(inside), "__earlier")).drop("__earlier", PIECE))

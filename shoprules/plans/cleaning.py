@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.constraints import row_rules
-from ..sources.tables import (TargetExists, fresh_output_dir, path_exists, read_db, read_named, read_orders,
-                              remove_made, stored_once, table_path, write_table)
+from ..sources.tables import (fresh_output_dir, new_folder, read_db, read_named, read_orders, stored_once, table_path,
+                              write_table)
 from ..specs import SPECS, STORED_TABLES
 from .quality import row_rule_parts
 
@@ -49,8 +49,9 @@ def merge_duplicate_products(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or fresh_output_dir(spark, "merged_products")
     orders = read_orders(spark, tables_dir)
     products, moved, removed = merge_products(read_named(spark, tables_dir, "products"), orders)
-    write_table(products, table_path(out_dir, "products"), SPECS["products"])
-    write_table(moved, table_path(out_dir, "orders"), SPECS["orders"])
+    with new_folder(spark, out_dir) as folder:
+        write_table(products, table_path(folder, "products"), SPECS["products"])
+        write_table(moved, table_path(folder, "orders"), SPECS["orders"])
     counts = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     return removed.join(counts, "product_id", "left").select(
         "product_id", "merged_into", F.coalesce("_n", F.lit(0)).cast("long").alias("moved_orders"))
@@ -96,26 +97,14 @@ def judge_rows(db: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def load_valid_shop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw extracts into tables without violations; return the refused rows with their reason.
 
-    ``out_dir`` receives the five tables and, below ``refused``, the refused rows
-    whole.  Existing tables are never replaced.  If a write fails, the tables
-    already written by this run are removed again.
+    ``out_dir`` must not exist yet.  It receives the five tables and, below ``refused``,
+    the refused rows whole; it appears only when all of them are written.
     """
-    out_dir = out_dir or fresh_output_dir(spark, "valid_shop")
-    paths = {s.name: (table_path(out_dir, s.name), table_path(f"{out_dir}/refused", s.name)) for s in STORED_TABLES}
-    present = [p for pair in paths.values() for p in pair if path_exists(spark, p)]
-    if present:
-        raise TargetExists(", ".join(present))
-    judged, made = judge_rows(read_db(spark, tables_dir)), []
-    try:
+    judged = judge_rows(read_db(spark, tables_dir))
+    with new_folder(spark, out_dir or fresh_output_dir(spark, "valid_shop")) as folder:
         for spec in STORED_TABLES:
-            loaded, refused = paths[spec.name]
-            made.append(loaded)
-            write_table(judged[spec.name].filter("reason IS NULL"), loaded, spec)
-            made.append(refused)
-            judged[spec.name].filter("reason IS NOT NULL").write.parquet(refused)
-    except BaseException:
-        remove_made(spark, made)
-        raise
+            write_table(judged[spec.name].filter("reason IS NULL"), table_path(folder, spec.name), spec)
+            judged[spec.name].filter("reason IS NOT NULL").write.parquet(table_path(f"{folder}/refused", spec.name))
     return reduce(lambda a, b: a.unionByName(b), [
         judged[s.name].filter("reason IS NOT NULL").select(
             F.lit(s.name).alias("table_name"), F.col(s.key).cast("string").alias("row_key"), "reason")

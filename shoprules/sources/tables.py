@@ -11,6 +11,8 @@ written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -144,11 +146,23 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "error")
         fs.delete(made, True)
 
 
-def remove_made(spark: SparkSession, paths: list[str]) -> None:
-    """Remove tables that the calling job has itself created in this run."""
-    for path in paths:
-        made, fs = _fs_path(spark, path)
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write several tables to, which appears at ``path`` once all of them are complete.
+
+    ``path`` must not exist yet.  After a failure nothing is left.
+    """
+    target, fs = _fs_path(spark, path)
+    if fs.exists(target):
+        raise TargetExists(path)
+    made, _ = _fs_path(spark, f"{path.rstrip('/')}.new-{uuid.uuid4().hex}")
+    try:
+        yield made.toString()
+        if not fs.rename(made, target):
+            raise OSError(f"could not move the finished tables to {path}")
+    except BaseException:
         fs.delete(made, True)
+        raise
 
 
 def reduce_copies(df: DataFrame, key: str | None = None) -> DataFrame:
