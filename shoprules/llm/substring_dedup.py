@@ -92,7 +92,12 @@ def anchors(text: bytes, hashes: ByteHash) -> tuple[np.ndarray, np.ndarray, np.n
         left, right = np.maximum(place - SIDE, 0), np.minimum(place + LENGTH, len(part))
         around = hashes.between(sums, left, right) + ((place - left) * 1000 + right - place).astype(np.uint64)
         found.append((place + low, grams[chosen], around))
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    if not found:
+        return (np.zeros(0, np.int64),) * 3
+    place, gram, around = (np.concatenate(c) for c in zip(*found))
+    # An anchor beside a piece's edge can be chosen from both sides; it is still one place.
+    place, once = np.unique(place, return_index=True)
+    return place, gram[once], around[once]
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -159,6 +159,13 @@ def test_repeated_passages(docs):
     assert Counter((r.row.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
 
 
+def test_unique_text_longer_than_a_piece_stays_whole(spark):
+    text = np.random.default_rng(6).bytes(substring_dedup.PIECE * 3 // 2).hex()
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row, = substring_dedup.without_repeated_passages(_keyed(docs)).collect()
+    assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(text), 0, text.encode())
+
+
 def test_suffix_family_over_many_batches():
     family, r = substring_dedup.SuffixFamily(), np.random.default_rng(5)
     keys = r.integers(0, 3000, 4000).astype(np.uint64)
