@@ -8,6 +8,7 @@ import re
 import sys
 from array import array
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -122,12 +123,37 @@ def test_repeated_lines(docs):
             place = (line_dedup.NO_ID if i is None else i, k)
             first[line(x)] = min(first.get(line(x), place), place)
 
+    def within(a, b, limit):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            low, high = max(1, i - limit), min(len(b), i + limit)
+            new = [limit + 1] * (len(b) + 1)
+            new[0] = i
+            for j in range(low, high + 1):
+                new[j] = min(row[j - 1] + (x != b[j - 1]), new[j - 1] + 1, row[j] + 1)
+            row = new
+            if min(row[low - 1:high + 1]) > limit:
+                return False
+        return row[-1] <= limit
+
+    @cache
+    def pieces(x):
+        found = set()
+        for band in range(line_dedup.BANDS):
+            low, last = line_dedup.MIN_CHARS << band, (line_dedup.MIN_CHARS << band + 1) - 1
+            if low <= len(x) <= last + max(band + 1, last // 10):
+                found |= {(band, part, x[at - (at > 0):][:width]) for part, at, width in line_dedup.band_segments(band, line_dedup.MIN_CHARS)}
+        return found
+
     def near(a, b):
-        if abs(len(a) - len(b)) > 1 or a == b:
+        n = min(len(a), len(b))
+        few = (n // line_dedup.MIN_CHARS).bit_length()
+        end, limit = (line_dedup.MIN_CHARS << few - 1) * 2 // 5, max(few, n // 10)
+        if a == b or abs(len(a) - len(b)) > limit or not within(a, b, limit):
             return False
-        a, b = sorted((a, b), key=len)
-        k = next((k for k in range(len(a)) if a[k] != b[k]), len(a))
-        return a[k + (len(a) == len(b)):] == b[k + 1:]
+        met = bool(pieces(a) & pieces(b))
+        assert met or not (a[:end] == b[:end] or a[-end:] == b[-end:] or within(a, b, few))
+        return met
     long = [x for x in first if len(x) >= line_dedup.MIN_CHARS]
     gone = {x for x in long for y in long if first[y] < first[x] and near(x, y)}
     want = Counter((i, None) for i, t in _plain(docs) if t is None)
@@ -135,7 +161,7 @@ def test_repeated_lines(docs):
         kept, seen = [], set()
         for x in text.split("\n"):
             s = line(x)
-            if len(s) < line_dedup.MIN_CHARS or not (s in seen or s in gone or first[s][0] != (line_dedup.NO_ID if i is None else i)):
+            if not re.search(r"[^\W_]", s) or not (s in seen or s in gone or first[s][0] != (line_dedup.NO_ID if i is None else i)):
                 kept.append(x)
             seen.add(s)
         want[i, "\n".join(kept)] += 1
@@ -143,6 +169,17 @@ def test_repeated_lines(docs):
     assert Counter((r.row.doc_id, r.text) for r in line_dedup.without_repeated_lines(_keyed(docs)).collect()) == want
 
 
+def test_changed_words_and_short_lines(spark):
+    """One word replaced at any place of a line, edits spread over a line, and short lines that repeat."""
+    words = "every parcel that leaves our northern warehouse before noon arrives at its shop on the following day".split()
+    lines = [" ".join(words)] + [" ".join([*words[:k], "sundry", *words[k + 1:]]) for k in (0, 6, 8, 16)]
+    long = " ".join(f"{k * k}th" for k in range(100))
+    lines += [long, long.replace(" 81th ", " 81st ").replace("2500th", "2500"), "Back to top", "Back to top", "---", "---"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = line_dedup.without_repeated_lines(_keyed(docs)).filter("n_removed = 0").collect()
+    assert sorted(r.row.doc_id for r in kept) == [0, 5, 7, 9, 10]
+
+
 def test_repeated_passages(docs):
     plain = [(i, (t or "").encode()) for i, t in _plain(docs)]
     n = substring_dedup.LENGTH
