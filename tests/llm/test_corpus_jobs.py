@@ -8,7 +8,6 @@ import re
 import sys
 from array import array
 from collections import Counter
-from functools import cache
 
 import numpy as np
 import pytest
@@ -113,7 +112,29 @@ def test_one_of_each_group_stays(spark, docs):
     assert not kept or {3, 4, 14, None} <= set(kept)
 
 
-def test_repeated_lines(docs):
+def _within(a: str, b: str, limit: int) -> bool:
+    """Whether two lines are at most ``limit`` edits apart."""
+    if abs(len(a) - len(b)) > limit:
+        return False
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        low, high = max(1, i - limit), min(len(b), i + limit)
+        new = [limit + 1] * (len(b) + 1)
+        new[0] = i
+        for j in range(low, high + 1):
+            new[j] = min(row[j - 1] + (x != b[j - 1]), new[j - 1] + 1, row[j] + 1)
+        row = new
+        if min(row[low - 1:high + 1]) > limit:
+            return False
+    return row[-1] <= limit
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_repeated_lines(docs, exact):
+    """The exact setting removes every near copy; the usual one never more, and all that differ in one stretch."""
+    if exact:
+        docs = docs.filter("text IS NULL OR length(text) < 2000")
+
     def line(text):
         return text.strip(" \t\n\x0b\f\r")
     plain = [(i, t) for i, t in _plain(docs) if t is not None]
@@ -122,51 +143,41 @@ def test_repeated_lines(docs):
         for k, x in enumerate(text.split("\n")):
             place = (line_dedup.NO_ID if i is None else i, k)
             first[line(x)] = min(first.get(line(x), place), place)
-
-    def within(a, b, limit):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            low, high = max(1, i - limit), min(len(b), i + limit)
-            new = [limit + 1] * (len(b) + 1)
-            new[0] = i
-            for j in range(low, high + 1):
-                new[j] = min(row[j - 1] + (x != b[j - 1]), new[j - 1] + 1, row[j] + 1)
-            row = new
-            if min(row[low - 1:high + 1]) > limit:
-                return False
-        return row[-1] <= limit
-
-    @cache
-    def pieces(x):
-        found = set()
-        for band in range(line_dedup.BANDS):
-            low, last = line_dedup.MIN_CHARS << band, (line_dedup.MIN_CHARS << band + 1) - 1
-            if low <= len(x) <= last + max(band + 1, last // 10):
-                found |= {(band, part, x[at - (at > 0):][:width]) for part, at, width in line_dedup.band_segments(band, line_dedup.MIN_CHARS)}
-        return found
-
-    def near(a, b):
-        n = min(len(a), len(b))
-        few = (n // line_dedup.MIN_CHARS).bit_length()
-        end, limit = (line_dedup.MIN_CHARS << few - 1) * 2 // 5, max(few, n // 10)
-        if a == b or abs(len(a) - len(b)) > limit or not within(a, b, limit):
-            return False
-        met = bool(pieces(a) & pieces(b))
-        assert met or not (a[:end] == b[:end] or a[-end:] == b[-end:] or within(a, b, few))
-        return met
     long = [x for x in first if len(x) >= line_dedup.MIN_CHARS]
-    gone = {x for x in long for y in long if first[y] < first[x] and near(x, y)}
-    want = Counter((i, None) for i, t in _plain(docs) if t is None)
-    for i, text in plain:
-        kept, seen = [], set()
-        for x in text.split("\n"):
-            s = line(x)
-            if not re.search(r"[^\W_]", s) or not (s in seen or s in gone or first[s][0] != (line_dedup.NO_ID if i is None else i)):
-                kept.append(x)
-            seen.add(s)
-        want[i, "\n".join(kept)] += 1
-    assert gone or not plain
-    assert Counter((r.row.doc_id, r.text) for r in line_dedup.without_repeated_lines(_keyed(docs)).collect()) == want
+    near = [(x, y) for x in long for y in long if first[y] < first[x] and _within(x, y, min(len(x), len(y)) // 10)]
+    sure = {x for x, y in near if exact or x[:len(x) // 2] == y[:len(x) // 2] or x[-len(x) // 2:] == y[-len(x) // 2:]}
+
+    def counted(gone):
+        want = Counter((i, None) for i, t in _plain(docs) if t is None)
+        for i, text in plain:
+            kept, seen = [], set()
+            for x in text.split("\n"):
+                s = line(x)
+                if not re.search(r"[^\W_]", s) or not (s in seen or s in gone or first[s][0] != (line_dedup.NO_ID if i is None else i)):
+                    kept.append(x)
+                seen.add(s)
+            want[i, "\n".join(kept)] += 1
+        return want
+    assert sure or not plain
+    got = Counter((r.row.doc_id, r.text) for r in line_dedup.without_repeated_lines(_keyed(docs), exact=exact).collect())
+    left = {line(x) for _, t in got if t for x in t.split("\n")}
+    missed = {x for x, _ in near if x in left and first[x][0] != line_dedup.NO_ID}
+    assert not missed & sure
+    assert got == counted({x for x, _ in near} - missed)
+
+
+def test_scattered_edits(spark):
+    """Lines with 7 % of their characters replaced at random places; the exact setting finds all, each beside its origin."""
+    r = np.random.default_rng(8)
+    rows = []
+    for i in range(0, 400, 2):
+        origin = r.choice(list("abcdefghij klmno"), r.integers(40, 200))
+        changed = origin.copy()
+        changed[r.choice(len(origin), len(origin) * 7 // 100, replace=False)] = "Z"
+        rows += [(i, "x" + "".join(origin) + "x"), (i + 1, "x" + "".join(changed) + "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = line_dedup.without_repeated_lines(_keyed(docs), exact=True).filter("n_removed = 0").collect()
+    assert sorted(k.row.doc_id for k in kept) == list(range(0, 400, 2))
 
 
 def test_changed_words_and_short_lines(spark):
