@@ -196,7 +196,7 @@ def prefix_trie(conversations: DataFrame, range_turns: int = RANGE_TURNS) -> Dat
     spark = conversations.sparkSession
     paths = stored(conversation_paths(conversations), "conversation-paths")
     turns = paths.agg(F.sum(F.size("words"))).first()[0] or 0
-    ranges = max(spark.sparkContext.defaultParallelism, -(-turns // range_turns))
+    ranges = max(4 * spark.sparkContext.defaultParallelism, -(-turns // range_turns))
     sample = [tuple(r) for r in sample_by_hash(paths, "conv_id", SAMPLED * ranges).select("path", "conv_id").collect()]
     begins = splitters(sample, ranges)
     skeleton = skeleton_of([path for path, _ in begins])
