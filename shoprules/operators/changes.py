@@ -7,18 +7,23 @@ table to a new location.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import derived_uuid
+from ..functions.shipping import ship_with_tasks
 from ..specs import NEW_UUID, NOW, SERIAL, SPECS, TableSpec
-from ..sources.tables import ensure_checkpoint_dir
+from ..sources.tables import stored_once
 from .constraints import row_local_violations
 from .sequence import rank_in_order
 
+ship_with_tasks(__name__)
+
 
 class BatchRejected(ValueError):
     """One bad row fails the whole batch."""
@@ -130,36 +135,76 @@ def without_existing(batch: DataFrame, existing: DataFrame, keys: list[str]) ->
     return out
 
 
+def conflict_groups(rows: DataFrame, keys: list[str], order_by: str) -> DataFrame:
+    """``rows`` with ``group``: the earliest ``order_by`` that a row is linked to over shared keys, in any number of steps.
+
+    Every row starts as a group of its own.  In each round a group joins the earliest one that shares a key
+    with any of its rows, and then the one that this has joined.  At least half of the groups that still have such a
+    neighbour disappear each time, so the number of rounds grows with the logarithm of the longest chain.
+    """
+    grouped = rows.select(order_by, *keys, F.col(order_by).alias("group"))
+    while True:
+        reached = grouped
+        for k in keys:
+            earliest = grouped.filter(F.col(k).isNotNull()).groupBy(k).agg(F.min("group").alias(f"__by_{k}"))
+            reached = reached.join(earliest, k, "left")
+        joined = stored_once(reached.groupBy("group").agg(F.min(F.least("group", *[f"__by_{k}" for k in keys])).alias("to")), "joined-groups")
+        if joined.filter(F.col("to") != F.col("group")).isEmpty():
+            return grouped
+        further = joined.select(F.col("group").alias("to"), F.col("to").alias("further"))
+        grouped = stored_once(grouped.join(joined.join(further, "to"), "group").select(order_by, *keys, F.col("further").alias("group")),
+                              "conflict-groups")
+
+
+def _walk_conflicts(keys: list[str], order_by: str) -> Callable:
+    """Rows sorted by group and arrival -> those accepted; only the keys taken in one group are remembered."""
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, taken = None, set()
+        for batch in batches:
+            accepted = []
+            for row in batch[["group", order_by, *keys]].astype(object).itertuples(index=False):
+                if row[0] != group:
+                    group, taken = row[0], set()
+                own = {(k, v) for k, v in zip(keys, row[2:]) if not pd.isna(v)}
+                if not own & taken:
+                    taken |= own
+                    accepted.append(row[1])
+            yield pd.DataFrame({order_by: pd.Series(accepted, dtype=batch[order_by].dtype)})
+    return walk
+
+
 def accept_without_conflicts(existing: DataFrame, batch: DataFrame, keys: list[str],
-                             order_by: str) -> DataFrame:
+                             order_by: str, rounds: int = 3) -> DataFrame:
     """Batch ``order_by`` values accepted when clashing rows are skipped.
 
     In arrival order, a row is skipped when any of its keys equals that of an
     existing row or of an earlier accepted row; a skipped row blocks nothing.
-    Resolved in rounds: a candidate that comes first on all its keys is
-    certainly accepted, and later candidates sharing a key with it are
-    skipped.  Every round settles at least the earliest candidate; lineage
-    is cut each round with a reliable checkpoint.
+
+    Most rows are settled in a few ``rounds``: a candidate that comes first on all its keys is
+    certainly accepted, and later candidates sharing a key with it are skipped.
+    What is left are long chains of clashes.  Rows of one chain are brought
+    together and walked in arrival order.
     """
-    ensure_checkpoint_dir(batch.sparkSession)
-    candidates = without_existing(batch.select(order_by, *keys), existing, keys)
-    accepted = []
-    while True:
+    candidates = stored_once(without_existing(batch.select(order_by, *keys), existing, keys), "candidates")
+    accepted = [batch.select(order_by).filter(F.lit(False))]
+    for _ in range(rounds):
+        if candidates.isEmpty():
+            break
         first = candidates
         for k in keys:
             first = first_in_batch_of(first, candidates, k, order_by)
-        newly = first.select(order_by, *keys).checkpoint()
-        if not newly.limit(1).collect():
-            break
+        newly = stored_once(first.select(order_by, *keys), "accepted")
         accepted.append(newly.select(order_by))
         rest = candidates.join(newly.select(order_by), order_by, "left_anti")
         for k in keys:
             rest = rest.join(newly.select(k).filter(F.col(k).isNotNull()), k, "left_anti")
-        candidates = rest.checkpoint()
-        if not candidates.limit(1).collect():
-            break
-    if not accepted:
-        return batch.select(order_by).limit(0)
+        candidates = stored_once(rest, "candidates")
+    if not candidates.isEmpty():
+        # Keys travel as text, which keeps large numbers exact in rows where another key is missing.
+        texts = candidates.select(order_by, *[F.col(k).cast("string").alias(k) for k in keys])
+        grouped = conflict_groups(texts, keys, order_by).repartition("group").sortWithinPartitions("group", order_by)
+        kind = batch.schema[order_by].dataType.simpleString()
+        accepted.append(stored_once(grouped.mapInPandas(_walk_conflicts(keys, order_by), f"{order_by} {kind}"), "accepted"))
     return reduce(lambda a, b: a.unionByName(b), accepted)
 
 

@@ -53,9 +53,13 @@ def stock_shortfalls(requests: DataFrame, products: DataFrame,
     """Requests at which running demand for their product exceeds its stock.
 
     Demand equal to stock is allowed; untracked (NULL) stock is never short.
-    An empty result means the batch passes.
+    An empty result means the batch passes.  Each product's whole demand is summed up
+    first; only requests for products that run short are put in order.
     """
-    run = running_total(admission_batch(requests, products), "request_id", ["product_id"],
+    batch = admission_batch(requests, products)
+    short = (batch.filter("stock IS NOT NULL").groupBy("product_id", "stock")
+             .agg(F.sum("quantity").alias("demand")).filter("demand > stock").select("product_id"))
+    run = running_total(batch.join(short, "product_id", "left_semi"), "request_id", ["product_id"],
                         "quantity", "running_demand", pieces)
     return (run.filter(F.col("stock").isNotNull() & (F.col("stock") < F.col("running_demand")))
             .select("request_id", "product_id", "running_demand",

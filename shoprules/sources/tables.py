@@ -3,9 +3,9 @@
 Tables live as Parquet under a folder, one ``<name>.parquet`` per table.  A read
 applies the declared schema and refuses a file whose columns or types differ
 from it, rather than silently casting or filling missing columns with NULL.
-Writes go through Spark's file commit protocol, so a failed job leaves no
-visible partial table; existence of targets is checked before anything is
-written.
+A table is written beside its target and moved there once complete, so a failed
+job leaves no partial table; existence of targets is checked before anything
+is written.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ class TargetExists(FileExistsError):
     """A write in 'error' mode found its target already present."""
 
 
-WRITE_MODES = {"error": "errorifexists", "errorifexists": "errorifexists",
-               "ignore": "ignore", "overwrite": "overwrite", "append": "append"}
+WRITE_MODES = ("error", "errorifexists", "ignore", "overwrite", "append")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -81,12 +80,6 @@ def stored_once(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared work folder if unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_work_dir(spark)}/lineage")
-
-
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns in declared order; types must already match."""
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -121,29 +114,51 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), SPECS[name])
 
 
-def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "error") -> None:
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "error") -> str | None:
     """Store a typed table.
 
     ``error`` fails if the target exists, ``ignore`` leaves an existing target
     untouched, ``overwrite`` replaces it and ``append`` adds files to it.
+
+    Except for ``append``, the table is written beside the target and moved there once it is complete.
+    An overwritten table is moved aside first, and back if the new one cannot take its place.  So the
+    target always holds the whole old or the whole new table.  The old one is not deleted: its new
+    path is returned, for the caller to restore or remove.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
     out = conform(df, spec)
     spark = df.sparkSession
-    if WRITE_MODES[mode] == "errorifexists" and path_exists(spark, path):
+    if mode == "append":
+        out.write.mode("append").parquet(path)
+        return None
+    target, fs = _fs_path(spark, path)
+    if fs.exists(target) and mode != "overwrite":
+        if mode == "ignore":
+            return None
         raise TargetExists(path)
-    if WRITE_MODES[mode] != "overwrite":
-        out.write.mode(WRITE_MODES[mode]).parquet(path)
-        return
-    # Spark deletes the old table before it writes.  All work is therefore done beforehand, into a folder beside
-    # the target; what is left to do after the deletion is a plain copy.
-    made, fs = _fs_path(spark, f"{path.rstrip('/')}.new-{uuid.uuid4().hex}")
+    run = uuid.uuid4().hex
+    made, aside = (_fs_path(spark, f"{path.rstrip('/')}.{kind}-{run}")[0] for kind in ("new", "old"))
     try:
         out.write.parquet(made.toString())
-        spark.read.schema(out.schema).parquet(made.toString()).write.mode("overwrite").parquet(path)
-    finally:
+        if not fs.exists(target):
+            _rename(fs, made, target)
+            return None
+        _rename(fs, target, aside)
+        try:
+            _rename(fs, made, target)
+        except BaseException:
+            _rename(fs, aside, target)
+            raise
+        return aside.toString()
+    except BaseException:
         fs.delete(made, True)
+        raise
 
 
 @contextmanager
@@ -158,8 +173,7 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
     made, _ = _fs_path(spark, f"{path.rstrip('/')}.new-{uuid.uuid4().hex}")
     try:
         yield made.toString()
-        if not fs.rename(made, target):
-            raise OSError(f"could not move the finished tables to {path}")
+        _rename(fs, made, target)
     except BaseException:
         fs.delete(made, True)
         raise

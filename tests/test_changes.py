@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import datetime as dt
 from decimal import Decimal
 
@@ -71,6 +72,24 @@ def test_conflict_chain_needs_several_rounds(spark):
     assert accepted == {1, 3, 5}
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_long_conflict_chain(spark, shuffled):
+    """A thousand rows, each clashing with the next alternately on id and email, in order and in a random order."""
+    places = list(range(1000))
+    if shuffled:
+        random.Random(4).shuffle(places)
+    batch = [(arrival, (k + 1) // 2, f"mail {k // 2}" if k % 7 else None) for arrival, k in enumerate(places)]
+    taken, want = set(), set()
+    for arrival, key, email in batch:
+        own = {key, email} - {None}
+        if not own & taken:
+            taken |= own
+            want.add(arrival)
+    existing = spark.createDataFrame([], "id long, email string")
+    rows = spark.createDataFrame(batch, "arrival long, id long, email string")
+    assert {r["arrival"] for r in accept_without_conflicts(existing, rows, ["id", "email"], "arrival").collect()} == want
+
+
 def test_update_where_leaves_null_condition_rows(spark):
     customers = sample_shop(spark)["customers"]
     moved = update_where(customers, F.col("city") == "Northtown", {"city": F.lit("Northtown East")})

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import sample_shop
 
+from shoprules.sources import tables
 from shoprules.sources.tables import SchemaMismatch, TargetExists, load_tables, read_table, write_table
 from shoprules.specs import ORDERS, PRODUCTS
 
@@ -63,6 +64,42 @@ def test_loading_refuses_existing_targets_unless_overwriting(spark, small_dir):
     assert again == first
 
 
+@pytest.mark.parametrize("step", [1, 2])
+def test_overwrite_that_breaks_while_moving(spark, monkeypatch, step):
+    """Whichever move fails, the old table stays in place and nothing else is left."""
+    products, folder, moves = sample_shop(spark)["products"], _folder(), []
+    path = os.path.join(folder, "products.parquet")
+    write_table(products, path, PRODUCTS)
+    rename = tables._rename
+
+    def breaks(fs, source, target):
+        moves.append(target)
+        if len(moves) == step:
+            raise OSError("made up for the test")
+        rename(fs, source, target)
+    monkeypatch.setattr(tables, "_rename", breaks)
+    with pytest.raises(OSError):
+        write_table(products.limit(2), path, PRODUCTS, "overwrite")
+    assert read_table(spark, path, PRODUCTS).count() == 5
+    assert os.listdir(folder) == ["products.parquet"]
+
+
+def test_overwritten_table_can_be_restored(spark):
+    products, path = sample_shop(spark)["products"], os.path.join(_folder(), "products.parquet")
+    write_table(products, path, PRODUCTS)
+    old = write_table(products.limit(2), path, PRODUCTS, "overwrite")
+    assert read_table(spark, path, PRODUCTS).count() == 2
+    assert read_table(spark, old, PRODUCTS).count() == 5
+
+
+def test_failed_first_write_leaves_nothing(spark):
+    products, folder = sample_shop(spark)["products"], _folder()
+    broken = products.withColumn("product_name", F.raise_error(F.lit("no")).cast("string"))
+    with pytest.raises(Exception):
+        write_table(broken, os.path.join(folder, "products.parquet"), PRODUCTS)
+    assert os.listdir(folder) == []
+
+
 def test_failed_overwrite_keeps_the_old_table(spark):
     products, folder = sample_shop(spark)["products"], _folder()
     path = os.path.join(folder, "products.parquet")

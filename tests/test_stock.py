@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from rows import T0, frame
 
+from shoprules.operators import stock
 from shoprules.operators.stock import (StockShortfall, admission_batch, admit, deduct_stock, newly_cancelled,
                                        restore_stock, stock_shortfalls)
 from shoprules.specs import ORDER_REQUESTS, ORDERS, PRODUCTS
@@ -79,6 +80,20 @@ def test_shortfalls_allow_exact_stock(spark):
     assert [(r["request_id"], r["running_demand"], r["stock_quantity"]) for r in short] == [(3, 11, 10)]
 
 
+def test_only_products_that_run_short_are_put_in_order(spark, monkeypatch):
+    sorted_products = []
+
+    def noted(rows, *args):
+        sorted_products.extend(r.product_id for r in rows.select("product_id").distinct().collect())
+        return running_total(rows, *args)
+    running_total = stock.running_total
+    monkeypatch.setattr(stock, "running_total", noted)
+    requests = _requests(spark, [(1, 1, 4), (2, 1, 6), (3, 2, 5), (4, 2, 1), (5, 3, 9)])
+    short = stock_shortfalls(requests, _products(spark, {1: 10, 2: 5, 3: None}), 2).collect()
+    assert [r.request_id for r in short] == [4]
+    assert sorted_products == [2]
+
+
 def test_deduct_stock_and_shortfall_names_product(spark):
     products = _products(spark, {1: 10, 2: None, 3: 7})
     batch = _requests(spark, [(1, 1, 4), (2, 1, 6), (3, 2, 9)])
