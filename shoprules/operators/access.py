@@ -110,6 +110,16 @@ def owns(owner: Column, actor: Column) -> Column:
     return F.coalesce(owner == actor, F.lit(False))
 
 
+def may_change(policy_set: str) -> Column:
+    """Whether an account with its ``actor_role`` may change rows at all; never NULL.
+
+    Under the documented role matrix, readonly accounts and anyone without an account change nothing.
+    """
+    if policy_set not in POLICY_SETS:
+        raise ValueError(f"unknown policy set {policy_set!r}")
+    return F.lit(True) if policy_set == SCRIPTED else F.coalesce(F.col("actor_role").isin("admin", "user"), F.lit(False))
+
+
 def may_insert() -> Column:
     """Whether a requested order with its ``actor_role`` may be inserted; never NULL."""
     owner = F.coalesce(F.col("user_id"), F.col("acting_user_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import fits_money
 from ..specs import MONEY, STATUSES
-from .access import acting_roles, is_admin, owns
+from .access import SCRIPTED, acting_roles, is_admin, may_change, owns
 from ..functions.shipping import ship_with_tasks
 from . import replay
 from .sequence import in_pieces, rank_in_order
@@ -29,11 +29,11 @@ PLACEMENT_COLUMNS = ["request_id", "order_id", "accepted", "reason", "user_id",
 
 
 def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, products: DataFrame,
-                 after: int, pieces: int | None = None) -> DataFrame:
+                 after: int, pieces: int | None = None, policy_set: str = SCRIPTED) -> DataFrame:
     """Every request through the insert path; one row per request with its outcome.
 
     ``reason`` is the first failing rule: 'policy' (actor neither admin nor
-    owner), 'constraint' (missing or unknown customer or product, quantity
+    owner, or barred by ``policy_set``), 'constraint' (missing or unknown customer or product, quantity
     below 1, owner not an account, total beyond decimal(12,2)) or 'stock'.
     ``order_id`` is ``after`` plus the request's rank; ``stock_after`` is the
     product's stock after the request (NULL if untracked or unknown).
@@ -47,7 +47,7 @@ def place_orders(requests: DataFrame, users: DataFrame, customers: DataFrame, pr
                F.coalesce(F.col("user_id"), F.col("acting_user_id")) == F.col("_owner"), "left")
     owner = F.coalesce(F.col("user_id"), F.col("acting_user_id"))
     exact_total = F.col("price") * F.col("quantity").cast("decimal(10,0)")
-    policy_ok = is_admin() | owns(owner, F.col("acting_user_id"))
+    policy_ok = may_change(policy_set) & (is_admin() | owns(owner, F.col("acting_user_id")))
     constraint_ok = (F.coalesce(F.col("_customer"), F.lit(False)) & F.coalesce(F.col("_product"), F.lit(False))
                      & F.coalesce(F.col("quantity") >= 1, F.lit(False))
                      & F.coalesce(F.col("_owner_known"), F.lit(False))
@@ -130,10 +130,10 @@ def _value(v):
 
 
 def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
-                  pieces: int | None = None) -> DataFrame:
+                  pieces: int | None = None, policy_set: str = SCRIPTED) -> DataFrame:
     """Replay an order change feed; one row per update with its outcome and the order after it.
 
-    Outcomes: 'no_order', 'skipped' (actor neither admin nor current owner),
+    Outcomes: 'no_order', 'skipped' (actor neither admin nor current owner, or barred by ``policy_set``),
     'refused' (the new row breaks a rule) or 'applied'.  ``restored`` is the
     quantity returned to stock when an update moves the order into
     'cancelled'.
@@ -147,7 +147,9 @@ def apply_updates(updates: DataFrame, orders: DataFrame, users: DataFrame,
     """
     if pieces is None:
         pieces = 1 + updates.count() // UPDATES_PER_PIECE
-    u = acting_roles(updates, users).withColumn("_admin", is_admin())
+    # A barred account acts as nobody, who owns nothing.
+    u = (acting_roles(updates, users).withColumn("_admin", is_admin())
+         .withColumn("acting_user_id", F.when(may_change(policy_set), F.col("acting_user_id"))))
     stored = orders.select("order_id", F.col("user_id").alias("_owner"), F.col("quantity").alias("_quantity"),
                            F.col("status").alias("_status"), F.lit(True).alias("_found"))
     u = in_pieces(u.join(stored, "order_id", "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(False))),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.constraints import row_rules
 from ..sources.tables import (fresh_output_dir, new_folder, read_db, read_named, read_orders, stored_once, table_path,
                               write_table)
-from ..specs import SPECS, STORED_TABLES
+from ..specs import SPECS, STATUSES, STORED_TABLES
 from .quality import row_rule_parts
 
 
@@ -131,3 +131,63 @@ def _judged_sql() -> str:
 
 
 LOAD_VALID_SHOP_SQL = _judged_sql()
+
+
+#: Columns whose texts are grouped by spelling; each takes the most frequent one.
+SPELLED_COLUMNS = {"products": "category", "customers": "city", "payments": "payment_method"}
+
+
+def usual_spellings(df: DataFrame, column: str) -> DataFrame:
+    """``old_value, new_value`` for each text of a column that another spelling of it outnumbers.
+
+    Texts are alike if they differ only by case and surrounding spaces.  The smallest of equally frequent ones wins.
+    """
+    counted = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("old_value")).agg(F.count(F.lit(1)).alias("_n"))
+    alike = counted.withColumn("_alike", F.lower(F.trim("old_value")))
+    usual = alike.groupBy("_alike").agg(F.min(F.struct(-F.col("_n"), F.col("old_value").alias("new_value"))).alias("_usual"))
+    return alike.join(usual, "_alike").select("old_value", "_usual.new_value").filter("old_value <> new_value")
+
+
+def repair_shop_values(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend statuses, categories, cities and payment methods that differ from a proper value by case or padding.
+
+    Writes the four tables with the mended values and returns each changed value.  On its own result the job
+    changes nothing.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "repaired_values")
+    db = read_db(spark, tables_dir)
+    status = F.lower(F.trim("status"))
+    spellings = {"orders": ("status", db["orders"].select(F.col("status").alias("old_value"), status.alias("new_value"))
+                            .filter(F.col("new_value").isin(*STATUSES) & (F.col("old_value") != F.col("new_value"))).distinct())}
+    spellings |= {t: (c, usual_spellings(db[t], c)) for t, c in SPELLED_COLUMNS.items()}
+    changes = []
+    with new_folder(spark, out_dir) as folder:
+        for table, (column, changed) in spellings.items():
+            changed = stored_once(changed, "spellings")
+            rows = db[table].join(changed, F.col(column) == F.col("old_value"), "left")
+            write_table(rows.withColumn(column, F.coalesce("new_value", column)), table_path(folder, table), SPECS[table])
+            changes.append(rows.filter("new_value IS NOT NULL").select(
+                F.lit(table).alias("table_name"), F.col(SPECS[table].key).cast("string").alias("row_key"),
+                F.lit(column).alias("column_name"), "old_value", "new_value"))
+    return reduce(lambda a, b: a.unionByName(b), changes)
+
+
+def _usual_spelling_sql(table: str, source: str, key: str, column: str) -> str:
+    return f"""
+SELECT '{table}', CAST(t.{key} AS VARCHAR), '{column}', t.{column}, u.best
+FROM {source} t JOIN (
+  SELECT alike, first(v ORDER BY n DESC, v) AS best
+  FROM (SELECT {column} AS v, lower(trim({column}, ' ')) AS alike, count(*) AS n FROM {source} s GROUP BY 1, 2)
+  GROUP BY alike) u ON u.alike = lower(trim(t.{column}, ' '))
+WHERE t.{column} <> u.best"""
+
+
+REPAIR_SHOP_VALUES_SQL = """
+SELECT 'orders' AS table_name, CAST(order_id AS VARCHAR) AS row_key, 'status' AS column_name, status AS old_value,
+       lower(trim(status, ' ')) AS new_value
+FROM (SELECT DISTINCT * FROM store_orders)
+WHERE lower(trim(status, ' ')) IN ('pending', 'paid', 'shipped', 'cancelled', 'completed')
+  AND status <> lower(trim(status, ' '))
+""" + "".join("UNION ALL" + _usual_spelling_sql(*parts) + "\n" for parts in (
+    ("products", "products", "product_id", "category"), ("customers", "customers", "customer_id", "city"),
+    ("payments", "(SELECT DISTINCT * FROM payments)", "payment_id", "payment_method")))

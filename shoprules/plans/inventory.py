@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import line_total
+from ..operators.access import SCRIPTED
 from ..operators.lifecycle import apply_updates, place_orders
 from ..operators.stock import (admission_batch, admit, cancelled_ids, mark_paid, newly_cancelled, restore_stock,
                                stock_shortfalls)
@@ -134,7 +135,8 @@ class OrdersRefused(ValueError):
 
 
 def place_requested_orders(spark: SparkSession, tables_dir: str, after: int | None = None, as_of=AS_OF,
-                           out_dir: str | None = None, on_error: str = "reject") -> DataFrame:
+                           out_dir: str | None = None, on_error: str = "reject",
+                           policy_set: str = SCRIPTED) -> DataFrame:
     """Run every order request through the insert path and record each outcome.
 
     Writes the orders table with the accepted orders appended (status
@@ -151,7 +153,8 @@ def place_requested_orders(spark: SparkSession, tables_dir: str, after: int | No
     if after is None:
         after = largest(read_named(spark, tables_dir, "orders"), "order_id")  # copies do not change the maximum
     outcomes_path = f"{out_dir}/order_request_outcomes.parquet"
-    place_orders(requests, db["app_users"], db["customers"], db["products"], after).write.parquet(outcomes_path)
+    place_orders(requests, db["app_users"], db["customers"], db["products"], after, policy_set=policy_set).write.parquet(
+        outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     if on_error == "raise":
         refused = outcomes.filter(~F.col("accepted")).select("request_id", "reason").limit(1).collect()
@@ -172,7 +175,9 @@ def place_requested_orders(spark: SparkSession, tables_dir: str, after: int | No
     return outcomes
 
 
-PLACE_ORDERS_SQL = f"""
+def placement_sql(may_change: str = "true") -> str:
+    """Reference SQL of order placement; ``may_change`` bars actors by their role ``actor_role``."""
+    return f"""
 WITH RECURSIVE r AS (
   SELECT q.request_id, q.product_id, q.quantity, q.acting_user_id,
          (SELECT max(order_id) FROM store_orders) + row_number() OVER (ORDER BY q.request_id) AS order_id,
@@ -184,7 +189,8 @@ WITH RECURSIVE r AS (
   LEFT JOIN products p ON p.product_id = q.product_id),
 j AS (
   SELECT r.*, CASE
-    WHEN NOT (coalesce(actor_role = 'admin', false) OR coalesce(owner = acting_user_id, false)) THEN 'policy'
+    WHEN NOT ({may_change} AND (coalesce(actor_role = 'admin', false) OR coalesce(owner = acting_user_id, false)))
+      THEN 'policy'
     WHEN NOT (known_customer AND known_product AND coalesce(quantity >= 1, false)
               AND coalesce(owner IN (SELECT id FROM app_users), false)
               AND coalesce(abs(exact_total) <= 9999999999.99, false)) THEN 'constraint'
@@ -206,6 +212,9 @@ FROM j LEFT JOIN walk w ON w.request_id = j.request_id AND w.rn > 0
 """
 
 
+PLACE_ORDERS_SQL = placement_sql()
+
+
 def post_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record the payment feed: accept payments of existing orders and mark those orders paid.
 
@@ -237,7 +246,8 @@ FROM acc
 """
 
 
-def apply_order_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_order_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        policy_set: str = SCRIPTED) -> DataFrame:
     """Apply the order change feed as each acting account, under the row policies.
 
     Applied updates reprice the order at the current price; a change into
@@ -249,8 +259,8 @@ def apply_order_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_output_dir(spark, "apply_order_updates")
     db = read_db(spark, tables_dir)
     outcomes_path = f"{out_dir}/order_update_outcomes.parquet"
-    apply_updates(read_named(spark, tables_dir, "order_updates"), db["orders"], db["app_users"]).write.parquet(
-        outcomes_path)
+    apply_updates(read_named(spark, tables_dir, "order_updates"), db["orders"], db["app_users"],
+                  policy_set=policy_set).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     prices = db["orders"].select("order_id", "product_id").join(
         db["products"].select("product_id", "price"), "product_id", "left")
@@ -274,10 +284,15 @@ def apply_order_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return result.select("update_id", "outcome", "status", "quantity", "total_amount", "user_id")
 
 
-APPLY_ORDER_UPDATES_SQL = f"""
+def order_changes_sql(actor: str = "upd.acting_user_id", in_order: str = "upd.update_id") -> str:
+    """Reference SQL that begins with ``walk``: every order (``rn = 0``) and its state after each update.
+
+    ``actor`` is the acting account (``a`` is its row), ``in_order`` the order in which updates apply.
+    """
+    return f"""
 WITH RECURSIVE o AS {ORDERS_SQL},
-u AS (SELECT upd.*, coalesce(a.role = 'admin', false) AS adm,
-             row_number() OVER (PARTITION BY upd.order_id ORDER BY upd.update_id) AS rn
+u AS (SELECT upd.* REPLACE ({actor} AS acting_user_id), coalesce(a.role = 'admin', false) AS adm,
+             row_number() OVER (PARTITION BY upd.order_id ORDER BY {in_order}) AS rn
       FROM order_updates upd LEFT JOIN app_users a ON a.id = upd.acting_user_id
       WHERE upd.order_id IN (SELECT order_id FROM o)),
 walk AS (
@@ -300,7 +315,10 @@ walk AS (
                   OR (NOT u.adm AND NOT coalesce(coalesce(u.user_id, w.own) = u.acting_user_id, false))
                   THEN 'refused'
                 ELSE 'applied' END AS outcome
-    FROM walk w JOIN u ON u.order_id = w.order_id AND u.rn = w.rn + 1))
+    FROM walk w JOIN u ON u.order_id = w.order_id AND u.rn = w.rn + 1))"""
+
+
+UPDATE_OUTCOMES_SQL = """
 SELECT w.update_id, w.outcome,
        CASE WHEN w.outcome = 'applied' THEN w.st END AS status,
        CASE WHEN w.outcome = 'applied' THEN w.q END AS quantity,
@@ -312,3 +330,5 @@ UNION ALL
 SELECT update_id, 'no_order', NULL, NULL, NULL, NULL FROM order_updates
 WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM o)
 """
+
+APPLY_ORDER_UPDATES_SQL = order_changes_sql() + UPDATE_OUTCOMES_SQL

@@ -7,14 +7,17 @@ unique key with an existing or earlier accepted row is skipped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import derived_uuid, fits_length
 from ..operators.changes import (BatchRejected, Change, accept_without_conflicts, apply_defaults, assign_serial,
                                  first_in_batch, insert, without_existing)
+from ..operators.constraints import row_rules
 from ..operators.identity import link_new_customers
-from ..sources.tables import fresh_output_dir, read_named, write_table
+from ..sources.tables import fresh_output_dir, new_folder, read_named, stored_once, table_path, write_table
 from ..specs import APP_USERS, CUSTOMERS, ORDERS, PRODUCTS, ROLES
 from .params import AS_OF, AS_OF_SQL, UUID_SALT, largest, sql_literal
 
@@ -282,6 +285,33 @@ def insert_products(products: DataFrame, batch: DataFrame, as_of=AS_OF, after: i
     return change
 
 
+def ingest_product_batch(products: DataFrame, batch: DataFrame, out_dir: str, as_of=AS_OF,
+                         after: int | None = None) -> DataFrame:
+    """Load submitted products (``arrival``, name, category, price) whose names are new to the catalogue.
+
+    Every submission draws the next key after ``after`` in ``arrival`` order, inserted or not.  Outcomes:
+    'rejected' (a rule of the table is broken), 'skipped' (the name, as typed, is that of a stored product or of an
+    earlier inserted one) or 'inserted'.  Names that stored products already share stay.  Writes ``products`` with the
+    inserted rows, and ``product_outcomes`` with every submission and its outcome, which is also returned.
+    """
+    spark = products.sparkSession
+    if after is None:
+        after = largest(products, "product_id")
+    keyed = assign_serial(batch.select("arrival", "product_name", "category", "price"), "product_id", after, "arrival")
+    rows = apply_defaults(keyed, PRODUCTS, as_of)
+    broken = reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for _, rule in row_rules(PRODUCTS)])
+    judged = stored_once(rows.withColumn("_broken", broken), "submitted-products")
+    # With a single key, the first of those that share it is accepted and blocks the others.
+    new = first_in_batch(without_existing(judged.filter("NOT _broken"), products, ["product_name"]), "product_name", "arrival")
+    outcome = F.when(F.col("_broken"), "rejected").when(F.col("_new"), "inserted").otherwise("skipped")
+    with new_folder(spark, out_dir) as folder:
+        (judged.join(new.select("product_id", F.lit(True).alias("_new")), "product_id", "left")
+         .select(*PRODUCTS.columns, outcome.alias("outcome")).write.parquet(f"{folder}/product_outcomes.parquet"))
+        inserted = spark.read.parquet(f"{folder}/product_outcomes.parquet").filter("outcome = 'inserted'")
+        write_table(products.unionByName(inserted.drop("outcome")), table_path(folder, "products"), PRODUCTS)
+    return spark.read.parquet(f"{out_dir}/product_outcomes.parquet").select("product_id", "product_name", "outcome")
+
+
 def insert_accounts_skipping_ids(start: DataFrame, batch: DataFrame) -> DataFrame:
     """Accounts from ``batch`` whose id is new, in ``arrival`` order; an email clash fails.
 

@@ -11,7 +11,7 @@ is written.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,13 @@ class TargetExists(FileExistsError):
 WRITE_MODES = ("error", "errorifexists", "ignore", "overwrite", "append")
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(tables_dir: str | Mapping[str, str], name: str) -> str:
+    """Where a table lies: in a folder, or at the path that a mapping of table names gives for it.
+
+    Every job that takes ``tables_dir`` takes such a mapping too, so it can read tables from several folders.
+    """
+    if isinstance(tables_dir, Mapping):
+        return tables_dir[name]
     spec = SPECS.get(name)
     file_name = spec.file_name if spec is not None else name
     return f"{tables_dir.rstrip('/')}/{file_name}.parquet"
@@ -179,6 +185,17 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for tables that only later steps of the same job read; it is removed at the end."""
+    made = fresh_output_dir(spark, job)
+    try:
+        yield made
+    finally:
+        path, fs = _fs_path(spark, made)
+        fs.delete(path, True)
+
+
 def reduce_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     """Keep one row of each group of exact copies.
 
