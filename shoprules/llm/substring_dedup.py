@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
+from ..sources.tables import passing_folder
 from .corpus import read_corpus, stored
 
 LENGTH = 200
@@ -212,20 +213,29 @@ def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``(doc_key, text)`` -> ``(doc_key, ranges)`` with the byte ranges that repeat, possibly overlapping."""
-    found = stored(texts.mapInPandas(_anchor_rows, "doc_key long, place int, gram long, around long"), "anchors")
-    per_gram = (found.groupBy("gram", "around")
-                .agg(F.count("*").alias("n"), F.min("doc_key").alias("doc_key"), F.min_by("place", "doc_key").alias("place"))
-                .selectExpr("*", "count(*) OVER (PARTITION BY gram) AS kinds", "min(n) OVER (PARTITION BY gram) AS fewest"))
-    kinds = stored(per_gram.filter("n > 1 OR kinds > 1"), "anchor-kinds")
-    # Edges of repeated passages: equal anchors, of which some have surroundings of their own.
-    edges = (kinds.filter("kinds > 1 AND fewest = 1").groupBy("doc_key")
-             .agg(F.collect_list(F.struct("place", "gram", "around")).alias("wanted")))
-    n = 1 + kinds.filter("kinds > 1 AND fewest = 1").count() // CONTEXTS
-    contexts = texts.join(edges.hint("shuffle_hash"), "doc_key")
-    at_edges = (contexts.select(F.inline(F.pandas_udf(_surroundings, SURROUNDINGS)("text", "wanted"))).repartition(n, "gram")
-                .mapInPandas(_edge_ranges, "gram long, around long, low int, high int"))
-    whole = kinds.filter("n > 1").select("gram", "around", F.lit(-SIDE).alias("low"), F.lit(LENGTH).alias("high"))
-    ranges = stored(whole.union(at_edges), "repeats")
+    spark = texts.sparkSession
+    with passing_folder(spark, "anchors") as folder:
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+        everywhere = kept(texts.mapInPandas(_anchor_rows, "doc_key long, place int, gram long, around long"), "all")
+        # Most anchors occur once.  They are told apart by a plain count, and only the others go further.
+        often = everywhere.groupBy("gram").count().filter("count > 1").select("gram")
+        found = stored(everywhere.join(often, "gram", "left_semi"), "repeated-anchors")
+        kinds = kept(found.groupBy("gram", "around")
+                     .agg(F.count("*").alias("n"), F.min("doc_key").alias("doc_key"), F.min_by("place", "doc_key").alias("place"))
+                     .selectExpr("*", "count(*) OVER (PARTITION BY gram) AS kinds", "min(n) OVER (PARTITION BY gram) AS fewest"),
+                     "kinds")
+        # Edges of repeated passages: equal anchors, of which some have surroundings of their own.
+        edges = (kinds.filter("kinds > 1 AND fewest = 1").groupBy("doc_key")
+                 .agg(F.collect_list(F.struct("place", "gram", "around")).alias("wanted")))
+        n = 1 + kinds.filter("kinds > 1 AND fewest = 1").count() // CONTEXTS
+        contexts = texts.join(edges.hint("shuffle_hash"), "doc_key")
+        at_edges = (contexts.select(F.inline(F.pandas_udf(_surroundings, SURROUNDINGS)("text", "wanted"))).repartition(n, "gram")
+                    .mapInPandas(_edge_ranges, "gram long, around long, low int, high int"))
+        whole = kinds.filter("n > 1").select("gram", "around", F.lit(-SIDE).alias("low"), F.lit(LENGTH).alias("high"))
+        ranges = stored(whole.union(at_edges), "repeats")
     return (found.join(ranges, ["gram", "around"])
             .groupBy("doc_key").agg(F.collect_set(F.struct((F.col("place") + F.col("low")).alias("low"),
                                                            (F.col("place") + F.col("high")).alias("high"))).alias("ranges")))
