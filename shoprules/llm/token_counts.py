@@ -3,8 +3,7 @@
 Recounting a corpus after every delivery is wasteful.  Here each batch of
 inserted, deleted or revised documents is turned into signed changes of the
 totals, and only those are stored.  Totals are sums of changes.  A batch may be
-committed again after a failure: changes are identified by batch and group, and
-count once.
+committed again after a failure or with corrected figures: its last commit counts.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_with_tasks
-from ..sources.tables import fresh_output_dir
-from .bpe import read_definition, tokenizer
-from .corpus import read_corpus
+from .bpe import tokenizer
 
 GROUP = ["source", "lang", "tokenizer"]
+LOG = "source string, lang string, tokenizer string, n_docs long, n_tokens long, batch string"
 
 ship_with_tasks(__name__)
 
@@ -52,20 +50,16 @@ def signed_changes(inserted: DataFrame | None = None, deleted: DataFrame | None
 
 
 def commit_batch(changes: DataFrame, rollup_dir: str, batch: str) -> None:
-    """Add a batch's changes to the log.  Repeating a commit, in part or whole, changes nothing."""
-    changes.withColumn("batch", F.lit(batch)).write.mode("append").parquet(rollup_dir)
+    """Add a batch's changes to the log, in place of those that it had before.
+
+    Only that batch's partition is replaced.  A batch without any changes leaves the log as it is.
+    """
+    (changes.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(rollup_dir))
 
 
 def totals(spark: SparkSession, rollup_dir: str) -> DataFrame:
-    """Current ``n_docs`` and ``n_tokens`` of every group that has documents."""
-    log = spark.read.parquet(rollup_dir).dropDuplicates(["batch", *GROUP])
-    return log.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).filter(
-        "n_docs <> 0 OR n_tokens <> 0")
-
-
-def corpus_token_totals(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Start a rollup with all documents and return its totals."""
-    counted = count_tokens(read_corpus(spark, tables_dir, "documents"), read_definition(tokenizer_path), "word_bpe_49k")
-    rollup_dir = fresh_output_dir(spark, "token-rollup")
-    commit_batch(signed_changes(inserted=counted), rollup_dir, "initial load")
-    return totals(spark, rollup_dir)
+    """Current ``n_docs`` and ``n_tokens`` of every group that has documents; none for an empty log."""
+    return (spark.read.schema(LOG).parquet(rollup_dir)
+            .groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+            .filter("n_docs <> 0 OR n_tokens <> 0"))

@@ -317,6 +317,39 @@ def test_licences(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(500, 1, "mit"), (501, 0, "cc")}
 
 
+def test_committing_again_replaces_the_batch(spark, tmp_path):
+    log, schema = str(tmp_path / "rollup"), "source string, lang string, tokenizer string, n_tokens long"
+    for tokens in (5, 7):
+        token_counts.commit_batch(token_counts.signed_changes(spark.createDataFrame([("web", None, "v1", tokens)], schema)), log, "1")
+    assert [tuple(r) for r in token_counts.totals(spark, log).collect()] == [("web", None, "v1", 1, 7)]
+
+
+NOTICES = {  # made up for the test from the usual wordings; the last licence does not exist
+    "epl": "Released under the Eclipse Public License 2.0",
+    "reserved": "All rights reserved.",
+    "zlib": "Distributed under the zlib license",
+    "mit": "Permission is hereby granted, free of charge,\nto any person obtaining\na copy of this software\nand its documentation.",
+    "unknown": "Licensed under the Harbour Community License",
+}
+
+
+def test_frequent_wrapped_and_unlisted_notices(spark):
+    """Notices are found however often they occur, also over several lines; ordinary text is left alone."""
+    r = np.random.default_rng(5)
+    words = ["the", "river", "of", "stone", "walks", "under", "and", "this", "free", "home", "to", "person", "work", "public"]
+    prose = [f"The {' '.join(r.choice(words, 12))}." for _ in range(600)]
+    kinds = list(NOTICES)
+    rows = [(i, f"{p}\n{NOTICES[kinds[i % 10]]}" if i % 10 < len(kinds) else p) for i, p in enumerate(prose)]
+    found = licences.scan_licences(spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")).collect()
+    wanted = {(i, 1, kinds[i % 10]) for i, _ in rows if i % 10 < len(kinds)}
+    got = {(f.doc_id, f.paragraph, f.family) for f in found}
+    assert wanted <= got and len(got - wanted) <= 6
+
+
+def test_licences_of_no_documents(spark):
+    assert licences.scan_licences(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
 def test_quality_classifier_on_unseen_documents(spark):
     """Junk made of bars and digits against prose; every second document has a label."""
     r = np.random.default_rng(4)
