@@ -223,20 +223,22 @@ def key_matches(seeds: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Seed rows ``(key_text, tag)`` matched to a table's key compared as text.
 
     Integer keys are matched through a round trip: the text must be the
-    key's plain decimal form, so ' 7' or '007' match nothing.
+    key's plain decimal form, so ' 7' or '007' match nothing.  A key that the
+    table holds several times gives as many equal rows.
     """
     dtype = table.schema[key].dataType.simpleString()
     typed = seeds.withColumn(key, F.expr(f"try_cast(key_text AS {dtype})"))
     if dtype != "string":
         typed = typed.filter(F.col(key).cast("string") == F.col("key_text"))
-    return typed.join(table.select(key), key, "left_semi").select(key, "tag")
+    return table.select(key).join(typed, key).select(key, "tag")
 
 
 def _min_tag(frames: list[DataFrame], key: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames).groupBy(key).agg(F.min("tag").alias("tag"))
 
 
-def cascade(db: dict[str, DataFrame], seeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def cascade(db: dict[str, DataFrame], seeds: dict[str, DataFrame],
+            look_in: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Rows removed by deleting seed rows and everything that depends on them.
 
     ``seeds`` maps a table name to ``key_text, tag`` rows (tag: a number such
@@ -244,30 +246,36 @@ def cascade(db: dict[str, DataFrame], seeds: dict[str, DataFrame]) -> dict[str,
     Edges: accounts own customers and orders, customers and products have
     orders, orders have payments.  Policies play no part in the cascade.
     Returns, per table, the removed keys with their tag.
+
+    Seeds are looked up in ``look_in``, or else in ``db``.  Copies of a row do no harm there, so
+    tables can be given as stored, which saves reducing them first.
     """
     spark = next(iter(db.values())).sparkSession
-    empty = {t: spark.createDataFrame([], f"{SPECS[t].key} {db[t].schema[SPECS[t].key].dataType.simpleString()}, tag long")
-             for t in ("app_users", "customers", "products", "orders", "payments")}
-
-    def seeded(t: str) -> list[DataFrame]:
-        return [key_matches(seeds[t], db[t], SPECS[t].key)] if t in seeds else []
-
-    users = _min_tag(seeded("app_users") or [empty["app_users"]], "id")
-    by_owner = db["customers"].join(users.withColumnRenamed("id", "user_id"), "user_id").select("customer_id", "tag")
-    customers = _min_tag(seeded("customers") + [by_owner], "customer_id")
-    products = _min_tag(seeded("products") or [empty["products"]], "product_id")
-    # One pass over orders: each path is a left join against a removed-key list.
-    reached = (db["orders"].select("order_id", "customer_id", "product_id", "user_id")
-               .join(customers.withColumnRenamed("tag", "_by_customer"), "customer_id", "left")
-               .join(products.withColumnRenamed("tag", "_by_product"), "product_id", "left")
-               .join(users.select(F.col("id").alias("user_id"), F.col("tag").alias("_by_owner")), "user_id", "left")
-               .select("order_id", F.least("_by_customer", "_by_product", "_by_owner").alias("tag"))
-               .filter(F.col("tag").isNotNull()))
-    removed_orders = _min_tag(seeded("orders") + [reached], "order_id")
-    payments = (db["payments"].join(removed_orders, "order_id").groupBy("payment_id")
-                .agg(F.min("tag").alias("tag")))
-    return {"app_users": users, "customers": customers, "products": products,
-            "orders": removed_orders, "payments": payments}
+    removed = {t: spark.createDataFrame([], f"{SPECS[t].key} {db[t].schema[SPECS[t].key].dataType.simpleString()}, tag long")
+               for t in ("app_users", "customers", "products", "orders", "payments")}
+    found = {t: [key_matches(seeds[t], (look_in or db)[t], SPECS[t].key)] for t in seeds}
+
+    if "app_users" in seeds:
+        removed["app_users"] = _min_tag(found["app_users"], "id")
+        found.setdefault("customers", []).append(
+            db["customers"].join(removed["app_users"].withColumnRenamed("id", "user_id"), "user_id").select("customer_id", "tag"))
+    for t in ("customers", "products"):
+        if t in found:
+            removed[t] = _min_tag(found[t], SPECS[t].key)
+    # One pass over orders: each path that rows can be reached by is a left join against a removed-key list.
+    paths = {c: removed[t] for c, t in (("customer_id", "customers"), ("product_id", "products"), ("user_id", "app_users"))
+             if t in found}
+    if paths:
+        reached = db["orders"].select("order_id", *paths)
+        for c, rows in paths.items():
+            reached = reached.join(rows.toDF(c, f"_by_{c}"), c, "left")
+        found.setdefault("orders", []).append(
+            reached.select("order_id", F.array_min(F.array(*[f"_by_{c}" for c in paths])).alias("tag")).filter(F.col("tag").isNotNull()))
+    if "orders" in found:
+        removed["orders"] = _min_tag(found["orders"], "order_id")
+        removed["payments"] = (db["payments"].join(removed["orders"], "order_id").groupBy("payment_id")
+                               .agg(F.min("tag").alias("tag")))
+    return removed
 
 
 def removed_rows(removed: dict[str, DataFrame]) -> DataFrame:

@@ -107,7 +107,8 @@ def delete_requested(spark: SparkSession, tables_dir: str, table: str, out_dir:
     out_dir = out_dir or fresh_output_dir(spark, f"cascade_delete_{table}")
     db = read_db(spark, tables_dir)
     seeds = {table: requested_keys(read_named(spark, tables_dir, "delete_requests"), table)}
-    return apply_cascade(spark, db, cascade(db, seeds), out_dir).drop("tag")
+    stored = {table: read_named(spark, tables_dir, table)}
+    return apply_cascade(spark, db, cascade(db, seeds, stored), out_dir).drop("tag")
 
 
 def delete_requested_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import T0, frame, sample_shop, uid
 
-from shoprules.operators.changes import (BatchRejected, accept_without_conflicts, apply_defaults, assign_serial,
+from shoprules.operators.changes import (BatchRejected, accept_without_conflicts, apply_defaults, assign_serial, cascade,
                                          delete_cascade, insert, update_where)
 from shoprules.specs import APP_USERS, CUSTOMERS, ORDERS, PRODUCTS
 
@@ -137,6 +137,15 @@ def test_keys_are_matched_as_text(spark):
     assert _removed(change) == {("products", "3"), ("orders", "3"), ("payments", "12")}
 
 
+def test_deleting_orders_does_not_search_them_by_customer_product_or_owner(spark):
+    db = _db_with_owners(spark)
+    seeds = {"orders": spark.createDataFrame([("1", 7), ("1", 5), ("999", 1)], "key_text string, tag long")}
+    removed = cascade(db, seeds, {"orders": db["orders"].union(db["orders"])})
+    assert {t: sorted(tuple(r) for r in rows.collect()) for t, rows in removed.items()} == {
+        "app_users": [], "customers": [], "products": [], "orders": [(1, 5)], "payments": [(10, 5), (11, 5)]}
+    assert "LeftOuter" not in removed["payments"]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_new_accounts_skip_known_ids_and_fail_on_a_taken_email(spark):
     from shoprules.plans.loading import insert_accounts_skipping_ids
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rows import sample_shop
 
 from shoprules.sources import tables
-from shoprules.sources.tables import SchemaMismatch, TargetExists, load_tables, read_table, write_table
+from shoprules.sources.tables import (SchemaMismatch, TargetExists, load_tables, read_orders, read_table,
+                                      write_table)
 from shoprules.specs import ORDERS, PRODUCTS
 
 
@@ -109,3 +110,13 @@ def test_failed_overwrite_keeps_the_old_table(spark):
         write_table(broken, path, PRODUCTS, "overwrite")
     assert read_table(spark, path, PRODUCTS).count() == 5
     assert os.listdir(folder) == ["products.parquet"]
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark, tmp_path):
+    rows = sample_shop(spark)["orders"]
+    path = str(tmp_path / "store_orders.parquet")
+    rows.union(rows).write.parquet(path)
+    orders = read_orders(spark, str(tmp_path))
+    assert orders.count() == rows.count()
+    plan = orders._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
