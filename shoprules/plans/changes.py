@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.access import acting_roles, is_admin, owns
-from ..operators.changes import cascade, removed_rows, update_where
+from ..operators.changes import cascade, key_matches, removed_rows, update_where
 from ..operators.identity import default_owner
 from ..operators.pricing import price_orders
 from ..sources.tables import fresh_output_dir, read_db, read_named, write_table
@@ -259,7 +259,9 @@ def admin_order_deletions(spark: SparkSession, tables_dir: str, out_dir: str | N
     requests = acting_roles(read_named(spark, tables_dir, "delete_requests")
                             .filter(F.col("target_table") == "orders")
                             .withColumn("key_text", F.trim("target_key")), db["app_users"])
-    keys = db["orders"].select(F.col("order_id").cast("string").alias("key_text"), F.lit(True).alias("_found"))
+    stored = {"orders": read_named(spark, tables_dir, "orders")}
+    keys = (key_matches(requests.select("key_text", F.col("request_id").alias("tag")), stored["orders"], "order_id")
+            .select(F.col("order_id").cast("string").alias("key_text"), F.lit(True).alias("_found")).distinct())
     judged = requests.join(keys, "key_text", "left").withColumn(
         "outcome", F.when(~is_admin(), "refused").when(F.col("_found"), "deleted").otherwise("not_found"))
     judged.select("request_id", "outcome").write.parquet(f"{out_dir}/delete_request_outcomes.parquet")
@@ -267,7 +269,7 @@ def admin_order_deletions(spark: SparkSession, tables_dir: str, out_dir: str | N
     deleted = (outcomes.filter(F.col("outcome") == "deleted")
                .join(requests.select("request_id", "key_text"), "request_id")
                .select("key_text", F.col("request_id").alias("tag")))
-    apply_cascade(spark, db, cascade(db, {"orders": deleted}), out_dir)
+    apply_cascade(spark, db, cascade(db, {"orders": deleted}, stored), out_dir)
     return outcomes
 
 
