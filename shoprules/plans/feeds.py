@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import fresh_output_dir, new_folder, passing_folder, read_named, table_path
+from ..sources.tables import WithoutCopies, fresh_output_dir, new_folder, passing_folder, read_named, table_path
 from ..specs import SPECS
 from .changes import carry_out_delete_requests
 from .inventory import apply_order_changes, place_requested_orders, post_payments
@@ -35,8 +35,9 @@ def run_waiting_feeds(spark: SparkSession, tables_dir: str, as_of=AS_OF, out_dir
     out_dir = out_dir or fresh_output_dir(spark, "shop_feeds")
     tables = {name: table_path(tables_dir, name) for name in SPECS}
 
-    def changed(folder: str, *names: str) -> None:
+    def changed(folder: str, *names: str, reduced: tuple[str, ...] = ()) -> None:
         tables.update({name: table_path(folder, name) for name in names})
+        tables.update({name: WithoutCopies(table_path(folder, name)) for name in reduced})
 
     with passing_folder(spark, "feed_steps") as steps, new_folder(spark, out_dir) as final:
         signups = ingest_customer_batch(spark, tables, as_of=as_of, out_dir=f"{steps}/signups")
@@ -49,11 +50,11 @@ def run_waiting_feeds(spark: SparkSession, tables_dir: str, as_of=AS_OF, out_dir
 
         posted = post_payments(spark, tables, out_dir=f"{steps}/payments")
         refused.append(_refused(posted, "payments", F.when(~F.col("accepted"), "no_order")))
-        changed(f"{steps}/payments", "orders", "payments")
+        changed(f"{steps}/payments", reduced=("orders", "payments"))
 
         updated = apply_order_changes(spark, tables, out_dir=f"{steps}/updates")
         refused.append(_refused(updated, "order_updates", _unless("outcome", "applied")))
-        changed(f"{steps}/updates", "orders", "products")
+        changed(f"{steps}/updates", "products", reduced=("orders",))
 
         carry_out_delete_requests(spark, tables, out_dir=final)
         judged = spark.read.parquet(f"{final}/delete_request_outcomes.parquet")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rows import sample_shop
 
 from shoprules.sources import tables
-from shoprules.sources.tables import (SchemaMismatch, TargetExists, load_tables, read_orders, read_table,
+from shoprules.sources.tables import (SchemaMismatch, TargetExists, WithoutCopies, load_tables, read_orders, read_table,
                                       write_table)
 from shoprules.specs import ORDERS, PRODUCTS
 
@@ -112,7 +112,7 @@ def test_failed_overwrite_keeps_the_old_table(spark):
     assert os.listdir(folder) == ["products.parquet"]
 
 
-def test_copies_are_looked_for_after_the_shuffle(spark, tmp_path):
+def test_copies_are_looked_for_after_the_shuffle_and_only_where_there_can_be_any(spark, tmp_path):
     rows = sample_shop(spark)["orders"]
     path = str(tmp_path / "store_orders.parquet")
     rows.union(rows).write.parquet(path)
@@ -120,3 +120,4 @@ def test_copies_are_looked_for_after_the_shuffle(spark, tmp_path):
     assert orders.count() == rows.count()
     plan = orders._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert read_orders(spark, {"orders": WithoutCopies(path)}).count() == 2 * rows.count()
