@@ -26,8 +26,9 @@ def order_versions(updates: DataFrame, orders: DataFrame, products: DataFrame, u
     in_turn = made.withColumn("update_id", F.col("_place"))
     applied = apply_updates(in_turn.drop("_made", "_place"), orders, users).filter("outcome = 'applied'")
     numbered = running_total(applied, "update_id", ["order_id"], out="version").withColumnRenamed("update_id", "_place")
-    prices = orders.select("order_id", "product_id").join(products.select("product_id", "price"), "product_id", "left")
-    later = (numbered.join(made.select("_place", "_made"), "_place").join(prices, "order_id")
+    # Only changed orders are met with their product: all orders of a popular one would fill a single task.
+    later = (numbered.join(made.select("_place", "_made"), "_place").join(orders.select("order_id", "product_id"), "order_id")
+             .join(products.select("product_id", "price"), "product_id", "left")
              .withColumn("total_amount", line_total("price", "quantity"))
              .select("order_id", F.col("version").cast("int").alias("version"), "quantity", "status", "total_amount", "user_id",
                      F.col("_made.update_id").alias("update_id"), F.col("_made.updated_at").alias("valid_from")))

@@ -262,9 +262,9 @@ def apply_order_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
     apply_updates(read_named(spark, tables_dir, "order_updates"), db["orders"], db["app_users"],
                   policy_set=policy_set).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
-    prices = db["orders"].select("order_id", "product_id").join(
-        db["products"].select("product_id", "price"), "product_id", "left")
-    result = (outcomes.join(prices, "order_id", "left")
+    # Only changed orders are met with their product: all orders of a popular one would fill a single task.
+    result = (outcomes.join(db["orders"].select("order_id", "product_id"), "order_id", "left")
+              .join(db["products"].select("product_id", "price"), "product_id", "left")
               .withColumn("total_amount", F.when(F.col("outcome") == "applied", line_total("price", "quantity"))
                           .otherwise(F.lit(None).cast(MONEY))))
     final = (result.filter(F.col("outcome") == "applied").groupBy("order_id")

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from compare import _rows, spark_rows
+from rows import T0, frame, sample_shop, uid
 
 from shoprules.plans import feeds
+from shoprules.plans.history import order_versions
 from shoprules.sources.tables import path_exists, shared_work_dir, table_path
 from shoprules.specs import SPECS, STATUSES
 
@@ -134,3 +136,12 @@ def test_a_failing_step_leaves_nothing(spark, small_dir, monkeypatch):
         feeds.run_waiting_feeds(spark, small_dir, out_dir=out)
     assert not path_exists(spark, out)
     assert not [f for f in set(os.listdir(shared_work_dir(spark))) - before if "feed" in f]
+
+
+def test_only_changed_orders_are_met_with_their_product(spark):
+    db = sample_shop(spark)
+    updates = frame(spark, SPECS["order_updates"], [(1, 1, uid(1), 2, None, None, T0)])
+    plan = order_versions(updates, db["orders"], db["products"], db["app_users"])._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    priced = next(i for i, line in enumerate(joins) if "(product_id" in line)
+    assert "(order_id" in joins[priced + 1] and joins[priced + 1].index("Join ") > joins[priced].index("Join ")
