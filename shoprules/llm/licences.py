@@ -1,25 +1,30 @@
 """Find licence notices in texts and name the licence family.
 
-Every paragraph goes through a logistic regression over its words and
-word pairs, trained on short notices of each family and on ordinary paragraphs
-of the corpus.  A prediction counts only if it is surer than nearly all
-predictions on ordinary paragraphs, and if the paragraph also holds most words of
+Every paragraph goes through a logistic regression over those of its words and
+word pairs that occur in licence notices.  It is trained on short notices of each family
+and on all ordinary paragraphs of the corpus.  A prediction counts only if it is surer than
+nearly all predictions on ordinary paragraphs, and if the paragraph also holds most words of
 one of the family's notices.  Surely licence-like paragraphs that match no
 notice are reported as ``unknown``.
 
+The texts are read once.  What is kept of a paragraph are its terms, and paragraphs with
+the same terms are learned as one row that weighs as much as all of them.
+
 Everything runs as DataFrame operations and Spark's own machine learning.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_corpus, sample_by_hash, stored
+from .corpus import read_corpus, stored
 
 #: Common wordings of licence notices by family.
 NOTICES = {
@@ -51,8 +56,6 @@ FAMILIES = ["none", *NOTICES]
 #: Wording that is no sign of an ordinary paragraph, even if the notice is not listed above.
 RIGHTS = r"(?i)licen[cs]|copyright|rights reserved|permission|permitted|redistribut|public domain|warrant"
 WORDS = r"[^a-z0-9.]+"
-ORDINARY = 5000  # ordinary paragraphs to learn from, and as many to calibrate on
-ORDINARY_DOCS = 2000  # documents these are taken from
 CONFIRMED = 0.8  # share of a notice's words that a paragraph must hold
 
 
@@ -71,13 +74,19 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.withColumn("words", _words("line")).filter(F.size("words") > 0)
 
 
+def _terms(words: Column) -> Column:
+    """The words, and each word with the next."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+
+
 def notice_table(spark: SparkSession) -> DataFrame:
     rows = [(FAMILIES.index(f), f, n) for f, notices in NOTICES.items() for n in notices]
     return spark.createDataFrame(rows, "label int, family string, line string").withColumn("words", _words("line"))
 
 
 def _best_share(notices: list) -> dict:
-    """Per family, an expression for the largest share of a notice's words found in ``words``.
+    """Per family, an expression for the largest share of a notice's words found in ``terms``.
 
     Notices of different families often differ by a name only.  So a notice counts only if the paragraph also
     holds half of the words that no other family uses.
@@ -88,7 +97,7 @@ def _best_share(notices: list) -> dict:
             families.setdefault(w, set()).add(row["family"])
 
     def share(words: list):
-        return F.size(F.array_intersect("words", F.array(*map(F.lit, words)))) / len(words)
+        return F.size(F.array_intersect("terms", F.array(*map(F.lit, words)))) / len(words)
 
     shares: dict = {}
     for row in notices:
@@ -99,31 +108,29 @@ def _best_share(notices: list) -> dict:
     return {f: F.greatest(*s) if len(s) > 1 else s[0] for f, s in shares.items()}
 
 
-def train(docs: DataFrame) -> tuple[PipelineModel, float]:
+def train(marked: DataFrame, notices: DataFrame, vocabulary: list[str], shares: dict) -> tuple[PipelineModel, float]:
     """The classifier, and the licence probability that 999 in 1000 ordinary paragraphs stay under.
 
-    Ordinary paragraphs come from about ``ORDINARY_DOCS`` documents and hold no wording about rights.
+    ``marked`` has the ``terms`` of every paragraph, and whether it holds wording about ``rights``.  Ordinary
+    paragraphs hold none and are like no notice; all of them are learned and count for the limit.
     """
-    notices = notice_table(docs.sparkSession)
-    lines = paragraphs(sample_by_hash(docs, "doc_id", ORDINARY_DOCS))
-    shares = _best_share(notices.collect())
-    ordinary = stored(lines.filter((F.greatest(*shares.values()) < 0.5) & ~F.col("line").rlike(RIGHTS))
-                      .orderBy(F.xxhash64("line"), "line").limit(2 * ORDINARY).select("line", "words"), "ordinary")
-    learn = F.pmod(F.xxhash64("line", F.lit(1)), F.lit(2)) == 0
+    ordinary = stored(marked.filter("NOT rights").groupBy("terms").agg(F.count("*").alias("times"))
+                      .filter(F.greatest(*shares.values()) < 0.5), "ordinary-terms")
     # Notices also appear inside longer lines: each is learned alone and after an ordinary beginning.
-    led = notices.select("label", F.concat(F.array(F.lit("the"), F.lit("of"), F.lit("and")), "words").alias("words"))
-    rows = (notices.select("label", "words").union(led)
-            .union(ordinary.filter(learn).select(F.lit(0).alias("label"), "words")))
-    rows = rows.withColumn("weight", F.when(F.col("label") == 0, 1.0).otherwise(100.0))
-    model = Pipeline(stages=[
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=50, regParam=0.001, weightCol="weight"),
-    ]).fit(rows)
+    led = F.concat(F.array(*map(F.lit, ("the", "of", "and"))), "words")
+    learned = notices.select("label", F.explode(F.array("words", led)).alias("words")).select("label", _terms(F.col("words")).alias("terms"))
+    # However large the corpus, ordinary paragraphs together weigh as much as the notices of one family.
+    share = learned.count() / len(NOTICES) / max(1, ordinary.agg(F.sum("times")).first()[0] or 0)
+    rows = (learned.withColumn("weight", F.lit(1.0))
+            .union(ordinary.select(F.lit(0).alias("label"), "terms", F.col("times") * share)))
+    features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").setBinary(True)
+    regression = LogisticRegression(family="multinomial", maxIter=50, regParam=0.001, weightCol="weight").fit(features.transform(rows))
+    model = PipelineModel([features, regression])
     licence = 1 - vector_to_array("probability")[0]
-    limit = model.transform(ordinary.filter(~learn).select("words")).agg(F.percentile_approx(licence, F.lit(0.999), F.lit(10000))).first()[0]
-    return model, max(0.5, limit or 0.0)
+    # Rounded odds take few values, so their exact distribution is small.
+    odds = F.round(F.log((licence + 1e-15) / (1 - licence + 1e-15)), 2)
+    limit = model.transform(ordinary).agg(F.percentile(odds, F.lit(0.999), F.col("times"))).first()[0]
+    return model, max(0.5, 1 / (1 + math.exp(-limit))) if limit is not None else 0.5
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -132,12 +139,17 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     Paragraphs are numbered from 0.  NULL and empty texts have none.  Repeated
     rows are reported alike.
     """
-    spark, lines = docs.sparkSession, paragraphs(docs)
-    model, limit = train(docs)
-    scored = model.transform(lines).withColumn("p", vector_to_array("probability"))
-    sure = scored.select("doc_id", "paragraph", "words", (1 - F.col("p")[0]).alias("probability"),
+    notices = notice_table(docs.sparkSession)
+    listed = notices.select("family", "words", _terms(F.col("words")).alias("terms")).collect()
+    vocabulary = sorted({t for row in listed for t in row["terms"]})
+    shares = _best_share(listed)
+    marked = stored(paragraphs(docs).select(
+        "doc_id", "paragraph", F.array_intersect(F.array(*map(F.lit, vocabulary)), _terms(F.col("words"))).alias("terms"),
+        F.col("line").rlike(RIGHTS).alias("rights")), "paragraph-terms")
+    model, limit = train(marked, notices, vocabulary, shares)
+    scored = model.transform(marked).withColumn("p", vector_to_array("probability"))
+    sure = scored.select("doc_id", "paragraph", "terms", (1 - F.col("p")[0]).alias("probability"),
                          F.slice("p", 2, len(NOTICES)).alias("p")).filter(F.col("probability") > limit)
-    shares = _best_share(notice_table(spark).collect())
     named = sure.withColumn("family", F.get(F.array(*map(F.lit, NOTICES)), F.array_position(
         "p", F.array_max("p")).cast("int") - 1))
     share = F.coalesce(*[F.when(F.col("family") == f, s) for f, s in shares.items()])

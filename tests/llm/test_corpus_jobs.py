@@ -346,6 +346,14 @@ def test_frequent_wrapped_and_unlisted_notices(spark):
     assert wanted <= got and len(got - wanted) <= 6
 
 
+def test_every_ordinary_paragraph_is_learned(spark):
+    """A phrase that is somewhat like a notice is ordinary where many documents hold it, whichever these are."""
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.when(
+        F.xxhash64("id") > 1 << 61, "This software is provided by the northern shop").otherwise("The river walks home").alias("text"))
+    notice = spark.createDataFrame([(9000, "Released under the MIT License")], "doc_id long, text string")
+    assert [(f.doc_id, f.family) for f in licences.scan_licences(docs.union(notice)).collect()] == [(9000, "mit")]
+
+
 def test_licences_of_no_documents(spark):
     assert licences.scan_licences(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
