@@ -180,6 +180,17 @@ def test_scattered_edits(spark):
     assert sorted(k.row.doc_id for k in kept) == list(range(0, 400, 2))
 
 
+def test_edits_spread_evenly(spark):
+    """As many edits as allowed, as far apart as possible: made-up lines that share only runs of nine characters."""
+    r = np.random.default_rng(5)
+    rows = []
+    for i in range(0, 100, 2):
+        origin = "".join(r.choice(list("abcdefghijklmno"), 250))
+        rows += [(i, origin), (i + 1, "".join("Z" if k % 10 == 9 else c for k, c in enumerate(origin)))]
+    kept = line_dedup.without_repeated_lines(_keyed(spark.createDataFrame(rows, "doc_id long, text string"))).filter("n_removed = 0").collect()
+    assert sorted(k.row.doc_id for k in kept) == list(range(0, 100, 2))
+
+
 def test_changed_words_and_short_lines(spark):
     """One word replaced at any place of a line, edits spread over a line, and short lines that repeat."""
     words = "every parcel that leaves our northern warehouse before noon arrives at its shop on the following day".split()
