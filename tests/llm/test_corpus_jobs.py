@@ -191,6 +191,34 @@ def test_edits_spread_evenly(spark):
     assert sorted(k.row.doc_id for k in kept) == list(range(0, 100, 2))
 
 
+def test_near_copies_leave_the_pipeline(spark):
+    """The pipeline's stage also removes made-up lines with edits all over, next to documents without a repeated line."""
+    r = np.random.default_rng(11)
+    rows = []
+    for i in range(0, 60, 3):
+        origin = "".join(r.choice(list("abcdefghijklmno"), r.integers(40, 400)))
+        changed = "".join("Z" if k % 10 == 9 else c for k, c in enumerate(origin))
+        rows += [(i, origin, "en", "web", len(origin)), (i + 1, f"{i} stays\n{changed}", "en", "web", 0),
+                 (i + 2, changed[::-1], "en", "web", len(origin))]
+    got = line_dedup.drop_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(tuple, got)) == [(i, f"{i - 1} stays", *rest, len(f"{i - 1} stays")) if i % 3 == 1 else (i, text, *rest, len(text))
+                                       for i, text, *rest, _ in rows]
+
+
+@pytest.mark.parametrize("most", [130_000_000, 20_000, 2_000])
+def test_lines_meet_across_groups(spark, monkeypatch, most):
+    """Near copies are found whatever the lengths of the two lines, also if their bands are dealt into parts."""
+    monkeypatch.setattr(line_dedup, "GROUP_CHARS", most)
+    r = np.random.default_rng(12)
+    rows = []
+    for i, size in enumerate(range(30, 230)):
+        origin = "".join(r.choice(list("abcdefghijklmno"), size))
+        longer = origin + "Z" * (size // 10)
+        rows += [(2 * i, origin), (2 * i + 1, longer)] if i % 2 else [(2 * i, longer), (2 * i + 1, origin)]
+    kept = line_dedup.without_repeated_lines(_keyed(spark.createDataFrame(rows, "doc_id long, text string"))).filter("n_removed = 0").collect()
+    assert sorted(k.row.doc_id for k in kept) == list(range(0, 400, 2))
+
+
 def test_changed_words_and_short_lines(spark):
     """One word replaced at any place of a line, edits spread over a line, and short lines that repeat."""
     words = "every parcel that leaves our northern warehouse before noon arrives at its shop on the following day".split()
